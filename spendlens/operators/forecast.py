@@ -185,8 +185,8 @@ def forecast_next_month(history: DataFrame, model: PipelineModel, mae: float, by
         *by,
         F.add_months("year_month", 1).alias("forecast_month"),
         predicted.alias("predicted"),
-        (predicted - F.lit(mae)).alias("low"),
-        (predicted + F.lit(mae)).alias("high"),
+        rnd(predicted - F.lit(mae), 2).alias("low"),
+        rnd(predicted + F.lit(mae), 2).alias("high"),
     )
 
 

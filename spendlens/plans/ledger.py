@@ -270,3 +270,17 @@ def ledger_scorecard(spark: SparkSession, data_dir: str, threshold: float = 2.0)
         "mom_change_pct",
         F.coalesce(F.col("anomaly_count"), F.lit(0)).cast("long").alias("anomaly_count"),
     )
+
+
+def merge_statement_batches(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Merge ledger_txns into a persistent clean ledger table one load month
+    at a time, inserting only unseen lines; returns the table afterwards."""
+    from spendlens.session import sub_dir
+    from spendlens.streaming.merge import merge_statement_batches as merge
+
+    import hashlib
+    import os
+
+    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    base = target_dir or sub_dir(spark, "ledger_table", tag)
+    return merge(raw_transactions(spark, data_dir), os.path.join(base, "table"), os.path.join(base, "quarantine"))
