@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 # Text values that count as missing in an export; matched exactly, case-sensitive.
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "<NA>", "#N/A")
 
-# Unicode white space (tab, no-break space, ...) plus the ASCII separator
-# controls 0x1C-0x1F, which Python's str.strip() also removes.
-_WS = r"[\s\x{1c}-\x{1f}]"
-_STRIP_PATTERN = r"(?U)\A" + _WS + r"+|" + _WS + r"+\z"
+# White space removed by stripping: ASCII tab, newline, vertical tab, form
+# feed and carriage return; the separators 0x1C-0x1F; space; next line;
+# no-break space; ogham space; U+2000-U+200A; line and paragraph separators;
+# narrow no-break, medium mathematical and ideographic spaces.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _col(c: Column | str) -> Column:
@@ -27,22 +32,21 @@ def null_if_token(c: Column | str, tokens=NULL_TOKENS) -> Column:
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space; null stays null.
 
-    Spark's ``trim`` only removes ASCII spaces, so tabs and no-break spaces
-    need a regular expression.
+    ``trim`` with an explicit character set: plain ``trim`` only removes
+    spaces, and a regular expression would scan every position of long
+    memo-like descriptions.
     """
-    return F.regexp_replace(_col(c), _STRIP_PATTERN, "")
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
 
 
 def title_case(c: Column | str) -> Column:
     """Upper-case the first letter of every run of letters, lower-case the rest.
 
-    Any non-letter ends a run, so ``health/BEAUTY`` becomes ``Health/Beauty``
-    (``initcap`` only splits on spaces).  The string is cut after every
-    non-letter; each piece then starts a run.
+    Any non-letter ends a run, so ``health/BEAUTY`` becomes ``Health/Beauty``.
+    ``initcap`` only starts words after a space, so a space is inserted after
+    every non-letter, ``initcap`` applied, and each inserted space removed
+    again (every non-letter is followed by exactly one inserted space, so the
+    pairs line up).  All three steps are code-generated expressions.
     """
-    pieces = F.split(_col(c), r"(?<=\P{L})")
-    cased = F.transform(
-        pieces,
-        lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30))),
-    )
-    return F.array_join(cased, "")
+    spaced = F.regexp_replace(_col(c), r"(\P{L})", "$1 ")
+    return F.regexp_replace(F.initcap(spaced), r"(\P{L}) ", "$1")

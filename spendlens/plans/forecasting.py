@@ -54,8 +54,12 @@ def linear_model(spark: SparkSession, data_dir: str):
 
 
 def forest_model(spark: SparkSession, data_dir: str):
-    train, _ = _train_test(spark, data_dir)
-    return forecast.fit_forest(train)
+    """The forest for ``data_dir``: the one saved under the working folder
+    when present (same feature list), otherwise trained and saved there, so
+    the forecasting jobs of one session share a single fit."""
+    train, test = _train_test(spark, data_dir)
+    model, _ = forecast.load_or_train(train, test, default_model_path(spark, data_dir))
+    return model
 
 
 def linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
