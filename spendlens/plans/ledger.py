@@ -284,3 +284,10 @@ def merge_statement_batches(spark: SparkSession, data_dir: str, target_dir: str
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
     base = target_dir or sub_dir(spark, "ledger_table", tag)
     return merge(raw_transactions(spark, data_dir), os.path.join(base, "table"), os.path.join(base, "quarantine"))
+
+
+def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched rows with 0/1 columns per observed category and weekday."""
+    from spendlens.operators.features import one_hot_encode as encode
+
+    return encode(enriched_transactions(spark, data_dir))
