@@ -51,3 +51,24 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+
+
+def read_export_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Transaction exports stored as headed CSV, in the ledger_txns layout.
+
+    Every business column stays text, exactly as exported; ``ledger_id``
+    and ``loaded_at`` are converted as the table stores them.  Pass the
+    result to :func:`spendlens.operators.cleaning.scan_nulls` and the rest of
+    the cleaning chain like the Parquet table.
+    """
+    from pyspark.sql import functions as F
+
+    from spendlens.sources.tables import LEDGER_TXNS_SCHEMA
+
+    text = read_csv_text(spark, paths, columns=LEDGER_TXNS_SCHEMA.fieldNames())
+    return text.withColumns(
+        {
+            "ledger_id": F.col("ledger_id").cast("bigint"),
+            "loaded_at": F.to_timestamp_ntz(F.col("loaded_at")),
+        }
+    )

@@ -84,3 +84,21 @@ def test_merge_batches_is_idempotent(spark, scratch):
     assert second.count() == expected.count()
     daily = merge_statement_batches(raw, os.path.join(scratch, "t2"), quarantine, batch_key=F.date_format("loaded_at", "yyyy-MM-dd"))
     assert daily.exceptAll(expected).count() == 0 and expected.exceptAll(daily).count() == 0
+
+
+def test_merge_resumes_after_a_stop_mid_batch(spark, scratch):
+    from spendlens.streaming import merge
+
+    raw = _all_raw(spark)
+    target, quarantine = os.path.join(scratch, "t"), os.path.join(scratch, "q")
+    keyed = raw.withColumn("_batch", merge.load_month())
+    first_key = sorted(r[0] for r in keyed.select("_batch").distinct().collect())[0]
+    merge.merge_batch(keyed.where(F.col("_batch") == first_key).drop("_batch"), first_key, target, quarantine)
+    # A stop in the middle of the next batch: its rows are written, its commit is not.
+    second_key = sorted(r[0] for r in keyed.select("_batch").distinct().collect())[1]
+    partial = cleaning.load_and_clean(keyed.where(F.col("_batch") == second_key).drop("_batch"))
+    partial.write.mode("overwrite").parquet(os.path.join(target, f"{merge.BATCH_COLUMN}={second_key}"))
+    assert merge.committed_batches(spark, target) == [first_key]
+    result = merge.merge_statement_batches(raw, target, quarantine)
+    expected = cleaning.load_and_clean(raw)
+    assert result.exceptAll(expected).count() == 0 and expected.exceptAll(result).count() == 0
