@@ -175,15 +175,54 @@ def inefficiency_score(df: DataFrame, by=("ledger_id",), fail_on_nonpositive: bo
     return out.withColumn("verdict", verdict(F.col("inefficiency_pct")))
 
 
+def exact_quantiles(df: DataFrame, by, value: str, probs) -> DataFrame:
+    """Exact quantiles of ``value`` per group, interpolated linearly between
+    order statistics (position ``h = (n - 1) p`` from 0).
+
+    Rows are collapsed to ``(group, value, copies)`` with a map-side
+    combined count; a running sum over the values in order gives each
+    distinct value its rank interval ``[before, through)``; the two order
+    statistics around every ``h`` are then picked by rank.  The running sum
+    streams through a sorted, spillable window, so a group with billions of
+    rows never has to fit in one in-memory buffer.
+    """
+    pooled = not by
+    by = list(by) or ["_all"]
+    if pooled:
+        df = df.withColumn("_all", F.lit(0))
+    counts = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c"))
+    ordered = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
+    ranked = counts.withColumn("_through", F.sum("_c").over(ordered)).withColumn("_before", F.col("_through") - F.col("_c"))
+    ranked = ranked.join(sizes, on=by, how="inner")
+    aggs = []
+    for i, p in enumerate(probs):
+        h = (F.col("_n") - 1) * F.lit(float(p))
+        lo, hi = F.floor(h), F.ceil(h)
+        at_lo = (F.col("_before") <= lo) & (lo < F.col("_through"))
+        at_hi = (F.col("_before") <= hi) & (hi < F.col("_through"))
+        aggs += [
+            F.max(F.when(at_lo, F.col(value))).alias(f"_lo{i}"),
+            F.max(F.when(at_hi, F.col(value))).alias(f"_hi{i}"),
+            F.first(h - lo).alias(f"_f{i}"),
+        ]
+    hits = ranked.groupBy(*by).agg(*aggs)
+    return hits.select(
+        *([] if pooled else by),
+        *[
+            (F.col(f"_lo{i}") + F.col(f"_f{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(f"q{i}")
+            for i in range(len(probs))
+        ],
+    )
+
+
 def describe_amounts(df: DataFrame, by=("ledger_id",), approx: bool = False, accuracy: int = 10000) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max of ``amount``.
 
-    Exact quartiles interpolate linearly between order statistics.  Rows are
-    first collapsed to ``(ledger, amount, copies)`` with a map-side-combined
-    count, so the exact percentile holds one entry per distinct amount, not
-    per row.  ``approx=True`` uses a bounded-memory quantile sketch
-    (rank error at most n / accuracy), for ledgers too large to keep every
-    distinct amount.
+    Exact quartiles (see :func:`exact_quantiles`) interpolate linearly
+    between order statistics.  ``approx=True`` uses a bounded-memory
+    quantile sketch instead (rank error at most n / accuracy, values taken
+    from the data, no interpolation), for very large ledgers.
     """
     by = _by(by)
     x = F.col("amount").cast("double")
@@ -197,22 +236,23 @@ def describe_amounts(df: DataFrame, by=("ledger_id",), approx: bool = False, acc
     ]
     if approx:
         stats = df.groupBy(*by).agg(*moments, F.percentile_approx(x, probs, accuracy).alias("_q"))
+        quartiles = [F.col("_q")[i] for i in range(3)]
     else:
-        stats = df.groupBy(*by).agg(*moments)
-        counts = df.groupBy(*by, "amount").agg(F.count(F.lit(1)).alias("_copies"))
-        quart = counts.groupBy(*by).agg(
-            F.percentile(F.col("amount").cast("double"), F.array(*[F.lit(p) for p in probs]), F.col("_copies")).alias("_q")
-        )
-        stats = stats.join(quart, on=by, how="inner") if by else stats.crossJoin(quart)
+        keyed = df.withColumn("_x", x) if by else df.withColumns({"_x": x, "_all": F.lit(0)})
+        keys = by or ["_all"]
+        stats = keyed.groupBy(*keys).agg(*moments)
+        quart = exact_quantiles(keyed, keys, "_x", probs)
+        stats = stats.join(quart, on=keys, how="inner")
+        quartiles = [F.col(f"q{i}") for i in range(3)]
     return stats.select(
         *by,
         "count",
         "mean",
         "std",
         "min",
-        F.col("_q")[0].alias("q25"),
-        F.col("_q")[1].alias("q50"),
-        F.col("_q")[2].alias("q75"),
+        quartiles[0].alias("q25"),
+        quartiles[1].alias("q50"),
+        quartiles[2].alias("q75"),
         "max",
     )
 

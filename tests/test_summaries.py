@@ -118,3 +118,20 @@ def test_no_python_udfs_in_plans(sample):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert F is not None
+
+
+def test_exact_quantiles_match_numpy(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(3)
+    values = np.round(rng.lognormal(3, 1.2, size=997), 2).tolist() + [5.0] * 40 + [-3.0]
+    ledgers = [i % 3 for i in range(len(values))]
+    df = spark.createDataFrame(list(zip(ledgers, values)), "ledger_id int, v double")
+    got = {r["ledger_id"]: (r["q0"], r["q1"], r["q2"]) for r in summaries.exact_quantiles(df, ["ledger_id"], "v", [0.1, 0.5, 0.9]).collect()}
+    for ledger in range(3):
+        xs = np.array([v for v, l in zip(values, ledgers) if l == ledger])
+        assert got[ledger] == pytest.approx(tuple(np.quantile(xs, [0.1, 0.5, 0.9])), rel=1e-12)
+    pooled = summaries.exact_quantiles(df, [], "v", [0.25]).first()
+    assert pooled["q0"] == pytest.approx(float(np.quantile(np.array(values), 0.25)))
+    one = spark.createDataFrame([(1, 4.0)], "ledger_id int, v double")
+    assert summaries.exact_quantiles(one, ["ledger_id"], "v", [0.25, 0.75]).first()["q1"] == 4.0
