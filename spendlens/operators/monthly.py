@@ -30,6 +30,23 @@ def _by(by) -> list[str]:
     return [by] if isinstance(by, str) else list(by)
 
 
+def cents(c: Column | str) -> Column:
+    """A money double back as the exact DECIMAL it was summed from."""
+    c = F.col(c) if isinstance(c, str) else c
+    return c.cast("decimal(28,2)")
+
+
+def exact_mean_2dp(total: Column, n: Column) -> Column:
+    """``total / n`` rounded to cents, halves to even, in decimal arithmetic.
+
+    A mean of cent amounts can be an exact half cent; a floating-point mean
+    lands on either side of it depending on summation order, while the
+    decimal quotient (kept to at least six places) rounds the same way on
+    every run and partitioning.
+    """
+    return F.bround(total / n, 2).cast("double")
+
+
 def _wl(by) -> Window:
     return Window.partitionBy(*by)
 
@@ -120,9 +137,10 @@ def lag_features(retained: DataFrame, by=("ledger_id",)) -> DataFrame:
 
 def rolling_spend(retained: DataFrame, by=("ledger_id",), months: int = 3) -> DataFrame:
     """Mean total of this and up to ``months - 1`` earlier retained months,
-    rounded to 2 places."""
+    rounded to 2 places (exactly, see :func:`exact_mean_2dp`)."""
     wm = _wm(_by(by)).rowsBetween(-(months - 1), Window.currentRow)
-    return retained.withColumn("rolling_3m_spend", rnd(F.avg("total_spend").over(wm), 2))
+    mean = exact_mean_2dp(F.sum(cents("total_spend")).over(wm), F.count(F.lit(1)).over(wm))
+    return retained.withColumn("rolling_3m_spend", mean)
 
 
 def next_month_target(retained: DataFrame, by=("ledger_id",)) -> DataFrame:
@@ -185,22 +203,32 @@ def month_over_month(history: DataFrame, by=("ledger_id",)) -> DataFrame:
 
 def monthly_extremes(history: DataFrame, by=("ledger_id",)) -> DataFrame:
     """Highest and lowest month (ties to the earliest), mean and median
-    monthly spend, 2 places."""
+    monthly spend, 2 places.
+
+    The mean and median are computed on the exact cent totals: the median
+    from the ledger's sorted monthly totals (one entry per retained month,
+    so bounded by the calendar), the mean of the middle two for an even
+    count.
+    """
     by = _by(by)
     hi = F.min(F.struct((-F.col("total_spend")).alias("k"), F.col("year_month").alias("m"), F.col("total_spend").alias("v")))
     lo = F.min(F.struct(F.col("total_spend").alias("k"), F.col("year_month").alias("m"), F.col("total_spend").alias("v")))
     g = history.groupBy(*by).agg(
         hi.alias("_hi"),
         lo.alias("_lo"),
-        F.avg("total_spend").alias("_avg"),
-        F.median("total_spend").alias("_median"),
+        F.sum(cents("total_spend")).alias("_sum"),
+        F.count(F.lit(1)).alias("_n"),
+        F.sort_array(F.collect_list(cents("total_spend"))).alias("_sorted"),
     )
+    upper = F.element_at("_sorted", (F.col("_n") / 2).cast("int") + 1)
+    lower = F.element_at("_sorted", ((F.col("_n") + 1) / 2).cast("int"))
+    median = F.bround((upper + lower) / F.lit(2), 2).cast("double")
     return g.select(
         *by,
         F.date_format("_hi.m", "yyyy-MM").alias("highest_month"),
         rnd("_hi.v", 2).alias("highest_spend"),
         F.date_format("_lo.m", "yyyy-MM").alias("lowest_month"),
         rnd("_lo.v", 2).alias("lowest_spend"),
-        rnd("_avg", 2).alias("avg_monthly_spend"),
-        rnd("_median", 2).alias("median_monthly_spend"),
+        exact_mean_2dp(F.col("_sum"), F.col("_n")).alias("avg_monthly_spend"),
+        median.alias("median_monthly_spend"),
     )

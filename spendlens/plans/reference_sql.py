@@ -41,6 +41,12 @@ def _rnd(x: str, d: int) -> str:
     return f"(round_even(({x}) * {f}.0, 0) / {f}.0)"
 
 
+def _exact_mean(total: str, n: str) -> str:
+    """Mean of cent amounts rounded to cents, halves to even, exactly:
+    integer division to 1e-10 of a dollar, then decimal rounding."""
+    return f"round_even(((({total})::DECIMAL(38,2) * 100)::HUGEINT * 100000000 // ({n}))::DECIMAL(38,0) * 0.0000000001, 2)::DOUBLE"
+
+
 _DATE = f"CASE WHEN regexp_full_match({_strip('date')}, '\\d{{4}}-\\d{{1,2}}-\\d{{1,2}}') THEN try_strptime({_strip('date')}, '%Y-%m-%d')::DATE END"
 _AMOUNT = (
     f"CASE WHEN regexp_full_match({_strip('amount')}, '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?') "
@@ -77,7 +83,7 @@ enriched AS (
   FROM clean
 )"""
 
-_MONTHLY_CTES = """
+_MONTHLY_CTES = f"""
 monthly AS (
   SELECT *, month(year_month)::INT AS month FROM (
   SELECT ledger_id, date_trunc('month', date)::DATE AS year_month,
@@ -109,9 +115,10 @@ history AS (
     lag(total_spend) OVER wm AS lag_total_spend,
     lag(avg_transaction) OVER wm AS lag_avg_transaction,
     lag(num_transactions) OVER wm AS lag_num_transactions,
-    round_even(avg(total_spend) OVER (PARTITION BY ledger_id ORDER BY year_month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) * 100.0, 0) / 100.0 AS rolling_3m_spend
+    {_exact_mean("sum(total_spend::DECIMAL(28,2)) OVER w3", "count(*) OVER w3")} AS rolling_3m_spend
   FROM retained
-  WINDOW w AS (PARTITION BY ledger_id), wm AS (PARTITION BY ledger_id ORDER BY year_month)
+  WINDOW w AS (PARTITION BY ledger_id), wm AS (PARTITION BY ledger_id ORDER BY year_month),
+         w3 AS (PARTITION BY ledger_id ORDER BY year_month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
 ),
 last_rows AS (
   SELECT ledger_id, year_month, total_spend, prev1, prev2 FROM (
@@ -297,8 +304,9 @@ SELECT ledger_id,
        {_rnd('max(total_spend)', 2)} AS highest_spend,
        strftime(arg_min(year_month, (total_spend, year_month)), '%Y-%m') AS lowest_month,
        {_rnd('min(total_spend)', 2)} AS lowest_spend,
-       {_rnd('avg(total_spend)', 2)} AS avg_monthly_spend,
-       {_rnd('median(total_spend)', 2)} AS median_monthly_spend
+       {_exact_mean('sum(total_spend::DECIMAL(28,2))', 'count(*)')} AS avg_monthly_spend,
+       round_even((list_sort(list(total_spend::DECIMAL(28,2)))[(count(*) + 1) // 2]
+                   + list_sort(list(total_spend::DECIMAL(28,2)))[count(*) // 2 + 1]) * 0.5, 2)::DOUBLE AS median_monthly_spend
 FROM history GROUP BY ledger_id"""
 MONTHLY_EXTREMES_SQL = _with(_EXTREMES, monthly=True)
 _TREND = """
