@@ -91,13 +91,16 @@ def start_clean_ingest(
     return [clean, rejected]
 
 
-def clean_ingest(spark: SparkSession, landing_dir: str, work_dir: str) -> DataFrame:
+def clean_ingest(spark: SparkSession, landing_dir: str, work_dir: str, files_per_trigger: int = 1) -> DataFrame:
     """Run the cleaning stream over everything landed so far and return the
     clean table.  Re-running resumes from the saved progress."""
     out = os.path.join(work_dir, "clean")
     _await(
         start_clean_ingest(
-            read_export_stream(spark, landing_dir), out, os.path.join(work_dir, "quarantine"), os.path.join(work_dir, "_checkpoints")
+            read_export_stream(spark, landing_dir, files_per_trigger),
+            out,
+            os.path.join(work_dir, "quarantine"),
+            os.path.join(work_dir, "_checkpoints"),
         )
     )
     return spark.read.schema(_clean_schema()).parquet(out)
@@ -205,13 +208,13 @@ def monthly_totals_table(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
-def monthly_totals(spark: SparkSession, landing_dir: str, work_dir: str) -> DataFrame:
+def monthly_totals(spark: SparkSession, landing_dir: str, work_dir: str, files_per_trigger: int = 1) -> DataFrame:
     """Keep per-ledger monthly totals current as exports land; late lines
     update their own month and repeated lines never count twice."""
     table_dir = os.path.join(work_dir, "monthly_totals")
     _ensure_log(spark, table_dir, _TOTALS_SCHEMA)
     q = (
-        enriched_line_stream(read_export_stream(spark, landing_dir))
+        enriched_line_stream(read_export_stream(spark, landing_dir, files_per_trigger))
         .writeStream.queryName("monthly_totals")
         .foreachBatch(monthly_totals_batch(table_dir))
         .option("checkpointLocation", os.path.join(work_dir, "_checkpoints", "monthly_totals"))
@@ -282,14 +285,16 @@ def current_alerts(spark: SparkSession, state_dir: str) -> DataFrame:
     return current.select(*_ALERT_SCHEMA.fieldNames())
 
 
-def anomaly_alerts(spark: SparkSession, landing_dir: str, work_dir: str, threshold: float = 2.0) -> DataFrame:
+def anomaly_alerts(
+    spark: SparkSession, landing_dir: str, work_dir: str, threshold: float = 2.0, files_per_trigger: int = 1
+) -> DataFrame:
     """Raise anomaly alerts as exports land; once everything has streamed the
     alerts equal the batch anomaly report at the same threshold."""
     state_dir = os.path.join(work_dir, "alerts_state")
     for sub, schema in (("lines", _LINE_SCHEMA), ("alerts", _ALERT_SCHEMA), ("groups", _GROUP_SCHEMA)):
         _ensure_log(spark, os.path.join(state_dir, sub), schema)
     q = (
-        enriched_line_stream(read_export_stream(spark, landing_dir))
+        enriched_line_stream(read_export_stream(spark, landing_dir, files_per_trigger))
         .writeStream.queryName("anomaly_alerts")
         .foreachBatch(anomaly_alerts_batch(state_dir, threshold))
         .option("checkpointLocation", os.path.join(work_dir, "_checkpoints", "anomaly_alerts"))
