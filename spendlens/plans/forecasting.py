@@ -48,18 +48,35 @@ def _train_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return rows.where(~F.col("is_test")), rows.where(F.col("is_test"))
 
 
+# Models fitted in this application, by (application id, table folder, kind):
+# the forecasting jobs of one run share one fit of each model.
+_FITTED: dict[tuple[str, str, str], object] = {}
+
+
+def _memo(spark: SparkSession, data_dir: str, kind: str, fit):
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), kind)
+    if key not in _FITTED:
+        _FITTED[key] = fit()
+    return _FITTED[key]
+
+
 def linear_model(spark: SparkSession, data_dir: str):
+    """Least squares on the training rows of ``data_dir``."""
     train, _ = _train_test(spark, data_dir)
-    return forecast.fit_linear(train)
+    return _memo(spark, data_dir, "linear", lambda: forecast.fit_linear(train))
 
 
 def forest_model(spark: SparkSession, data_dir: str):
-    """The forest for ``data_dir``: the one saved under the working folder
-    when present (same feature list), otherwise trained and saved there, so
-    the forecasting jobs of one session share a single fit."""
+    """The forest for ``data_dir``: fitted once per application; a forest
+    saved under the working folder with the same feature list is reused,
+    otherwise one is trained and saved there."""
     train, test = _train_test(spark, data_dir)
-    model, _ = forecast.load_or_train(train, test, default_model_path(spark, data_dir))
-    return model
+
+    def fit():
+        model, _ = forecast.load_or_train(train, test, default_model_path(spark, data_dir))
+        return model
+
+    return _memo(spark, data_dir, "forest", fit)
 
 
 def linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
