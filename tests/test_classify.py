@@ -8,6 +8,7 @@ import re
 from spendlens.operators import classify
 from spendlens.sources.tables import read_table
 
+# Made-up rules and statement lines: a lookahead rule shadows a later one.
 RULES = [(1, r"ACME(?! FUEL)", "Groceries", "Necessary"), (2, r"ACME FUEL", "Gas", "Necessary"), (3, r"ACME\.COM", "Shopping", "Avoidable")]
 
 

@@ -60,6 +60,7 @@ def test_parse_amounts(spark):
 
 
 def test_load_and_clean_collapses_padding_and_case(spark):
+    # Made-up export lines: copies with padding or case changes, bad dates, amounts and categories.
     raw = raw_rows(
         spark,
         [

@@ -10,7 +10,7 @@ import pytest
 from spendlens.operators import features, monthly
 from spendlens.operators.enrich import backfill_spend_type, date_features
 
-# (year, month, rows, total): two Januaries, calendar gaps and a partial last month.
+# Made-up monthly series (year, month, rows, total): two Januaries, calendar gaps and a partial last month.
 SERIES = [
     (2025, 1, 4, 100), (2025, 11, 4, 110), (2025, 12, 4, 90), (2026, 1, 4, 100),
     (2026, 3, 4, 180), (2026, 4, 4, 400), (2026, 5, 4, 120), (2026, 6, 1, 10),
