@@ -175,40 +175,69 @@ def inefficiency_score(df: DataFrame, by=("ledger_id",), fail_on_nonpositive: bo
     return out.withColumn("verdict", verdict(F.col("inefficiency_pct")))
 
 
+def value_bucket(c: Column) -> Column:
+    """A coarse, order-preserving bucket of a number: about 1% wide on a log
+    scale, so any range of amounts falls into a few thousand buckets."""
+    return (F.signum(c) * F.floor(F.log1p(F.abs(c)) * F.lit(100.0))).cast("long")
+
+
 def exact_quantiles(df: DataFrame, by, value: str, probs) -> DataFrame:
     """Exact quantiles of ``value`` per group, interpolated linearly between
     order statistics (position ``h = (n - 1) p`` from 0).
 
-    Rows are collapsed to ``(group, value, copies)`` with a map-side
-    combined count; a running sum over the values in order gives each
-    distinct value its rank interval ``[before, through)``; the two order
-    statistics around every ``h`` are then picked by rank.  The running sum
-    streams through a sorted, spillable window, so a group with billions of
-    rows never has to fit in one in-memory buffer.
+    The order statistics are found in two levels so that no task has to
+    rank a whole group, however large:
+
+    1. rows collapse to ``(group, value, copies)`` (map-side combined);
+    2. values fall into order-preserving buckets; a running count over the
+       few thousand buckets of each group finds the bucket holding every
+       target rank and the rank's offset inside it;
+    3. only those buckets (at most two per quantile) are ranked value by
+       value, each in its own small window.
     """
     pooled = not by
-    by = list(by) or ["_all"]
+    keys = list(by) or ["_all"]
     if pooled:
         df = df.withColumn("_all", F.lit(0))
-    counts = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c"))
-    ordered = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-    ranked = counts.withColumn("_through", F.sum("_c").over(ordered)).withColumn("_before", F.col("_through") - F.col("_c"))
-    ranked = ranked.join(sizes, on=by, how="inner")
-    aggs = []
+    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")).withColumn("_b", value_bucket(F.col(value)))
+    running = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    buckets = (
+        counts.groupBy(*keys, "_b")
+        .agg(F.sum("_c").alias("_bc"))
+        .withColumn("_through", F.sum("_bc").over(running))
+        .withColumn("_before", F.col("_through") - F.col("_bc"))
+    )
+    sizes = buckets.groupBy(*keys).agg(F.max("_through").alias("_n"))
+    wanted = []
     for i, p in enumerate(probs):
         h = (F.col("_n") - 1) * F.lit(float(p))
-        lo, hi = F.floor(h), F.ceil(h)
-        at_lo = (F.col("_before") <= lo) & (lo < F.col("_through"))
-        at_hi = (F.col("_before") <= hi) & (hi < F.col("_through"))
+        for side, rank in (("lo", F.floor(h)), ("hi", F.ceil(h))):
+            wanted.append(F.struct(F.lit(i).alias("q"), F.lit(side).alias("side"), rank.alias("rank"), (h - F.floor(h)).alias("frac")))
+    targets = sizes.select(*keys, F.explode(F.array(*wanted)).alias("t")).select(*keys, "t.*")
+    located = targets.join(buckets, on=keys, how="inner").where(
+        (F.col("_before") <= F.col("rank")) & (F.col("rank") < F.col("_through"))
+    )
+    located = located.select(*keys, "_b", "q", "side", "frac", (F.col("rank") - F.col("_before")).alias("_offset"))
+    inside = Window.partitionBy(*keys, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    needed = located.select(*keys, "_b").distinct()
+    ranked = (
+        counts.join(needed, on=[*keys, "_b"], how="left_semi")
+        .withColumn("_vthrough", F.sum("_c").over(inside))
+        .withColumn("_vbefore", F.col("_vthrough") - F.col("_c"))
+    )
+    picked = located.join(ranked, on=[*keys, "_b"], how="inner").where(
+        (F.col("_vbefore") <= F.col("_offset")) & (F.col("_offset") < F.col("_vthrough"))
+    )
+    aggs = []
+    for i in range(len(probs)):
         aggs += [
-            F.max(F.when(at_lo, F.col(value))).alias(f"_lo{i}"),
-            F.max(F.when(at_hi, F.col(value))).alias(f"_hi{i}"),
-            F.first(h - lo).alias(f"_f{i}"),
+            F.max(F.when((F.col("q") == i) & (F.col("side") == "lo"), F.col(value))).alias(f"_lo{i}"),
+            F.max(F.when((F.col("q") == i) & (F.col("side") == "hi"), F.col(value))).alias(f"_hi{i}"),
+            F.max(F.when(F.col("q") == i, F.col("frac"))).alias(f"_f{i}"),
         ]
-    hits = ranked.groupBy(*by).agg(*aggs)
+    hits = picked.groupBy(*keys).agg(*aggs)
     return hits.select(
-        *([] if pooled else by),
+        *([] if pooled else keys),
         *[
             (F.col(f"_lo{i}") + F.col(f"_f{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(f"q{i}")
             for i in range(len(probs))

@@ -135,3 +135,18 @@ def test_exact_quantiles_match_numpy(spark):
     assert pooled["q0"] == pytest.approx(float(np.quantile(np.array(values), 0.25)))
     one = spark.createDataFrame([(1, 4.0)], "ledger_id int, v double")
     assert summaries.exact_quantiles(one, ["ledger_id"], "v", [0.25, 0.75]).first()["q1"] == 4.0
+
+
+def test_exact_quantiles_wide_range_and_hot_group(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(11)
+    hot = np.round(np.concatenate([rng.lognormal(2, 3, 3000), -rng.lognormal(1, 2, 500), [0.0] * 200, [12.34] * 700]), 2)
+    cold = np.round(rng.normal(50, 20, 40), 2)
+    rows = [(1, float(v)) for v in hot] + [(2, float(v)) for v in cold] + [(3, 7.0), (3, 9.0)]
+    df = spark.createDataFrame(rows, "ledger_id int, v double")
+    probs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
+    got = {r["ledger_id"]: [r[f"q{i}"] for i in range(len(probs))] for r in summaries.exact_quantiles(df, ["ledger_id"], "v", probs).collect()}
+    for ledger, xs in ((1, hot), (2, cold), (3, np.array([7.0, 9.0]))):
+        assert got[ledger] == pytest.approx(list(np.quantile(xs, probs)), rel=1e-12, abs=1e-9)
+    assert summaries.value_bucket(F.lit(-5.0)) is not None
