@@ -200,34 +200,34 @@ def exact_quantiles(df: DataFrame, by, value: str, probs) -> DataFrame:
     if pooled:
         df = df.withColumn("_all", F.lit(0))
     counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")).withColumn("_b", value_bucket(F.col(value)))
-    running = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    group = Window.partitionBy(*keys)
+    running = group.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     buckets = (
         counts.groupBy(*keys, "_b")
         .agg(F.sum("_c").alias("_bc"))
         .withColumn("_through", F.sum("_bc").over(running))
+        .withColumn("_n", F.sum("_bc").over(group))
         .withColumn("_before", F.col("_through") - F.col("_bc"))
     )
-    sizes = buckets.groupBy(*keys).agg(F.max("_through").alias("_n"))
     wanted = []
     for i, p in enumerate(probs):
         h = (F.col("_n") - 1) * F.lit(float(p))
         for side, rank in (("lo", F.floor(h)), ("hi", F.ceil(h))):
             wanted.append(F.struct(F.lit(i).alias("q"), F.lit(side).alias("side"), rank.alias("rank"), (h - F.floor(h)).alias("frac")))
-    targets = sizes.select(*keys, F.explode(F.array(*wanted)).alias("t")).select(*keys, "t.*")
-    located = targets.join(buckets, on=keys, how="inner").where(
-        (F.col("_before") <= F.col("rank")) & (F.col("rank") < F.col("_through"))
+    located = (
+        buckets.select(*keys, "_b", "_before", "_through", F.explode(F.array(*wanted)).alias("t"))
+        .where((F.col("_before") <= F.col("t.rank")) & (F.col("t.rank") < F.col("_through")))
+        .select(*keys, "_b", "t.q", "t.side", "t.frac", (F.col("t.rank") - F.col("_before")).alias("_offset"))
     )
-    located = located.select(*keys, "_b", "q", "side", "frac", (F.col("rank") - F.col("_before")).alias("_offset"))
-    inside = Window.partitionBy(*keys, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    needed = located.select(*keys, "_b").distinct()
+    # Each target ranks the values of its own bucket (at most one bucket per
+    # target); the window reuses the join's partitioning on (group, bucket).
+    inside = Window.partitionBy(*keys, "_b", "q", "side").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = (
-        counts.join(needed, on=[*keys, "_b"], how="left_semi")
+        counts.join(located, on=[*keys, "_b"], how="inner")
         .withColumn("_vthrough", F.sum("_c").over(inside))
         .withColumn("_vbefore", F.col("_vthrough") - F.col("_c"))
     )
-    picked = located.join(ranked, on=[*keys, "_b"], how="inner").where(
-        (F.col("_vbefore") <= F.col("_offset")) & (F.col("_offset") < F.col("_vthrough"))
-    )
+    picked = ranked.where((F.col("_vbefore") <= F.col("_offset")) & (F.col("_offset") < F.col("_vthrough")))
     aggs = []
     for i in range(len(probs)):
         aggs += [
