@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,11 +65,14 @@ def read_ledger_table(spark: SparkSession, target_dir: str, batches: list[str] |
     return spark.read.schema(schema).option("basePath", target_dir).parquet(*paths).select(*LINE_COLUMNS)
 
 
-def merge_batch(raw_batch: DataFrame, key: str, target_dir: str, quarantine_dir: str) -> None:
-    """Merge one load batch and record its commit."""
+def merge_batch(
+    raw_batch: DataFrame, key: str, target_dir: str, quarantine_dir: str, committed: list[str] | None = None
+) -> None:
+    """Merge one load batch and record its commit.  ``committed`` lists the
+    batches already merged (read from the commit log when not given)."""
     spark = raw_batch.sparkSession
     invalid_rows(raw_batch).write.mode("overwrite").parquet(os.path.join(quarantine_dir, f"{BATCH_COLUMN}={key}"))
-    existing = read_ledger_table(spark, target_dir)
+    existing = read_ledger_table(spark, target_dir, committed)
     cond = [raw_col.eqNullSafe(old_col) for raw_col, old_col in ((F.col(f"n.{c}"), F.col(f"o.{c}")) for c in LINE_COLUMNS)]
     fresh = load_and_clean(raw_batch).alias("n").join(existing.alias("o"), cond, "left_anti").select("n.*")
     out = os.path.join(target_dir, f"{BATCH_COLUMN}={key}")
@@ -90,9 +94,15 @@ def merge_statement_batches(
     key_col = load_month() if batch_key is None else batch_key
     keyed = raw.withColumn("_batch", key_col)
     keys = [r["_batch"] for r in keyed.select("_batch").distinct().orderBy("_batch").collect()]
-    done = set(committed_batches(spark, target_dir))
-    for key in keys:
-        if key in done:
-            continue
-        merge_batch(keyed.where(F.col("_batch") == key).drop("_batch"), key, target_dir, quarantine_dir)
+    done = committed_batches(spark, target_dir)
+    pending = [k for k in keys if k not in set(done)]
+    if pending:
+        # Every pending batch filters the same input: keep it for the loop.
+        keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            for key in pending:
+                merge_batch(keyed.where(F.col("_batch") == key).drop("_batch"), key, target_dir, quarantine_dir, done)
+                done = [*done, key]
+        finally:
+            keyed.unpersist()
     return read_ledger_table(spark, target_dir)
