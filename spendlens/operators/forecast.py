@@ -128,7 +128,7 @@ def model_comparison(metrics: DataFrame) -> DataFrame:
 
 def linear_coefficients(model: PipelineModel) -> DataFrame:
     """(feature, coefficient) at 2 places, largest magnitude first."""
-    spark = _session(model)
+    spark = SparkSession.getActiveSession()
     names = model_features(model)
     weights = [float(w) for w in model.stages[-1].coefficients]
     df = spark.createDataFrame(list(zip(names, weights)), "feature string, coefficient double")
@@ -139,18 +139,13 @@ def linear_coefficients(model: PipelineModel) -> DataFrame:
 
 def forest_importances(model: PipelineModel) -> DataFrame:
     """(feature, importance) at 4 places, highest first."""
-    spark = _session(model)
+    spark = SparkSession.getActiveSession()
     names = model_features(model)
     values = model.stages[-1].featureImportances.toArray().tolist()
     df = spark.createDataFrame(list(zip(names, [float(v) for v in values])), "feature string, importance double")
     return df.select("feature", rnd("importance", 4).alias("importance")).orderBy(F.col("importance").desc(), "feature")
 
 
-def _session(model: PipelineModel) -> SparkSession:
-    del model
-    return SparkSession.getActiveSession()
-
-
 def feature_set_experiment(split_rows: DataFrame, runs: dict | None = None, label: str = LABEL) -> DataFrame:
     """Fit the linear model on each feature set of ``runs`` with the same
     train and test rows and report (run, n_features, mae, rmse)."""

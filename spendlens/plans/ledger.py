@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.operators import anomalies, cleaning, enrich, monthly, summaries
+from spendlens.operators import anomalies, cleaning, enrich, features, monthly, summaries
+from spendlens.session import sub_dir
 from spendlens.sources.tables import read_table
+from spendlens.streaming import merge
 
 
 # ------------------------------------------------------------ shared inputs
@@ -275,19 +280,13 @@ def ledger_scorecard(spark: SparkSession, data_dir: str, threshold: float = 2.0)
 def merge_statement_batches(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Merge ledger_txns into a persistent clean ledger table one load month
     at a time, inserting only unseen lines; returns the table afterwards."""
-    from spendlens.session import sub_dir
-    from spendlens.streaming.merge import merge_statement_batches as merge
-
-    import hashlib
-    import os
-
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
     base = target_dir or sub_dir(spark, "ledger_table", tag)
-    return merge(raw_transactions(spark, data_dir), os.path.join(base, "table"), os.path.join(base, "quarantine"))
+    return merge.merge_statement_batches(
+        raw_transactions(spark, data_dir), os.path.join(base, "table"), os.path.join(base, "quarantine")
+    )
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched rows with 0/1 columns per observed category and weekday."""
-    from spendlens.operators.features import one_hot_encode as encode
-
-    return encode(enriched_transactions(spark, data_dir))
+    return features.one_hot_encode(enriched_transactions(spark, data_dir))
