@@ -150,3 +150,32 @@ def null_counts(df: DataFrame, columns=None) -> DataFrame:
     columns = list(columns or df.columns)
     counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
     return counts.unpivot([], columns, "column_name", "null_count")
+
+
+def run_cleaning(raw: DataFrame, output_dir: str) -> dict[str, DataFrame]:
+    """The cleaning job: write the clean ledger table, the quarantine table
+    of rejected rows and the per-ledger audit under ``output_dir``
+    (``clean``, ``quarantine``, ``audit``), replacing earlier output, and
+    return the three tables read back.
+
+    Only the clean table needs a line-level shuffle; the audit combines the
+    raw and invalid counts per ledger (a map-side-combined aggregation of
+    the input) with the clean count per ledger read from the written table.
+    """
+    spark = raw.sparkSession
+    paths = {name: f"{output_dir.rstrip('/')}/{name}" for name in ("clean", "quarantine", "audit")}
+    load_and_clean(raw).write.mode("overwrite").parquet(paths["clean"])
+    invalid_rows(raw).write.mode("overwrite").parquet(paths["quarantine"])
+    clean = spark.read.parquet(paths["clean"])
+    checked = prepare_lines(raw).select("ledger_id", (~validity()).alias("_bad"))
+    counts = checked.groupBy("ledger_id").agg(F.count(F.lit(1)).alias("raw_rows"), F.count_if("_bad").alias("invalid_rows"))
+    kept = clean.groupBy("ledger_id").agg(F.count(F.lit(1)).alias("clean_rows"))
+    audit = counts.join(kept, "ledger_id", "left").select(
+        "ledger_id",
+        "raw_rows",
+        "invalid_rows",
+        (F.col("raw_rows") - F.col("invalid_rows") - F.coalesce(F.col("clean_rows"), F.lit(0))).alias("duplicate_rows"),
+        F.coalesce(F.col("clean_rows"), F.lit(0)).cast("long").alias("clean_rows"),
+    )
+    audit.write.mode("overwrite").parquet(paths["audit"])
+    return {name: spark.read.parquet(path) for name, path in paths.items()}

@@ -70,8 +70,12 @@ def drop_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.drop_exact_duplicates(raw_transactions(spark, data_dir))
 
 
-def load_and_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_transactions(spark, data_dir)
+def load_and_clean(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the cleaning job (clean table, quarantine table and audit written
+    under the working folder) and return the clean ledger table."""
+    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    out = output_dir or sub_dir(spark, "cleaning", tag)
+    return cleaning.run_cleaning(raw_transactions(spark, data_dir), out)["clean"]
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,3 +116,13 @@ def test_cleaning_laws_on_odd_tables(spark, data_root):
     # Copies collapsed by deduplication add up to the audit's duplicates.
     review = cleaning.duplicate_review(raw).agg(F.sum(F.col("copies") - 1)).first()[0] or 0
     assert review == totals[2]
+
+
+def test_cleaning_job_writes_all_tables(spark, data_root, scratch):
+    raw = read_table(spark, os.path.join(data_root, "odd"), "ledger_txns")
+    out = cleaning.run_cleaning(raw, scratch)
+    clean = cleaning.load_and_clean(raw)
+    assert out["clean"].exceptAll(clean).count() == 0 and clean.exceptAll(out["clean"]).count() == 0
+    assert out["quarantine"].count() == cleaning.invalid_rows(raw).count()
+    audit = cleaning.cleaning_audit(raw)
+    assert out["audit"].exceptAll(audit).count() == 0 and audit.exceptAll(out["audit"]).count() == 0
