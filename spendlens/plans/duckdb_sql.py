@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the ledger jobs return.
+"""DuckDB SQL stating what the ledger jobs return.
 
 Each constant is a complete query over the input tables registered as views
 under their own names (``ledger_txns``, ``card_stmt_north``, ...).  The

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as DuckDB running it."""
+"""Every job with a DuckDB SQL statement returns the same rows as DuckDB running it."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from spendlens.plans import forecasting, ledger, reference_sql, statements
+from spendlens.plans import forecasting, ledger, duckdb_sql, statements
 from tests.conftest import assert_same_rows
 
 TABLES = ("ledger_txns", "card_stmt_north", "card_stmt_coast", "merchant_rules", "ledgers")
@@ -45,8 +45,8 @@ def duck(data_root):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, data_root, duck, folder, name):
-    sql = getattr(reference_sql, f"{name.upper()}_SQL")
+def test_job_matches_duckdb_sql(spark, data_root, duck, folder, name):
+    sql = getattr(duckdb_sql, f"{name.upper()}_SQL")
     expected = duck[folder].sql(sql).fetchall()
     df = JOBS[name](spark, os.path.join(data_root, folder))
     assert_same_rows(df.collect(), expected)
