@@ -113,3 +113,54 @@ def test_statement_job_outputs(spark, data_root, scratch):
     ):
         direct = fn(cat)
         assert out[name].exceptAll(direct).count() == 0 and direct.exceptAll(out[name]).count() == 0
+
+
+def python_date(s: str):
+    import datetime
+
+    t = s.strip(WHITE_SPACE)
+    m = re.fullmatch(r"(\d{4})-(\d{1,2})-(\d{1,2})", t, flags=re.ASCII)
+    if not m:
+        return None
+    try:
+        return datetime.date(*(int(g) for g in m.groups()))
+    except ValueError:
+        return None
+
+
+DATE_TEXT = st.one_of(
+    st.builds(
+        lambda y, mo, d, pad: f"{pad}{y:04d}-{mo}-{d}{pad}",
+        st.integers(1, 9999), st.integers(0, 13), st.integers(0, 32), st.sampled_from(["", " ", "\t", "\xa0"]),
+    ),
+    st.builds(lambda y, mo, d: f"{y:04d}-{mo:02d}-{d:02d}", st.integers(1900, 2100), st.integers(1, 12), st.integers(1, 31)),
+    st.text(alphabet=st.sampled_from(list("0123456789-/ ")), max_size=12),
+)
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(DATE_TEXT, min_size=1, max_size=40))
+def test_parse_date(spark, values):
+    from spendlens.functions.parsing import parse_date
+
+    assert _eval(spark, values, parse_date) == [python_date(v) for v in values]
+
+
+def test_rule_table_examples(spark, data_root):
+    from spendlens.operators import classify
+    from spendlens.sources.tables import read_table
+
+    rules = read_table(spark, os.path.join(data_root, "sf0.001"), "merchant_rules")
+    lines = spark.createDataFrame(
+        [(1, "d", s, 1.0, "a", None) for s in ("FRESHWAY FUEL #0012", "shopnest.com", "STRMFLIXGAMES", "freshway mkt #1")],
+        "ledger_id bigint, date string, description string, amount double, account string, memo string",
+    )
+    got = {r["description"]: (r["category"], r["_rule"]["priority"]) for r in classify.with_rule_match(lines, rules).select(
+        "description", "_rule", F.col("_rule.category").alias("category")).collect()}
+    priority = {r["priority"]: r["pattern"] for r in rules.collect()}
+    assert got["FRESHWAY FUEL #0012"][0] == "Gas" and "FRESHWAY FUEL" in priority[got["FRESHWAY FUEL #0012"][1]]
+    assert got["shopnest.com"][0] == "Shopping" and priority[got["shopnest.com"][1]] == "SHOPNEST"
+    assert got["STRMFLIXGAMES"] == ("Unclassified", None)
+    assert got["freshway mkt #1"][0] == "Groceries"
+    hits = {r["priority"]: r["hits"] for r in classify.rule_hits(lines, rules).collect()}
+    assert sum(hits.values()) == 4
