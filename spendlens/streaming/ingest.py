@@ -13,7 +13,8 @@ Each job is one Structured Streaming query over the landing folder:
 
 Tables kept by ``foreachBatch`` are change logs: every batch writes the new
 state of the keys it touched under ``batch_id=<n>``; readers take the newest
-version of each key.
+version of each key.  Monthly totals come straight from Spark's streaming
+aggregation state in update mode.
 """
 
 from __future__ import annotations
@@ -162,7 +163,7 @@ _TOTALS_SCHEMA = T.StructType(
 )
 
 
-def _month_deltas(lines: DataFrame) -> DataFrame:
+def _month_sums(lines: DataFrame) -> DataFrame:
     zero = F.lit(0).cast("decimal(28,2)")
     st = F.col("spend_type")
     return lines.groupBy("ledger_id", F.trunc("date", "month").alias("year_month")).agg(
@@ -174,22 +175,16 @@ def _month_deltas(lines: DataFrame) -> DataFrame:
     )
 
 
-def monthly_totals_batch(table_dir: str):
-    """``foreachBatch`` function adding a batch of new distinct lines to the
-    running monthly totals kept in ``table_dir``."""
+def write_changed_months(table_dir: str):
+    """``foreachBatch`` function writing the months a batch changed (their
+    new running totals, from the aggregation state) as version
+    ``batch_id``; a replayed batch recomputes the same rows and overwrites
+    its own folder."""
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        deltas = _month_deltas(batch)
-        previous = _latest(_read_log(spark, table_dir, _TOTALS_SCHEMA, before=batch_id), MONTH_KEYS)
-        prev = previous.join(deltas.select(*MONTH_KEYS), MONTH_KEYS, "left_semi")
-        both = deltas.unionByName(prev)
-        summed = both.groupBy(*MONTH_KEYS).agg(
-            *[F.sum(c).cast(_TOTALS_SCHEMA[c].dataType).alias(c) for c in ("total", "n", "avoidable", "necessary", "weekend")]
-        )
-        _write_version(summed, table_dir, batch_id)
+    def write(changed: DataFrame, batch_id: int) -> None:
+        _write_version(changed.select(*_TOTALS_SCHEMA.fieldNames()), table_dir, batch_id)
 
-    return upsert
+    return write
 
 
 def monthly_totals_table(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -210,13 +205,19 @@ def monthly_totals_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def monthly_totals(spark: SparkSession, landing_dir: str, work_dir: str, files_per_trigger: int = 1) -> DataFrame:
     """Keep per-ledger monthly totals current as exports land; late lines
-    update their own month and repeated lines never count twice."""
+    update their own month and repeated lines never count twice.
+
+    The running totals are Spark's streaming aggregation state (after the
+    deduplication state); in update mode each micro-batch emits only the
+    months it changed, so no batch re-reads earlier output.
+    """
     table_dir = os.path.join(work_dir, "monthly_totals")
     _ensure_log(spark, table_dir, _TOTALS_SCHEMA)
+    totals = _month_sums(enriched_line_stream(read_export_stream(spark, landing_dir, files_per_trigger)))
     q = (
-        enriched_line_stream(read_export_stream(spark, landing_dir, files_per_trigger))
-        .writeStream.queryName("monthly_totals")
-        .foreachBatch(monthly_totals_batch(table_dir))
+        totals.writeStream.queryName("monthly_totals")
+        .outputMode("update")
+        .foreachBatch(write_changed_months(table_dir))
         .option("checkpointLocation", os.path.join(work_dir, "_checkpoints", "monthly_totals"))
         .trigger(availableNow=True)
         .start()

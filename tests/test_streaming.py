@@ -68,6 +68,9 @@ def test_monthly_totals_and_alerts(spark, scratch):
     totals = ingest.monthly_totals(spark, os.path.join(landing, "*"), os.path.join(scratch, "m"))
     expected = monthly.monthly_features(enriched)
     assert totals.exceptAll(expected).count() == 0 and expected.exceptAll(totals).count() == 0
+    # A restart over the same landing folder resumes from the checkpoint and changes nothing.
+    again = ingest.monthly_totals(spark, os.path.join(landing, "*"), os.path.join(scratch, "m"))
+    assert again.exceptAll(expected).count() == 0 and expected.exceptAll(again).count() == 0
     alerts = ingest.anomaly_alerts(spark, os.path.join(landing, "*"), os.path.join(scratch, "a"), threshold=1.0)
     batch = anomalies.transaction_anomalies(enriched, 1.0)
     assert alerts.count() > 0
