@@ -6,6 +6,8 @@ import datetime
 import os
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from spendlens.operators import cleaning, classify
 from spendlens.sources.csv import read_csv_text, read_export_csv, write_csv
 from spendlens.sources.tables import LEDGER_TXNS_SCHEMA, read_table
@@ -54,3 +56,19 @@ def test_categorized_csv_round_trip(spark, data_root, scratch):
         for r in back
     )
     assert got == want
+
+
+def test_spread_only_small_scans(spark, data_root, scratch):
+    from spendlens.sources.tables import read_table, spread
+
+    parallelism = spark.sparkContext.defaultParallelism
+    single = read_table(spark, os.path.join(data_root, "sf0.001"), "ledger_txns")
+    assert single.rdd.getNumPartitions() == parallelism
+    plan = single.select("ledger_id", "amount")._jdf.queryExecution().executedPlan().toString()
+    assert "xxhash64(ledger_id" in plan
+    scanned = plan.split("FileScan parquet [")[1].split("]")[0]
+    assert "source_file" not in scanned and "loaded_at" not in scanned
+    many = spark.range(0, 1000, numPartitions=parallelism * 2).withColumn("ledger_id", F.col("id"))
+    assert spread(many) is many
+    rules = read_table(spark, os.path.join(data_root, "sf0.001"), "merchant_rules")
+    assert "Exchange" not in rules._jdf.queryExecution().executedPlan().toString()
