@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.functions.numeric import rnd
+
 STATEMENT_COLUMNS = ("ledger_id", "date", "description", "amount", "account", "memo")
 UNCLASSIFIED = "Unclassified"
 UNCATEGORIZED = "Uncategorized"
@@ -116,3 +118,21 @@ def rule_hits(statements: DataFrame, rules: DataFrame) -> DataFrame:
     return joined.select(
         table["priority"], "pattern", "category", F.coalesce(F.col("hits"), F.lit(0)).cast("long").alias("hits")
     ).orderBy(F.col("priority").asc_nulls_last())
+
+
+def rule_coverage(categorized: DataFrame) -> DataFrame:
+    """Per ledger: statement lines, unclassified lines, their share, and the
+    amount left unclassified (non-null amounts, exact at cents), to show
+    where the rule table needs new merchants.  One map-side-combined
+    aggregation."""
+    unmatched = F.col("category") == UNCLASSIFIED
+    cents = F.col("amount").cast("decimal(18,2)")
+    g = categorized.groupBy("ledger_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(unmatched).alias("unclassified_lines"),
+        F.coalesce(F.sum(cents), F.lit(0)).cast("double").alias("total_amount"),
+        F.coalesce(F.sum(F.when(unmatched, cents)), F.lit(0)).cast("double").alias("unclassified_amount"),
+    )
+    return g.withColumn(
+        "unclassified_share", rnd(F.col("unclassified_lines") / F.col("lines") * F.lit(100.0), 2)
+    ).select("ledger_id", "lines", "unclassified_lines", "unclassified_share", "total_amount", "unclassified_amount")

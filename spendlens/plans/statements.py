@@ -98,3 +98,9 @@ def statement_categorization(spark: SparkSession, data_dir: str, output_dir: str
         output_dir,
     )
     return result["categorized"]
+
+
+def statement_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ledger, how much of the statement activity no merchant rule
+    classifies."""
+    return classify.rule_coverage(categorize_merchants(spark, data_dir))

@@ -60,3 +60,21 @@ def test_union_keeps_every_line(spark, data_root):
     both = classify.union_statements(north, coast)
     assert both.columns == ["ledger_id", "date", "description", "amount", "account", "memo"]
     assert both.count() == north.count() + coast.count()
+
+
+def test_rule_coverage_matches_unclassified_rows(spark, data_root):
+    from pyspark.sql import functions as F
+
+    d = os.path.join(data_root, "odd")
+    rules = read_table(spark, d, "merchant_rules")
+    lines = classify.union_statements(read_table(spark, d, "card_stmt_north"), read_table(spark, d, "card_stmt_coast"))
+    cat = classify.categorize_merchants(lines, rules)
+    cov = {r["ledger_id"]: r for r in classify.rule_coverage(cat).collect()}
+    per_ledger = {r["ledger_id"]: r["count"] for r in classify.unclassified_rows(cat).groupBy("ledger_id").count().collect()}
+    totals = {r["ledger_id"]: r["count"] for r in lines.groupBy("ledger_id").count().collect()}
+    assert set(cov) == set(totals)
+    for ledger_id, row in cov.items():
+        assert row["lines"] == totals[ledger_id]
+        assert row["unclassified_lines"] == per_ledger.get(ledger_id, 0)
+        assert 0 <= row["unclassified_share"] <= 100
+    assert F is not None
