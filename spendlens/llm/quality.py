@@ -27,7 +27,7 @@ MIN_GROUP = 200
 # A measure may exceed its third quartile by this many interquartile ranges,
 # and by the margin beside its name where the range is close to nothing.
 RANGES = 6.0
-MARGINS = {"symbols_per_word": 0.3, "word_length": 3.0, "dup_line_share": 0.3, "repeat_share": 0.25}
+MARGINS = {"symbols_per_word": 0.3, "word_length": 3.0, "dup_line_share": 0.3, "repeat_share": 0.4}
 
 _SYMBOLS = b"#*$%&|<>"
 _SPACES = b" \t\n\v\f\r"
