@@ -165,29 +165,24 @@ def _may_match(size_a: str, place_a: str, size_b: str, place_b: str) -> Column:
     return long_enough & ((100 + MIN_PERCENT) * most >= MIN_PERCENT * (a + b))
 
 
-def _postings(firsts: DataFrame, counts: np.ndarray) -> DataFrame:
+def _postings(firsts: DataFrame) -> DataFrame:
     """Prefix shingles that two lines or more have, with the earliest of
     those lines.
 
-    Lines that share a shingle counted far more often than most are dealt into
-    parts; the earliest lines of the parts meet once more in part -1.
+    Most shingles belong to one line.  They are left out before whole rows are
+    shuffled, by a table of the repeated ones.  Lines that share a very common
+    shingle are dealt into parts; the earliest lines of the parts meet once
+    more in part -1.
     """
-    usual = 2 * int(np.median(counts))
-    hot = {int(b): int((counts[b] - usual) // LINES_PER_PART + 1) for b in np.flatnonzero(counts > usual + LINES_PER_PART)}
+    repeated = firsts.select(F.explode("prefix").alias("shingle")).groupBy("shingle").agg(F.count(F.lit(1)).alias("lines"))
+    parts = F.ceil(F.col("lines") / LINES_PER_PART).cast("int").alias("parts")
+    shared = stored(repeated.where("lines > 1").select("shingle", parts), "repeated-shingles")
     rows = firsts.select("at", "size", F.posexplode("prefix").alias("place", "shingle"))
-    part = F.lit(0)
-    if hot:
-        # The classes of hot shingles are the highest, so they are told by class.
-        most = max(hot.values())
-        lowest = int(rarity_classes(counts)[list(hot)].min())
-        part = F.when(F.shiftrightunsigned("shingle", 56) >= lowest, F.pmod(F.xxhash64("at"), F.lit(most)).cast("int")).otherwise(0)
-    group = Window.partitionBy("shingle", "part")
-    first = F.first(F.struct("at", "size", "place")).over(group.orderBy("at"))
-    found = rows.withColumn("part", part).withColumns({"first": first, "lines": F.count(F.lit(1)).over(group)})
-    if not hot:
-        return found.where("lines > 1").drop("lines")
-    ends = F.when((F.col("part") >= 0) & (F.col("first.at") == F.col("at")) & (F.shiftrightunsigned("shingle", 56) >= lowest), F.array("part", F.lit(-1)))
-    return found.withColumn("part", F.explode(F.coalesce(ends, F.array("part")))).where("lines > 1 or part = -1").drop("lines")
+    dealt = join_measured(rows, shared, ["shingle"], "inner").withColumn("part", F.pmod(F.xxhash64("at"), "parts").cast("int"))
+    group = Window.partitionBy("shingle", "part").orderBy("at")
+    found = dealt.withColumn("first", F.first(F.struct("at", "size", "place")).over(group))
+    leads = (F.col("parts") > 1) & (F.col("first.at") == F.col("at"))
+    return found.withColumn("part", F.explode(F.when(leads, F.array("part", F.lit(-1))).otherwise(F.array("part")))).drop("parts")
 
 
 def rarity_classes(counts: np.ndarray) -> np.ndarray:
@@ -207,8 +202,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     at = F.struct("doc_id", "line").alias("at")
     key = ["key1", "key2", "size"]
     firsts = sets.select(*key, "prefix", at).groupBy(*key).agg(F.min(F.struct("at", "prefix")).alias("_first"))
-    firsts = firsts.select("size", "_first.at", "_first.prefix")
-    postings = stored(_postings(firsts, counts), "postings")
+    firsts = stored(firsts.select("size", "_first.at", "_first.prefix"), "distinct-lines")
+    postings = stored(_postings(firsts), "postings")
 
     wanted = postings.select("at").distinct().groupBy("at.doc_id").agg(F.collect_list("at.line").alias("wanted"))
     chosen = join_measured(texts, stored(wanted, "wanted"), ["doc_id"], "inner", 32 + 8 * F.size("wanted"))
