@@ -18,6 +18,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendlens.llm.storage import join_measured, stored
+
 UNDETERMINED = "und"
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -136,10 +138,10 @@ def training_sample(labelled: DataFrame) -> list[tuple[str, str]]:
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).withColumn("_hash", F.xxhash64("doc_id"))
     lowest = Window.partitionBy("lang").orderBy("_hash")
     taken = usable.select("lang", "_hash").withColumn("_place", F.row_number().over(lowest)).where(F.col("_place") <= TEXTS_PER_LANGUAGE)
-    limits = taken.groupBy("lang").agg(F.max("_hash").alias("_most"))
+    limits = stored(taken.groupBy("lang").agg(F.max("_hash").alias("_most")), "samples")
     begin = F.pmod(F.col("_hash"), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1).cast("int") + 1
     rows = (
-        usable.join(limits, "lang")
+        join_measured(usable, limits, ["lang"], "inner")
         .where(F.col("_hash") <= F.col("_most"))
         .select(F.col("text").substr(begin, F.lit(SAMPLE_CHARS)).alias("text"), "lang", "_hash")
         .orderBy("_hash", "lang")

@@ -128,12 +128,13 @@ def _shingle_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def confirmed(pairs: DataFrame, full: DataFrame) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
-    first, second = full.toDF("a", "_first"), full.toDF("b", "_second")
-    shared = F.size(F.array_intersect("_first", "_second"))
-    union = F.size("_first") + F.size("_second") - shared
-    both = pairs.select("a", "b").join(first, "a").join(second, "b")
-    return both.where(100 * shared >= MIN_PERCENT * union).select("a", "b")
+    """The pairs (a, b) whose full shingle sets (node, shingles) are similar
+    enough.  Only sets of listed pairs are moved, once for each pair."""
+    sides = stored(pairs.select("a", "b", F.explode(F.array("a", "b")).alias("node")), "pairs")
+    both = join_measured(full, sides, ["node"], "inner", 64).groupBy("a", "b")
+    sets = both.agg(*(F.collect_list(F.when(F.col("node") == F.col(c), F.col("shingles")))[0].alias(f"_{c}") for c in "ab"))
+    shared = F.size(F.array_intersect("_a", "_b"))
+    return sets.where(100 * shared >= MIN_PERCENT * (F.size("_a") + F.size("_b") - shared)).select("a", "b")
 
 
 def _parent_candidates(pairs: DataFrame) -> DataFrame:
