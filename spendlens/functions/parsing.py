@@ -12,6 +12,7 @@ DATE_SHAPE = r"^\d{4}-\d{1,2}-\d{1,2}$"
 # Optional sign, digits with an optional point and fraction (or a point and
 # fraction alone), optional exponent.  Currency signs, thousands separators,
 # parentheses, inf and NaN do not match.
+ZERO_SHAPE = r"^[+-]?(0+\.?0*|\.0+)([eE][+-]?\d+)?$"
 AMOUNT_SHAPE = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 
@@ -29,4 +30,6 @@ def parse_amount(c: Column | str, precision: int = 18, scale: int = 2) -> Column
     that do not fit the type become null.
     """
     s = strip_ws(c)
-    return F.when(s.rlike(AMOUNT_SHAPE), s.try_cast(f"decimal({precision},{scale})"))
+    kind = f"decimal({precision},{scale})"
+    # Zero is zero with any exponent, also one that the cast rejects.
+    return F.when(s.rlike(ZERO_SHAPE), F.lit(0).cast(kind)).when(s.rlike(AMOUNT_SHAPE), s.try_cast(kind))

@@ -13,9 +13,8 @@ UNCATEGORIZED = "Uncategorized"
 # Regex flags: case-insensitive with Unicode case folding and Unicode \w, \b,
 # \d and \s, like Python's re on str patterns.
 RULE_FLAGS = "(?iU)"
-# Rule tables are configuration: they are read to the driver and compiled
-# into one expression.  Larger tables are rejected rather than truncated.
-MAX_RULES = 5000
+# Rules compiled into one CASE WHEN chain; longer rule tables become several.
+RULES_PER_CHAIN = 200
 
 
 def union_statements(*statements: DataFrame) -> DataFrame:
@@ -32,18 +31,27 @@ def union_statements(*statements: DataFrame) -> DataFrame:
 
 
 def collect_rules(rules: DataFrame) -> list[tuple[int, str, str, str]]:
-    """The rule table in priority order, checked for size."""
-    rows = rules.select("priority", "pattern", "category", "spend_type").orderBy("priority").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"rule table has more than {MAX_RULES} rules")
+    """The rule table in priority order.  Rules are configuration and are
+    compiled into the query."""
+    rows = rules.select("priority", "pattern", "category", "spend_type").orderBy("priority").collect()
     return [(r["priority"], r["pattern"], r["category"], r["spend_type"]) for r in rows]
 
 
 def rule_match(description: Column, rules: list[tuple[int, str, str, str]]) -> Column:
     """Struct(priority, category, spend_type) of the first rule whose pattern
     occurs in ``description``; (null, Unclassified, Uncategorized) for no
-    match or a null description.  A CASE WHEN chain keeps rule order and
-    stops at the first match; literal patterns are compiled once per task."""
+    match or a null description.  CASE WHEN chains keep rule order and stop
+    at the first match; literal patterns are compiled once per task."""
+    chains = [_rule_chain(description, rules[i : i + RULES_PER_CHAIN]) for i in range(0, len(rules), RULES_PER_CHAIN)]
+    miss = F.struct(
+        F.lit(None).cast("int").alias("priority"),
+        F.lit(UNCLASSIFIED).alias("category"),
+        F.lit(UNCATEGORIZED).alias("spend_type"),
+    )
+    return F.coalesce(*chains, miss)
+
+
+def _rule_chain(description: Column, rules: list[tuple[int, str, str, str]]) -> Column:
     expr = None
     for priority, pattern, category, spend_type in rules:
         hit = F.struct(
@@ -53,12 +61,7 @@ def rule_match(description: Column, rules: list[tuple[int, str, str, str]]) -> C
         )
         cond = description.rlike(RULE_FLAGS + pattern)
         expr = F.when(cond, hit) if expr is None else expr.when(cond, hit)
-    miss = F.struct(
-        F.lit(None).cast("int").alias("priority"),
-        F.lit(UNCLASSIFIED).alias("category"),
-        F.lit(UNCATEGORIZED).alias("spend_type"),
-    )
-    return miss if expr is None else expr.otherwise(miss)
+    return expr
 
 
 def with_rule_match(statements: DataFrame, rules: DataFrame | list) -> DataFrame:

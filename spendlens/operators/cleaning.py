@@ -89,13 +89,7 @@ def load_and_clean(raw: DataFrame) -> DataFrame:
     padding or category case count once.  The result does not depend on row
     order or load time.
     """
-    prepared = prepare_lines(raw).select(*LINE_COLUMNS, validity().alias("_valid"))
-    # Validity depends only on the grouping columns, so max(_valid) is the
-    # row's own flag.  Filtering on the aggregate (instead of before it)
-    # keeps the optimizer from pushing the parsing into the scan, ahead of
-    # any repartitioning that spreads the rows over the cores.
-    lines = prepared.groupBy(*LINE_COLUMNS).agg(F.max("_valid").alias("_valid"))
-    return lines.where(F.col("_valid")).drop("_valid")
+    return prepare_lines(raw).where(validity()).select(*LINE_COLUMNS).distinct()
 
 
 def invalid_rows(raw: DataFrame) -> DataFrame:

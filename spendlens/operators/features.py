@@ -21,8 +21,6 @@ FEATURES = (
     "rolling_3m_spend",
 )
 LABEL = "next_month_spend"
-# Vocabulary size above which one-hot encoding refuses to widen a table.
-MAX_ONE_HOT_VALUES = 1000
 
 
 def _by(by) -> list[str]:
@@ -115,15 +113,10 @@ def collinear_pairs(corr: DataFrame, features=FEATURES, threshold: float = 0.85)
 
 def one_hot_encode(df: DataFrame, columns=("category", "day_of_week"), prefixes=("cat", "dow")) -> DataFrame:
     """Append 0/1 columns ``<prefix>_<value>`` for each observed value of each
-    column, sorted, none dropped.  The vocabulary is a distinct aggregation
-    checked against :data:`MAX_ONE_HOT_VALUES` before it reaches the driver."""
+    column, sorted, none dropped.  The vocabulary is a distinct aggregation."""
     out = df
     for column, prefix in zip(columns, prefixes):
-        values = (
-            df.select(column).where(F.col(column).isNotNull()).distinct().orderBy(column).limit(MAX_ONE_HOT_VALUES + 1).collect()
-        )
-        if len(values) > MAX_ONE_HOT_VALUES:
-            raise ValueError(f"{column} has more than {MAX_ONE_HOT_VALUES} values")
+        values = df.select(column).where(F.col(column).isNotNull()).distinct().orderBy(column).collect()
         out = out.withColumns(
             {f"{prefix}_{v[0]}": F.col(column).eqNullSafe(F.lit(v[0])).cast("int") for v in values}
         )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -187,12 +187,15 @@ def forecast_next_month(history: DataFrame, model: PipelineModel, mae: float, by
     )
 
 
-def _load_matching(path: str, features) -> PipelineModel | None:
-    try:
-        model = PipelineModel.load(path)
-    except Exception:
+def _load_matching(spark: SparkSession, path: str, features) -> PipelineModel | None:
+    """The saved forest, or None if there is none or it has other features.
+    Any other failure to read it is an error, so a good model stays."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
         return None
-    return model if model_features(model) == list(features) else None
+    model = PipelineModel.load(path)
+    forest = isinstance(model.stages[-1], RandomForestRegressionModel)
+    return model if forest and model_features(model) == list(features) else None
 
 
 def load_or_train(
@@ -208,7 +211,7 @@ def load_or_train(
     ``train`` and save it there, replacing the old one.  Either way the model
     is evaluated on ``test``.  Returns the model and one row
     (model_source, mae, rmse)."""
-    model = None if force_retrain else _load_matching(path, features)
+    model = None if force_retrain else _load_matching(train.sparkSession, path, features)
     source = "loaded"
     if model is None:
         model = fit_forest(train, features, **forest_params)

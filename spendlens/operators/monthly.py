@@ -100,10 +100,15 @@ def drop_partial_month(monthly: DataFrame, by=("ledger_id",), ratio: float = 0.5
 
 def outlier_months_std(monthly: DataFrame, by=("ledger_id",), k: float = 2.0) -> Column:
     """Expression: total above the ledger mean plus ``k`` sample standard
-    deviations of its retained months; false for a lone month."""
+    deviations of its retained months; false for a lone month.
+
+    Both sides are multiplied by the number of months, which keeps the
+    distance from the mean exact: equal months are never above it."""
     wl = _wl(_by(by))
-    limit = F.avg("total_spend").over(wl) + F.lit(k) * F.stddev_samp("total_spend").over(wl)
-    return F.coalesce(F.col("total_spend") > limit, F.lit(False))
+    total = F.col("total_spend").cast("decimal(28,2)")
+    months = F.count(total).over(wl)
+    above = (months * total - F.sum(total).over(wl)).cast("double")
+    return F.coalesce(above > F.lit(k) * months * F.stddev_samp("total_spend").over(wl), F.lit(False))
 
 
 def outlier_months_median(monthly: DataFrame, by=("ledger_id",), factor: float = 1.5) -> Column:

@@ -60,7 +60,8 @@ def savings_opportunities(df: DataFrame, by=("ledger_id",)) -> DataFrame:
     type is exactly Avoidable, else 0; largest first within each ledger."""
     saving = F.when(F.col("spend_type") == AVOIDABLE, money("amount")).otherwise(F.lit(0.0))
     out = df.select(*TXN_COLUMNS, saving.alias("savings_opportunity"))
-    return out.orderBy(*_by(by), F.col("savings_opportunity").desc())
+    # The other columns split the many equal zeros over the sort's ranges.
+    return out.orderBy(*_by(by), F.col("savings_opportunity").desc(), "date", "description", "amount", "account")
 
 
 # ------------------------------------------------------------ aggregates
@@ -161,10 +162,9 @@ def inefficiency_score(df: DataFrame, by=("ledger_id",), fail_on_nonpositive: bo
     positive = F.col("_total") > 0
     pct = F.when(positive, rnd(money("_avd") / money("_total") * F.lit(100.0), 2))
     if fail_on_nonpositive:
-        pct = F.when(
-            positive,
-            pct,
-        ).otherwise(F.raise_error(F.concat(F.lit("total spend must be positive, got "), F.col("_total").cast("string"))))
+        # A filter, unlike a column, is evaluated whatever the caller selects.
+        message = F.concat(F.lit("total spend must be positive, got "), F.col("_total").cast("string"))
+        g = g.where(F.when(positive, F.lit(True)).otherwise(F.raise_error(message).cast("boolean")))
     out = g.select(
         *by,
         money("_total").alias("total_spend"),

@@ -13,6 +13,7 @@ from spendlens.operators import features as feats
 from spendlens.operators import forecast
 from spendlens.plans.ledger import history
 from spendlens.session import sub_dir
+from spendlens.sources.tables import input_state, table_path
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,13 +49,13 @@ def _train_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return rows.where(~F.col("is_test")), rows.where(F.col("is_test"))
 
 
-# Models fitted in this application, by (application id, table folder, kind):
+# Models fitted in this application, by (application id, state of the export files, kind):
 # the forecasting jobs of one run share one fit of each model.
 _FITTED: dict[tuple[str, str, str], object] = {}
 
 
 def _memo(spark: SparkSession, data_dir: str, kind: str, fit):
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), kind)
+    key = (spark.sparkContext.applicationId, input_state(spark, table_path(data_dir, "ledger_txns")), kind)
     if key not in _FITTED:
         _FITTED[key] = fit()
     return _FITTED[key]
@@ -67,16 +68,9 @@ def linear_model(spark: SparkSession, data_dir: str):
 
 
 def forest_model(spark: SparkSession, data_dir: str):
-    """The forest for ``data_dir``: fitted once per application; a forest
-    saved under the working folder with the same feature list is reused,
-    otherwise one is trained and saved there."""
-    train, test = _train_test(spark, data_dir)
-
-    def fit():
-        model, _ = forecast.load_or_train(train, test, default_model_path(spark, data_dir))
-        return model
-
-    return _memo(spark, data_dir, "forest", fit)
+    """The forest fitted on the training rows of ``data_dir``."""
+    train, _ = _train_test(spark, data_dir)
+    return _memo(spark, data_dir, "forest", lambda: forecast.fit_forest(train))
 
 
 def linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:

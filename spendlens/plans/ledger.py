@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import os
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.operators import anomalies, cleaning, enrich, features, monthly, summaries
 from spendlens.session import sub_dir
-from spendlens.sources.tables import read_table
+from spendlens.sources.tables import input_state, read_table, table_path
 from spendlens.streaming import merge
 
 
@@ -26,9 +27,22 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.load_and_clean(raw_transactions(spark, data_dir))
 
 
+# Folders of enriched tables, by application and state of their input.
+_ENRICHED: dict[tuple[str, str], str] = {}
+
+
 def enriched_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean rows with date features and spend types, persisted."""
-    return enrich.enrich_transactions(clean_transactions(spark, data_dir))
+    """Clean rows with date features and spend types.
+
+    They are written as a table once for each application and state of the
+    export files, and read by every job after that.
+    """
+    key = (spark.sparkContext.applicationId, input_state(spark, table_path(data_dir, "ledger_txns")))
+    if key not in _ENRICHED:
+        path = sub_dir(spark, "tables", f"enriched-{uuid4().hex}")
+        enrich.enrich_transactions(clean_transactions(spark, data_dir), persist=False).write.parquet(path)
+        _ENRICHED[key] = path
+    return spark.read.parquet(_ENRICHED[key])
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:

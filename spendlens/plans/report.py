@@ -44,9 +44,7 @@ def spending_report(spark: SparkSession, data_dir: str, threshold: float = 2.0)
     next month's forecast range."""
     enriched = enriched_transactions(spark, data_dir)
     card = ledger_scorecard(spark, data_dir, threshold)
-    tops = report_ops.top_categories(summaries.category_summary(enriched), 1).select(
-        "ledger_id", F.col("top")[0]["category"].alias("top_category")
-    )
+    tops = report_ops.largest_category(summaries.category_summary(enriched))
     biggest_avoidable = summaries.top_avoidable(enriched, 1).select(
         "ledger_id", F.col("amount").cast("double").alias("top_avoidable_amount")
     )

@@ -7,10 +7,10 @@ the Parquet reader.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Raw transaction export lines: every business column is text as exported.
@@ -83,34 +83,18 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-# Tables whose rows go through per-row parsing or regular expressions.
-ROW_HEAVY = ("ledger_txns", "card_stmt_north", "card_stmt_coast")
-# Columns hashed to spread a small scan; every job on these tables reads them.
-SPREAD_KEYS = ("ledger_id", "date", "description", "amount")
-
-
-def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Hash-partition ``df`` over ``partitions`` (default: the session's
-    parallelism) when its scan yields fewer partitions than that.
-
-    A file with a single row group is read by one task, which would leave
-    the per-row parsing on one core.  The hash of the line's identity
-    columns is deterministic (task retries see the same rows, and no sort is
-    needed as for round-robin), sends exact copies of a line to the same
-    partition, where deduplication collapses them before its own shuffle,
-    and leaves every other column prunable from the scan.  Large inputs
-    already arrive in many splits and are left alone, so no shuffle is
-    added at scale.
-    """
-    target = partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    keys = [c for c in SPREAD_KEYS if c in df.columns] or df.columns
-    return df.repartition(target, F.xxhash64(*keys))
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` with its declared schema; tables
-    with per-row work are spread over the cores (see :func:`spread`)."""
-    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-    return spread(df) if name in ROW_HEAVY else df
+    """Read ``<data_dir>/<name>.parquet`` with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def input_state(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of all files under ``path``,
+    which changes whenever the stored data does."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    listing = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(folder, True)
+    files = []
+    while listing.hasNext():
+        status = listing.next()
+        files.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(files)).encode()).hexdigest()

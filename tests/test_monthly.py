@@ -98,3 +98,13 @@ def test_constant_feature_has_null_correlation(spark):
     assert corr[("a", "b")] is None and corr[("b", "c")] == 1.0 and len(corr) == 9
     pairs = features.collinear_pairs(features.correlation_matrix(rows, ("a", "b", "c")), ("a", "b", "c")).collect()
     assert [(p["feature_a"], p["feature_b"]) for p in pairs] == [("b", "c")]
+
+
+def test_equal_months_are_never_outliers(spark):
+    from spendlens.operators.monthly import outlier_months_std
+
+    rows = [(months * 100 + cents, m, cents / 100 + 9) for months in (3, 7, 10, 23) for cents in (10, 33, 99) for m in range(months)]
+    df = spark.createDataFrame(rows, "ledger_id long, year_month long, total_spend double")
+    assert df.select(outlier_months_std(df).alias("f")).where("f").count() == 0
+    spike = spark.createDataFrame([(1, m, 500.0 if m == 9 else 10.0) for m in range(10)], df.schema)
+    assert [r["year_month"] for r in spike.withColumn("f", outlier_months_std(spike)).where("f").collect()] == [9]

@@ -58,17 +58,9 @@ def test_categorized_csv_round_trip(spark, data_root, scratch):
     assert got == want
 
 
-def test_spread_only_small_scans(spark, data_root, scratch):
-    from spendlens.sources.tables import read_table, spread
+def test_tables_are_read_where_they_lie(spark, data_root):
+    from spendlens.sources.tables import read_table
 
-    parallelism = spark.sparkContext.defaultParallelism
-    single = read_table(spark, os.path.join(data_root, "sf0.001"), "ledger_txns")
-    assert single.rdd.getNumPartitions() == parallelism
-    plan = single.select("ledger_id", "amount")._jdf.queryExecution().executedPlan().toString()
-    assert "xxhash64(ledger_id" in plan
-    scanned = plan.split("FileScan parquet [")[1].split("]")[0]
-    assert "source_file" not in scanned and "loaded_at" not in scanned
-    many = spark.range(0, 1000, numPartitions=parallelism * 2).withColumn("ledger_id", F.col("id"))
-    assert spread(many) is many
-    rules = read_table(spark, os.path.join(data_root, "sf0.001"), "merchant_rules")
-    assert "Exchange" not in rules._jdf.queryExecution().executedPlan().toString()
+    plan = read_table(spark, os.path.join(data_root, "sf0.001"), "ledger_txns").select("ledger_id", "amount")
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in text and "source_file" not in text

@@ -11,14 +11,10 @@ from pyspark.sql import functions as F
 from spendlens.operators import anomalies, summaries
 from spendlens.operators.enrich import backfill_spend_type, date_features
 
-# A month of 22 made-up household transactions: day of May 2026, amount, category.
+# Made-up transactions: day of May 2026 (the 2nd is a Saturday), amount, category.
 SAMPLE = [
-    (1, "84.50", "Food"), (1, "45.00", "Transportation"), (2, "15.49", "Entertainment"), (3, "32.25", "Food"),
-    (5, "75.00", "Transportation"), (6, "6.75", "Food"), (8, "28.00", "Entertainment"), (10, "240.00", "Transportation"),
-    (11, "18.90", "Food"), (12, "11.99", "Entertainment"), (14, "112.30", "Food"), (15, "52.50", "Transportation"),
-    (17, "135.00", "Entertainment"), (18, "14.50", "Food"), (20, "24.25", "Transportation"), (22, "95.10", "Food"),
-    (23, "42.50", "Entertainment"), (25, "63.80", "Shopping"), (26, "10.00", "Entertainment"), (27, "11.20", "Food"),
-    (29, "15.00", "Transportation"), (30, "34.99", "Shopping"),
+    (2, "120.00", "Food"), (4, "80.00", "Food"), (6, "40.00", "Food"), (7, "300.00", "Housing"),
+    (9, "60.00", "Travel"), (12, "150.00", "Travel"), (15, "30.00", "Subscriptions"), (17, "20.00", "Subscriptions"),
 ]
 
 
@@ -40,52 +36,47 @@ def sample(spark):
 
 
 def test_category_summary(sample):
-    rows = {r["category"]: r for r in summaries.category_summary(sample).collect()}
-    assert rows["Transportation"]["total_spend"] == pytest.approx(451.75)
-    assert rows["Transportation"]["num_transactions"] == 6
-    assert rows["Transportation"]["pct_of_total"] == 38.64
-    assert rows["Food"]["pct_of_total"] == 32.12
-    assert rows["Entertainment"]["avg_spend"] == pytest.approx(40.4966667, rel=1e-6)
-    assert rows["Shopping"]["pct_of_total"] == 8.45
-    ordered = [r["category"] for r in summaries.category_summary(sample).collect()]
-    assert ordered == ["Transportation", "Food", "Entertainment", "Shopping"]
+    rows = [tuple(r[c] for c in ("category", "total_spend", "num_transactions", "pct_of_total", "avg_spend")) for r in summaries.category_summary(sample).collect()]
+    assert rows == [
+        ("Housing", 300.0, 1, 37.5, 300.0),
+        ("Food", 240.0, 3, 30.0, 80.0),
+        ("Travel", 210.0, 2, 26.25, 105.0),
+        ("Subscriptions", 50.0, 2, 6.25, 25.0),
+    ]
 
 
 def test_weekend_and_score(sample):
     wk = {(r["is_weekend"], r["spend_type"]): (r["total_spend"], r["num_transactions"]) for r in summaries.weekend_summary(sample).collect()}
-    assert wk[(True, "Necessary")] == (pytest.approx(272.25), 2)
-    assert wk[(True, "Avoidable")] == (pytest.approx(227.98), 4)
-    assert wk[(False, "Necessary")] == (pytest.approx(555.00), 12)
-    assert wk[(False, "Avoidable")] == (pytest.approx(113.79), 4)
+    assert wk == {
+        (True, "Necessary"): (120.0, 1), (True, "Avoidable"): (80.0, 2),
+        (False, "Necessary"): (420.0, 3), (False, "Avoidable"): (180.0, 2),
+    }
     score = summaries.inefficiency_score(sample).first()
-    assert (score["total_spend"], score["necessary_spend"], score["avoidable_spend"]) == (1169.02, 827.25, 341.77)
-    assert score["inefficiency_pct"] == 29.24 and score["verdict"] == "MODERATE"
+    assert (score["total_spend"], score["necessary_spend"], score["avoidable_spend"]) == (800.0, 540.0, 260.0)
+    assert score["inefficiency_pct"] == 32.5 and score["verdict"] == "MODERATE"
 
 
 def test_describe_amounts(sample):
     for approx in (False, True):
         d = summaries.describe_amounts(sample, approx=approx).first()
-        assert d["count"] == 22 and d["min"] == 6.75 and d["max"] == 240.0
-        assert d["mean"] == pytest.approx(53.137273, rel=1e-6)
-        assert d["std"] == pytest.approx(55.1485, rel=1e-4)
+        assert (d["count"], d["min"], d["max"], d["mean"]) == (8, 20.0, 300.0, 100.0)
+        assert d["std"] == pytest.approx((59800 / 7) ** 0.5)
     exact = summaries.describe_amounts(sample).first()
-    assert (exact["q25"], exact["q50"], exact["q75"]) == (pytest.approx(15.1225), pytest.approx(33.62), pytest.approx(72.2))
+    assert (exact["q25"], exact["q50"], exact["q75"]) == (37.5, 70.0, 127.5)
 
 
 def test_filters_and_top(sample):
-    over = sorted(float(r["amount"]) for r in summaries.filter_amount(sample).collect())
-    assert over == [112.30, 135.00, 240.00]
-    assert [float(r["amount"]) for r in summaries.flag_large(sample).collect()] == [240.0]
-    assert float(summaries.largest_transaction(sample).first()["amount"]) == 240.0
+    assert sorted(float(r["amount"]) for r in summaries.filter_amount(sample).collect()) == [120.0, 150.0, 300.0]
+    assert [float(r["amount"]) for r in summaries.flag_large(sample).collect()] == [300.0]
+    assert float(summaries.largest_transaction(sample).first()["amount"]) == 300.0
     top = summaries.top_transactions(sample, 3).collect()
-    assert [r["rank"] for r in top] == [1, 2, 3] and [float(r["amount"]) for r in top] == [240.0, 135.0, 112.3]
+    assert [(r["rank"], float(r["amount"])) for r in top] == [(1, 300.0), (2, 150.0), (3, 120.0)]
 
 
 def test_anomaly_thresholds(spark, sample):
     assert anomalies.transaction_anomalies(sample, 2.0).count() == 0
-    hits = anomalies.transaction_anomalies(sample, 1.9).collect()
-    assert sorted(float(r["amount"]) for r in hits) == [135.0, 240.0]
-    assert {r["z_score"] for r in hits} == {1.97}
+    hits = anomalies.transaction_anomalies(sample, 0.9).collect()
+    assert [(float(r["amount"]), r["z_score"]) for r in hits] == [(120.0, 1.0)]
     spike = enriched_rows(spark, [(d, a, "Food") for d, a in [(1, "10"), (2, "10"), (3, "10"), (4, "10"), (5, "10"), (6, "100")]])
     rows = anomalies.transaction_anomalies(spike).collect()
     assert len(rows) == 1 and rows[0]["z_score"] == 2.04
@@ -150,3 +141,9 @@ def test_exact_quantiles_wide_range_and_hot_group(spark):
     for ledger, xs in ((1, hot), (2, cold), (3, np.array([7.0, 9.0]))):
         assert got[ledger] == pytest.approx(list(np.quantile(xs, probs)), rel=1e-12, abs=1e-9)
     assert summaries.value_bucket(F.lit(-5.0)) is not None
+
+
+def test_pooled_score_fails_whatever_is_selected(spark):
+    df = enriched_rows(spark, [(1, "-5", "Travel")])
+    with pytest.raises(Exception, match="must be positive"):
+        summaries.inefficiency_score(df, by=(), fail_on_nonpositive=True).count()
