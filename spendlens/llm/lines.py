@@ -171,8 +171,7 @@ def _postings(firsts: DataFrame) -> DataFrame:
 
     Most shingles belong to one line.  They are left out before whole rows are
     shuffled, by a table of the repeated ones.  Lines that share a very common
-    shingle are dealt into parts; the earliest lines of the parts meet once
-    more in part -1.
+    shingle are dealt into parts, each with an earliest line of its own.
     """
     repeated = firsts.select(F.explode("prefix").alias("shingle")).groupBy("shingle").agg(F.count(F.lit(1)).alias("lines"))
     parts = F.ceil(F.col("lines") / LINES_PER_PART).cast("int").alias("parts")
@@ -180,9 +179,7 @@ def _postings(firsts: DataFrame) -> DataFrame:
     rows = firsts.select("at", "size", F.posexplode("prefix").alias("place", "shingle"))
     dealt = join_measured(rows, shared, ["shingle"], "inner").withColumn("part", F.pmod(F.xxhash64("at"), "parts").cast("int"))
     group = Window.partitionBy("shingle", "part").orderBy("at")
-    found = dealt.withColumn("first", F.first(F.struct("at", "size", "place")).over(group))
-    leads = (F.col("parts") > 1) & (F.col("first.at") == F.col("at"))
-    return found.withColumn("part", F.explode(F.when(leads, F.array("part", F.lit(-1))).otherwise(F.array("part")))).drop("parts")
+    return dealt.withColumn("first", F.first(F.struct("at", "size", "place")).over(group))
 
 
 def rarity_classes(counts: np.ndarray) -> np.ndarray:
@@ -212,9 +209,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     # Most copies resemble the earliest line of their group.
     nearest = postings.where((F.col("first.at") < F.col("at")) & _may_match("first.size", "first.place", "size", "place"))
     found = stored(confirmed(nearest.select(F.col("first.at").alias("a"), F.col("at").alias("b")).distinct(), full), "found")
-    # The others are held against every earlier line of their groups.
+    # The others are held against every earlier line of their groups, in all parts.
     open_lines = postings.join(found.select(F.col("b").alias("at")).distinct(), "at", "left_anti")
-    late = open_lines.select("shingle", "part", F.col("at").alias("b"), F.col("size").alias("size_b"), F.col("place").alias("place_b"))
+    every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    late = open_lines.select("shingle", every, F.col("at").alias("b"), F.col("size").alias("size_b"), F.col("place").alias("place_b"))
     early = postings.select("shingle", "part", F.col("at").alias("a"), "size", "place")
     pairs = late.join(early, ["shingle", "part"]).where((F.col("a") < F.col("b")) & _may_match("size", "place", "size_b", "place_b"))
     more = confirmed(pairs.select("a", "b").distinct(), full)
