@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from spendlens.llm.words import shingles
 
 SKETCH = 256
+TEXTS_AT_ONCE = 256
 _SPAN = float(2**32)
 
 
@@ -74,7 +75,9 @@ def fingerprint(text: Column) -> Column:
     @F.arrow_udf(T.StringType())
     def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array([packed(sketch(t)) for t in texts.cast(pa.binary()).to_pylist()], pa.string())
+            # A few texts at a time: a copy of a whole batch can be large.
+            parts = (texts.slice(i, TEXTS_AT_ONCE).cast(pa.binary()).to_pylist() for i in range(0, len(texts), TEXTS_AT_ONCE))
+            yield pa.array([packed(sketch(text)) for part in parts for text in part], pa.string())
 
     return of(text)
 
