@@ -296,8 +296,9 @@ def ledger_scorecard(spark: SparkSession, data_dir: str, threshold: float = 2.0)
 
 
 def merge_statement_batches(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Merge ledger_txns into a persistent clean ledger table one load month
-    at a time, inserting only unseen lines; returns the table afterwards."""
+    """Merge the new and changed load months of ledger_txns into a persistent
+    clean ledger table, inserting only unseen lines; returns the table
+    afterwards."""
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
     base = target_dir or sub_dir(spark, "ledger_table", tag)
     return merge.merge_statement_batches(

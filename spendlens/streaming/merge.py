@@ -1,28 +1,35 @@
-"""Idempotent batch merge of export loads into the clean ledger table.
-
-Raw export rows are taken in load batches (for example one per load day or
-month).  Each batch is cleaned like the full cleaning job and merged into a
-persistent Parquet table: a line is inserted only when no equal line (all
-seven columns, null equal to null) is already committed.  A batch's rows go
-to the folder ``load_batch=<key>``; a commit record is written only after
-that folder is complete.  Re-running a committed batch is a no-op, and a
-batch interrupted half-way is redone from scratch because its folder is
-overwritten and uncommitted folders are never read.
+"""Merge of export loads into a persistent clean ledger table.
+
+Raw export rows arrive in load batches (for example one per load day or
+month).  A merge takes every batch that is new or has changed since it was
+merged, cleans those rows like the full cleaning job and inserts the lines
+that the table does not hold yet (all seven columns equal, null equal to
+null).
+
+Every merge writes to a folder of its own and then records, in one file, the
+batches it took with their row counts and checksums.  Folders without a
+record are never read, so a merge that stops half-way is simply done again,
+and a batch to which lines were added later no longer matches its record and
+is merged again.
 """
 
 from __future__ import annotations
 
 import os
+from uuid import uuid4
 
-from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from spendlens.operators.cleaning import LINE_COLUMNS, invalid_rows, load_and_clean
 
 BATCH_COLUMN = "load_batch"
-_COMMITS = "_commits"
+_MERGES = "_merges"
+_MERGES_SCHEMA = f"merge string, {BATCH_COLUMN} string, batch_rows long, checksum decimal(30,0)"
+_TABLE_SCHEMA = (
+    "ledger_id long, date date, description string, amount decimal(18,2), category string, spend_type string, account string"
+)
 
 
 def load_month(loaded_at: str = "loaded_at") -> Column:
@@ -30,79 +37,56 @@ def load_month(loaded_at: str = "loaded_at") -> Column:
     return F.date_format(F.col(loaded_at), "yyyy-MM")
 
 
-def committed_batches(spark: SparkSession, target_dir: str) -> list[str]:
-    """Keys of the batches whose merge completed."""
-    path = os.path.join(target_dir, _COMMITS)
-    schema = T.StructType([T.StructField(BATCH_COLUMN, T.StringType())])
+def merged_batches(spark: SparkSession, target_dir: str) -> DataFrame:
+    """The batches of every completed merge, as they were at that time."""
     try:
-        rows = spark.read.schema(schema).parquet(path).collect()
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return []
-        raise
-    return sorted({r[BATCH_COLUMN] for r in rows})
-
-
-def read_ledger_table(spark: SparkSession, target_dir: str, batches: list[str] | None = None) -> DataFrame:
-    """The committed rows of the ledger table (uncommitted folders are
-    skipped)."""
-    batches = committed_batches(spark, target_dir) if batches is None else batches
-    schema = T.StructType(
-        [
-            T.StructField("ledger_id", T.LongType()),
-            T.StructField("date", T.DateType()),
-            T.StructField("description", T.StringType()),
-            T.StructField("amount", T.DecimalType(18, 2)),
-            T.StructField("category", T.StringType()),
-            T.StructField("spend_type", T.StringType()),
-            T.StructField("account", T.StringType()),
-            T.StructField(BATCH_COLUMN, T.StringType()),
-        ]
-    )
-    if not batches:
-        return spark.createDataFrame([], schema).select(*LINE_COLUMNS)
-    paths = [os.path.join(target_dir, f"{BATCH_COLUMN}={b}") for b in batches]
-    return spark.read.schema(schema).option("basePath", target_dir).parquet(*paths).select(*LINE_COLUMNS)
-
-
-def merge_batch(
-    raw_batch: DataFrame, key: str, target_dir: str, quarantine_dir: str, committed: list[str] | None = None
-) -> None:
-    """Merge one load batch and record its commit.  ``committed`` lists the
-    batches already merged (read from the commit log when not given)."""
-    spark = raw_batch.sparkSession
-    invalid_rows(raw_batch).write.mode("overwrite").parquet(os.path.join(quarantine_dir, f"{BATCH_COLUMN}={key}"))
-    existing = read_ledger_table(spark, target_dir, committed)
-    cond = [raw_col.eqNullSafe(old_col) for raw_col, old_col in ((F.col(f"n.{c}"), F.col(f"o.{c}")) for c in LINE_COLUMNS)]
-    fresh = load_and_clean(raw_batch).alias("n").join(existing.alias("o"), cond, "left_anti").select("n.*")
-    out = os.path.join(target_dir, f"{BATCH_COLUMN}={key}")
-    fresh.write.mode("overwrite").parquet(out)
-    spark.createDataFrame([(key,)], f"{BATCH_COLUMN} string").write.mode("append").parquet(os.path.join(target_dir, _COMMITS))
+        return spark.read.schema(_MERGES_SCHEMA).parquet(os.path.join(target_dir, _MERGES))
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], _MERGES_SCHEMA)
+
+
+def read_ledger_table(spark: SparkSession, target_dir: str) -> DataFrame:
+    """The rows of all completed merges."""
+    merges = sorted(row["merge"] for row in merged_batches(spark, target_dir).select("merge").distinct().collect())
+    if not merges:
+        return spark.createDataFrame([], _TABLE_SCHEMA)
+    return spark.read.schema(_TABLE_SCHEMA).parquet(*(os.path.join(target_dir, merge) for merge in merges))
+
+
+def _contents(keyed: DataFrame) -> DataFrame:
+    """Row count and order-free checksum of each batch."""
+    line = F.xxhash64(*(c for c in keyed.columns if c != BATCH_COLUMN)).cast("decimal(20,0)")
+    return keyed.groupBy(BATCH_COLUMN).agg(F.count(F.lit(1)).alias("batch_rows"), F.sum(line).alias("checksum"))
 
 
 def merge_statement_batches(
     raw: DataFrame, target_dir: str, quarantine_dir: str, batch_key: Column | None = None
 ) -> DataFrame:
-    """Merge every not-yet-committed load batch of ``raw`` in key order and
-    return the resulting ledger table.
+    """Merge the new and changed load batches of ``raw`` and return the
+    resulting ledger table.
 
     Whatever the batch boundaries, the result equals cleaning the whole
-    input at once.  The batch keys (load periods) are the only values read
-    to the driver.
+    input at once.  Rows without a load time form a batch of their own.  The
+    invalid rows of the batches go to ``quarantine_dir``, in a folder named
+    like the merge; the newest one that has a batch holds all its invalid
+    rows.  Only batch keys with their counts and checksums are read to the
+    driver.
     """
     spark = raw.sparkSession
-    key_col = load_month() if batch_key is None else batch_key
-    keyed = raw.withColumn("_batch", key_col)
-    keys = [r["_batch"] for r in keyed.select("_batch").distinct().orderBy("_batch").collect()]
-    done = committed_batches(spark, target_dir)
-    pending = [k for k in keys if k not in set(done)]
+    key = load_month() if batch_key is None else batch_key
+    keyed = raw.withColumn(BATCH_COLUMN, F.coalesce(key.cast("string"), F.lit("undated")))
+    merged = merged_batches(spark, target_dir)
+    pending = _contents(keyed).join(merged, [BATCH_COLUMN, "batch_rows", "checksum"], "left_anti").collect()
     if pending:
-        # Every pending batch filters the same input: keep it for the loop.
-        keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            for key in pending:
-                merge_batch(keyed.where(F.col("_batch") == key).drop("_batch"), key, target_dir, quarantine_dir, done)
-                done = [*done, key]
-        finally:
-            keyed.unpersist()
+        name = f"merge-{merged.select('merge').distinct().count():06d}-{uuid4().hex[:8]}"
+        taken = keyed.where(F.col(BATCH_COLUMN).isin([row[BATCH_COLUMN] for row in pending]))
+        invalid_rows(taken).write.parquet(os.path.join(quarantine_dir, name))
+        same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in LINE_COLUMNS]
+        old = read_ledger_table(spark, target_dir).alias("old")
+        load_and_clean(taken).alias("new").join(old, same, "left_anti").write.parquet(os.path.join(target_dir, name))
+        records = [(name, row[BATCH_COLUMN], row["batch_rows"], row["checksum"]) for row in pending]
+        log = spark.createDataFrame(records, _MERGES_SCHEMA).coalesce(1)
+        log.write.mode("append").parquet(os.path.join(target_dir, _MERGES))
     return read_ledger_table(spark, target_dir)

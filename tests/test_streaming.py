@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spendlens.operators import cleaning
 from spendlens.sources.tables import LEDGER_TXNS_SCHEMA
-from spendlens.streaming import ingest
+from spendlens.streaming import ingest, merge
 from spendlens.streaming.merge import merge_statement_batches
 
 
@@ -89,19 +89,32 @@ def test_merge_batches_is_idempotent(spark, scratch):
     assert daily.exceptAll(expected).count() == 0 and expected.exceptAll(daily).count() == 0
 
 
+def _same_rows(a, b):
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
 def test_merge_resumes_after_a_stop_mid_batch(spark, scratch):
-    from spendlens.streaming import merge
+    raw = _all_raw(spark)
+    target, quarantine = os.path.join(scratch, "t"), os.path.join(scratch, "q")
+    first_load = raw.where(F.col("loaded_at") < "2025-03-01")
+    merge_statement_batches(first_load, target, quarantine)
+    # A stop in the middle of the next merge: its rows are written, its record is not.
+    cleaning.load_and_clean(raw).write.parquet(os.path.join(target, "merge-000001-stopped"))
+    assert _same_rows(merge.read_ledger_table(spark, target), cleaning.load_and_clean(first_load))
+    assert _same_rows(merge_statement_batches(raw, target, quarantine), cleaning.load_and_clean(raw))
 
+
+def test_merge_takes_lines_added_to_a_merged_batch(spark, scratch):
     raw = _all_raw(spark)
     target, quarantine = os.path.join(scratch, "t"), os.path.join(scratch, "q")
-    keyed = raw.withColumn("_batch", merge.load_month())
-    first_key = sorted(r[0] for r in keyed.select("_batch").distinct().collect())[0]
-    merge.merge_batch(keyed.where(F.col("_batch") == first_key).drop("_batch"), first_key, target, quarantine)
-    # A stop in the middle of the next batch: its rows are written, its commit is not.
-    second_key = sorted(r[0] for r in keyed.select("_batch").distinct().collect())[1]
-    partial = cleaning.load_and_clean(keyed.where(F.col("_batch") == second_key).drop("_batch"))
-    partial.write.mode("overwrite").parquet(os.path.join(target, f"{merge.BATCH_COLUMN}={second_key}"))
-    assert merge.committed_batches(spark, target) == [first_key]
-    result = merge.merge_statement_batches(raw, target, quarantine)
-    expected = cleaning.load_and_clean(raw)
-    assert result.exceptAll(expected).count() == 0 and expected.exceptAll(result).count() == 0
+    merge_statement_batches(raw, target, quarantine)
+    t = datetime.datetime(2025, 2, 20)
+    added = [
+        (1, "2025-01-09", "Shop H", "12.00", "Groceries", None, "card-1", "d.csv", t),
+        (1, "2025-01-03", "Shop A", "10.00", "Groceries", None, "card-1", "d.csv", t),
+        (3, "2025-01-10", None, "1.00", "Travel", None, None, "d.csv", None),
+    ]
+    grown = raw.unionByName(spark.createDataFrame(added, raw.schema))
+    result = merge_statement_batches(grown, target, quarantine)
+    assert result.count() == merge_statement_batches(raw, os.path.join(scratch, "t2"), quarantine).count() + 2
+    assert _same_rows(result, cleaning.load_and_clean(grown))
