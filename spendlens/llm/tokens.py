@@ -138,6 +138,14 @@ def token_starts(text: str, ids: bytes, table: list[bytes]) -> bytes:
     return character[np.cumsum(lengths) - lengths].astype("<u4").tobytes() if len(lengths) else b""
 
 
+def few_at_a_time(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The batches in parts of :data:`TEXTS_AT_ONCE` values, so that a worker
+    never holds a whole batch as Python objects."""
+    for values in batches:
+        for start in range(0, len(values), TEXTS_AT_ONCE):
+            yield values.slice(start, TEXTS_AT_ONCE)
+
+
 def ids_of(text: Column, definition: str) -> Column:
     """Token ids of a text column as binary; null is encoded as empty text.
 
@@ -146,7 +154,7 @@ def ids_of(text: Column, definition: str) -> Column:
 
     @F.arrow_udf(T.BinaryType())
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in few_at_a_time(batches):
             yield pa.array(encoder(definition).encode([text or "" for text in texts.to_pylist()]), pa.binary())
 
     return encode(text)
@@ -176,7 +184,7 @@ def bytes_of(ids: Column, definition: str) -> Column:
     @F.arrow_udf(T.BinaryType())
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = token_bytes(definition)
-        for encoded in batches:
+        for encoded in few_at_a_time(batches):
             yield pa.array(
                 [b"".join(map(table.__getitem__, np.frombuffer(ids or b"", "<u4").tolist())) for ids in encoded.to_pylist()],
                 pa.binary(),
