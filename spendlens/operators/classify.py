@@ -107,12 +107,12 @@ def rule_hits(statements: DataFrame, rules: DataFrame) -> DataFrame:
     """How many lines each rule wins, 0 for shadowed rules, plus one row
     (null priority) for unmatched lines.  Hits sum to the line count.
 
-    Lines are counted per winning priority with a map-side-combined
-    aggregation; the per-rule counts are then joined to the rule table.
+    Lines are counted per description first, so the patterns run once on each
+    distinct description; the counts per rule are then joined to the rules.
     """
-    rule_list = collect_rules(rules)
-    wins = with_rule_match(statements, rule_list).groupBy(F.col("_rule.priority").alias("priority")).agg(
-        F.count(F.lit(1)).alias("hits")
+    lines = statements.groupBy("description").agg(F.count(F.lit(1)).alias("_lines"))
+    wins = with_rule_match(lines, collect_rules(rules)).groupBy(F.col("_rule.priority").alias("priority")).agg(
+        F.sum("_lines").alias("hits")
     )
     table = rules.select("priority", "pattern", "category").unionByName(
         statements.sparkSession.createDataFrame([(None, None, UNCLASSIFIED)], "priority int, pattern string, category string")

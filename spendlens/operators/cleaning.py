@@ -9,10 +9,12 @@ line repeated millions of times never reaches one reducer in full.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.functions.parsing import parse_amount, parse_date
+from spendlens.functions.parsing import MONTH_FIRST, YEAR_FIRST, parse_amount, parse_date, parse_marked_amount
 from spendlens.functions.text import NULL_TOKENS, null_if_token, strip_ws, title_case
 
 # Columns that arrive as text and may hold null tokens.
@@ -103,6 +105,32 @@ def invalid_rows(raw: DataFrame) -> DataFrame:
     return raw.withColumns(flags).where(F.col("bad_date") | F.col("bad_amount") | F.col("bad_category"))
 
 
+def reread_rejected(raw: DataFrame) -> DataFrame:
+    """Quarantined rows, as stored, with ``_date``, ``_amount`` and
+    ``_category`` read with more layouts: month/day/year dates and amounts
+    with currency marks, grouped digits or brackets."""
+    wider = {
+        "_date": parse_date(null_if_token("date"), (YEAR_FIRST, MONTH_FIRST)),
+        "_amount": parse_marked_amount(null_if_token("amount")),
+        "_category": null_if_token("category"),
+    }
+    return invalid_rows(raw).withColumns(wider)
+
+
+def recover_rejected_rows(raw: DataFrame) -> DataFrame:
+    """Distinct clean lines won back from quarantine that the clean ledger
+    lacks, so that appending them to it adds no copies."""
+    found = reread_rejected(raw).where(validity("_date", "_amount", "_category"))
+    lines = normalize_text(found.transform(scan_nulls)).withColumns({"date": F.col("_date"), "amount": F.col("_amount")})
+    return lines.select(*LINE_COLUMNS).subtract(prepare_lines(raw).where(validity()).select(*LINE_COLUMNS))
+
+
+def still_rejected(raw: DataFrame) -> DataFrame:
+    """Quarantined rows that no layout explains, with their failed checks."""
+    rows = reread_rejected(raw).where(~validity("_date", "_amount", "_category"))
+    return rows.drop("_date", "_amount", "_category")
+
+
 def cleaning_audit(raw: DataFrame) -> DataFrame:
     """Per ledger: raw, invalid, duplicate and clean row counts.
 
@@ -152,24 +180,22 @@ def run_cleaning(raw: DataFrame, output_dir: str) -> dict[str, DataFrame]:
     (``clean``, ``quarantine``, ``audit``), replacing earlier output, and
     return the three tables read back.
 
-    Only the clean table needs a line-level shuffle; the audit combines the
-    raw and invalid counts per ledger (a map-side-combined aggregation of
-    the input) with the clean count per ledger read from the written table.
+    Only the clean table needs a line-level shuffle; the audit counts the
+    ledger column of the input and of the two written tables.
     """
     spark = raw.sparkSession
     paths = {name: f"{output_dir.rstrip('/')}/{name}" for name in ("clean", "quarantine", "audit")}
     load_and_clean(raw).write.mode("overwrite").parquet(paths["clean"])
     invalid_rows(raw).write.mode("overwrite").parquet(paths["quarantine"])
     clean = spark.read.parquet(paths["clean"])
-    checked = prepare_lines(raw).select("ledger_id", (~validity()).alias("_bad"))
-    counts = checked.groupBy("ledger_id").agg(F.count(F.lit(1)).alias("raw_rows"), F.count_if("_bad").alias("invalid_rows"))
-    kept = clean.groupBy("ledger_id").agg(F.count(F.lit(1)).alias("clean_rows"))
-    audit = counts.join(kept, "ledger_id", "left").select(
-        "ledger_id",
-        "raw_rows",
-        "invalid_rows",
-        (F.col("raw_rows") - F.col("invalid_rows") - F.coalesce(F.col("clean_rows"), F.lit(0))).alias("duplicate_rows"),
-        F.coalesce(F.col("clean_rows"), F.lit(0)).cast("long").alias("clean_rows"),
+    counted = [
+        rows.select("ledger_id", *[F.lit(int(name == n)).alias(n) for n in ("raw_rows", "invalid_rows", "clean_rows")])
+        for name, rows in (("raw_rows", raw), ("invalid_rows", spark.read.parquet(paths["quarantine"])), ("clean_rows", clean))
+    ]
+    sums = reduce(DataFrame.unionByName, counted).groupBy("ledger_id").agg(
+        F.sum("raw_rows").alias("raw_rows"), F.sum("invalid_rows").alias("invalid_rows"), F.sum("clean_rows").alias("clean_rows")
     )
+    duplicates = (F.col("raw_rows") - F.col("invalid_rows") - F.col("clean_rows")).alias("duplicate_rows")
+    audit = sums.select("ledger_id", "raw_rows", "invalid_rows", duplicates, "clean_rows")
     audit.write.mode("overwrite").parquet(paths["audit"])
     return {name: spark.read.parquet(path) for name, path in paths.items()}

@@ -38,12 +38,12 @@ def backfill_spend_type(df: DataFrame, lookup: dict[str, str] | None = None) ->
 
     A non-blank value is kept exactly as it is (``avoidable`` stays
     lowercase).  Categories outside the lookup, the empty one included, give
-    Uncategorized.  The lookup is a literal map, evaluated inside the
+    Uncategorized.  A table without the column gets it.  The lookup is a literal map, evaluated inside the
     generated code with no join.
     """
     lookup = SPEND_TYPE_BY_CATEGORY if lookup is None else lookup
     mapping = F.create_map(*[F.lit(x) for x in chain.from_iterable(lookup.items())])
-    st = F.col("spend_type")
+    st = F.col("spend_type") if "spend_type" in df.columns else F.lit(None).cast("string")
     keep = st.isNotNull() & (strip_ws(st) != "")
     filled = F.coalesce(F.try_element_at(mapping, F.col("category")), F.lit(UNCATEGORIZED))
     return df.withColumn("spend_type", F.when(keep, st).otherwise(filled))

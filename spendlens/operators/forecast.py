@@ -8,6 +8,9 @@ learner.  Only model parameters and single metric values reach the driver.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, RandomForestRegressionModel, RandomForestRegressor
@@ -36,11 +39,12 @@ def _assembler(features) -> VectorAssembler:
 
 
 def stable_layout(rows: DataFrame, by=("ledger_id",), partitions: int | None = None) -> DataFrame:
-    """Hash-partition by ledger and sort by (ledger, month) so a seeded
-    learner sees the same rows in the same partitions on every run."""
+    """Hash-partition by ledger (a single series: by month) and sort by
+    (ledger, month) so a seeded learner sees the same rows in the same
+    partitions on every run."""
     by = _by(by)
     n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(n, *by).sortWithinPartitions(*by, "year_month")
+    return rows.repartition(n, *(by or ["year_month"])).sortWithinPartitions(*by, "year_month")
 
 
 def fit_linear(train: DataFrame, features=FEATURES, label: str = LABEL) -> PipelineModel:
@@ -59,6 +63,7 @@ def fit_forest(
     seed: int = 42,
     max_depth: int = 8,
     max_bins: int = 32,
+    by=("ledger_id",),
 ) -> PipelineModel:
     """A bootstrapped regression forest that considers every feature at each
     split.  Depth and binning bound the cost on pooled data; on held-out
@@ -76,7 +81,7 @@ def fit_forest(
         maxDepth=max_depth,
         maxBins=max_bins,
     )
-    return Pipeline(stages=[_assembler(features), rf]).fit(stable_layout(train))
+    return Pipeline(stages=[_assembler(features), rf]).fit(stable_layout(train, by))
 
 
 def model_features(model: PipelineModel) -> list[str]:
@@ -187,6 +192,60 @@ def forecast_next_month(history: DataFrame, model: PipelineModel, mae: float, by
     )
 
 
+def combined_forecast(history: DataFrame, rows: DataFrame) -> DataFrame:
+    """Next month's total of a single series, from a forest fitted on the
+    training rows of ``rows``, give or take its test ``mae``.  No row comes
+    back if there is nothing to train on."""
+    train, test = rows.where(~F.col("is_test")), rows.where("is_test")
+    train_months, test_months = train.count(), test.count()
+    if train_months == 0:
+        empty = "forecast_month date, predicted double, low double, high double, mae double, train_months long, test_months long"
+        return rows.sparkSession.createDataFrame([], empty)
+    model = fit_forest(train, by=())
+    mae = error_metrics(predictions(model, test, by=())).first()["mae"]
+    counts = {"mae": F.lit(mae), "train_months": F.lit(train_months).cast("long"), "test_months": F.lit(test_months).cast("long")}
+    return forecast_next_month(history, model, mae, by=()).withColumns(counts)
+
+
+def _as_of(rows: DataFrame, tests: DataFrame, month, by) -> DataFrame:
+    """Both models' predictions for the test rows of ``month``, trained on
+    the labels known by then."""
+    known = rows.where(F.col("label_month") <= F.lit(month))
+    asked = tests.where(F.col("year_month") == F.lit(month))
+    count = known.count()
+    scored = asked.withColumns({"linear_predicted": F.lit(None).cast("double"), "forest_predicted": F.lit(None).cast("double")})
+    if count:
+        linear = fit_linear(known).transform(asked).withColumnRenamed("prediction", "linear_predicted").drop("features")
+        scored = fit_forest(known, by=by).transform(linear).withColumnRenamed("prediction", "forest_predicted")
+    return scored.select(
+        *by, "year_month", F.col(LABEL).alias("actual"), F.lit(count).cast("long").alias("train_rows"), "linear_predicted", "forest_predicted"
+    )
+
+
+def forecast_backtest(rows: DataFrame, k: int = 3, by=("ledger_id",), at_once: int = 4) -> DataFrame:
+    """Predictions for each ledger's last ``k`` rows by models that knew only
+    the labels of their time.
+
+    ``rows`` are forecasting rows with ``label_month``, the month of their
+    label.  There is one fit of each model for each calendar month that has
+    test rows, ``at_once`` of them at a time; ledgers do not add fits.
+    """
+    by = _by(by)
+    from_end = F.row_number().over(Window.partitionBy(*by).orderBy(F.col("year_month").desc()))
+    tests = rows.withColumn("_from_end", from_end).where(F.col("_from_end") <= k).drop("_from_end").persist()
+    months = [r[0] for r in tests.select("year_month").distinct().orderBy("year_month").collect()]
+    with ThreadPoolExecutor(at_once) as pool:
+        # Without any test row, an unknown month gives the empty table.
+        parts = list(pool.map(lambda month: _as_of(rows, tests, month, by), months or [None]))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def backtest_metrics(backtest: DataFrame) -> DataFrame:
+    """mae and rmse of both models over all rows of a backtest."""
+    named = ((LINEAR, "linear_predicted"), (FOREST, "forest_predicted"))
+    return regression_metrics([(name, backtest.select("actual", F.col(c).alias("predicted"))) for name, c in named])
+
+
 def _load_matching(spark: SparkSession, path: str, features) -> PipelineModel | None:
     """The saved forest, or None if there is none or it has other features.
     Any other failure to read it is an error, so a good model stays."""

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import hashlib
 import os
+from uuid import uuid4
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendlens.operators import features as feats
-from spendlens.operators import forecast
-from spendlens.plans.ledger import history
+from spendlens.operators import forecast, monthly
+from spendlens.plans.ledger import enriched_transactions, history
 from spendlens.session import sub_dir
 from spendlens.sources.tables import input_state, table_path
 
@@ -123,6 +124,26 @@ def forecast_next_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_next_month(history(spark, data_dir), model, mae)
 
 
+def combined_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next month's spend of all ledgers taken as one series."""
+    months = monthly.monthly_history(enriched_transactions(spark, data_dir), by=())
+    return forecast.combined_forecast(months, feats.chronological_split(feats.feature_matrix(months, by=()), by=()))
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str, k: int = 3, output_dir: str | None = None) -> DataFrame:
+    """Write the backtest of both forecasters and its mae and rmse under
+    ``output_dir``; return the backtest."""
+    out = output_dir or sub_dir(spark, "backtests", uuid4().hex)
+    months = history(spark, data_dir)
+    label_month = F.lead("year_month").over(Window.partitionBy("ledger_id").orderBy("year_month"))
+    labels = months.select("ledger_id", "year_month", label_month.alias("label_month"))
+    rows = feats.feature_matrix(months).join(labels, ["ledger_id", "year_month"]).persist(StorageLevel.MEMORY_AND_DISK)
+    forecast.forecast_backtest(rows, k).write.parquet(f"{out}/predictions")
+    backtest = spark.read.parquet(f"{out}/predictions")
+    forecast.backtest_metrics(backtest).write.parquet(f"{out}/metrics")
+    return backtest
+
+
 def default_model_path(spark: SparkSession, data_dir: str) -> str:
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
     return sub_dir(spark, "models", tag, "forest")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import hashlib
 import os
 from uuid import uuid4
@@ -9,7 +10,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.operators import anomalies, cleaning, enrich, features, monthly, summaries
+from spendlens.operators import anomalies, cleaning, coverage, enrich, features, monthly, summaries
 from spendlens.session import sub_dir
 from spendlens.sources.tables import input_state, read_table, table_path
 from spendlens.streaming import merge
@@ -100,6 +101,27 @@ def invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.invalid_rows(raw_transactions(spark, data_dir))
 
 
+def recover_rejected_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the lines won back from quarantine and those that stay in it
+    under ``output_dir``; return the lines won back."""
+    out = output_dir or sub_dir(spark, "recovered", uuid4().hex)
+    raw = raw_transactions(spark, data_dir)
+    cleaning.recover_rejected_rows(raw).write.parquet(f"{out}/recovered")
+    cleaning.still_rejected(raw).write.parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/recovered")
+
+
+def export_gaps(
+    spark: SparkSession,
+    data_dir: str,
+    first_month: datetime.date = datetime.date(2024, 1, 1),
+    last_month: datetime.date = datetime.date(2026, 5, 1),
+) -> DataFrame:
+    """Runs of months without transactions of accounts that were open."""
+    lines = enriched_transactions(spark, data_dir)
+    return coverage.export_gaps(read_table(spark, data_dir, "ledgers"), lines, first_month, last_month)
+
+
 def duplicate_review(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.duplicate_review(raw_transactions(spark, data_dir))
 

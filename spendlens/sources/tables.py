@@ -70,12 +70,28 @@ LEDGERS_SCHEMA = T.StructType(
     ]
 )
 
+# Bank statement lines: text as booked, the direction in a column of its own.
+BANK_STMT_SCHEMA = T.StructType(
+    [
+        T.StructField("ledger_id", T.LongType()),
+        T.StructField("account", T.StringType()),
+        T.StructField("reference", T.LongType()),
+        T.StructField("date", T.StringType()),
+        T.StructField("description", T.StringType()),
+        T.StructField("amount", T.StringType()),
+        T.StructField("direction", T.StringType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("category", T.StringType()),
+    ]
+)
+
 SCHEMAS = {
     "ledger_txns": LEDGER_TXNS_SCHEMA,
     "card_stmt_north": CARD_NORTH_SCHEMA,
     "card_stmt_coast": CARD_COAST_SCHEMA,
     "merchant_rules": MERCHANT_RULES_SCHEMA,
     "ledgers": LEDGERS_SCHEMA,
+    "bank_stmt": BANK_STMT_SCHEMA,
 }
 
 

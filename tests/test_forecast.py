@@ -76,3 +76,46 @@ def test_metrics_and_comparison(spark):
     metrics = forecast.regression_metrics([(forecast.LINEAR, preds), (forecast.FOREST, preds)])
     winners = [r["model"] for r in forecast.model_comparison(metrics).collect() if r["is_winner"]]
     assert winners == [forecast.LINEAR]
+
+
+def test_errors_are_taken_before_rounding(spark):
+    preds = spark.createDataFrame(
+        [(1, datetime.date(2025, 1, 1), 10.0, 8.126), (1, datetime.date(2025, 2, 1), 5.0, 7.5)],
+        "ledger_id long, year_month date, actual double, predicted double",
+    )
+    found = forecast.prediction_errors(preds).orderBy("year_month").collect()
+    assert [(r["predicted"], r["error"]) for r in found] == [(8.13, 1.87), (7.5, -2.5)]
+
+
+def test_feature_sets_share_one_split(rows):
+    runs = {1: FEATURES, 2: FEATURES[:2]}
+    found = forecast.feature_set_experiment(rows, runs).orderBy("run").collect()
+    assert [(r["run"], r["n_features"]) for r in found] == [(1, 9), (2, 2)]
+    alone = forecast.fit_linear(rows.where(~F.col("is_test")), FEATURES[:2])
+    expected = forecast.error_metrics(forecast.predictions(alone, rows.where("is_test"))).first()
+    assert (found[1]["mae"], found[1]["rmse"]) == (expected["mae"], expected["rmse"])
+
+
+def test_single_series_needs_no_ledger_column(rows):
+    series = rows.where("ledger_id = 0").drop("ledger_id")
+    history = series.withColumn("lag_total_spend", F.lit(1.0))
+    found = forecast.combined_forecast(history, series).collect()
+    assert len(found) == 1 and (found[0]["train_months"], found[0]["test_months"]) == (16, 4)
+    assert found[0]["forecast_month"] == datetime.date(2025, 9, 1)
+    assert found[0]["high"] - found[0]["low"] == pytest.approx(2 * found[0]["mae"], abs=0.02)
+    assert forecast.combined_forecast(history, series.withColumn("is_test", F.lit(True))).count() == 0
+
+
+def test_backtest_knows_no_later_labels(rows):
+    months = rows.where("ledger_id < 3").withColumn("label_month", F.add_months("year_month", 1))
+    by_month = lambda df: {(r["ledger_id"], r["year_month"]): r for r in df.collect()}
+    found = by_month(forecast.forecast_backtest(months, k=2))
+    assert sorted({month for _, month in found}) == [datetime.date(2025, 7, 1), datetime.date(2025, 8, 1)]
+    assert {r["train_rows"] for r in found.values()} == {3 * 18, 3 * 19}
+    # Labels of the last month become known only after every test row.
+    last = F.col("year_month") == datetime.date(2025, 8, 1)
+    other = by_month(forecast.forecast_backtest(months.withColumn(LABEL, F.when(last, 0.0).otherwise(F.col(LABEL))), k=2))
+    for key, row in found.items():
+        assert row["linear_predicted"] == pytest.approx(other[key]["linear_predicted"])
+        assert row["forest_predicted"] == other[key]["forest_predicted"]
+    assert forecast.forecast_backtest(months.limit(0)).count() == 0
