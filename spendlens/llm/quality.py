@@ -24,9 +24,10 @@ MAX_REPEAT_PERCENT = 50
 BUCKETS_PER_UNIT = 200
 # Groups with fewer documents use the merged sketch of their language.
 MIN_GROUP = 200
-# A measure may exceed its third quartile by this many interquartile ranges,
-# and by the margin beside its name where the range is close to nothing.
-RANGES = 6.0
+# A measure may exceed its median by this many distances from first quartile to
+# median, and by the margin beside its name where that is close to nothing.
+# Both quantiles stay among the good documents while fewer than half are bad.
+RANGES = 13.0
 MARGINS = {"symbols_per_word": 0.3, "word_length": 3.0, "dup_line_share": 0.3, "repeat_share": 0.4}
 
 _SYMBOLS = b"#*$%&|<>"
@@ -112,7 +113,7 @@ def sketches(counts: DataFrame) -> DataFrame:
     )
 
 
-def _quartiles(sketch: DataFrame, by: list[str]) -> DataFrame:
+def _lower_half(sketch: DataFrame, by: list[str]) -> DataFrame:
     group = Window.partitionBy(*by, "measure")
     merged = sketch.groupBy(*by, "measure", "bucket").agg(F.sum("rows").alias("rows"))
     ranked = merged.select(
@@ -122,21 +123,21 @@ def _quartiles(sketch: DataFrame, by: list[str]) -> DataFrame:
     def at(share: float) -> Column:
         return F.min(F.when(F.col("upto") >= F.col("size") * share, F.col("bucket"))) / BUCKETS_PER_UNIT
 
-    return ranked.groupBy(*by, "measure").agg(at(0.25).alias("low"), at(0.75).alias("high"), F.max("size").alias("size"))
+    return ranked.groupBy(*by, "measure").agg(at(0.25).alias("low"), at(0.5).alias("middle"), F.max("size").alias("size"))
 
 
 def thresholds(sketch: DataFrame) -> DataFrame:
     """One row per (lang, source) with the highest accepted value of each
     measure, from the group's own sketch or, for small groups, its language's."""
-    own = _quartiles(sketch, ["lang", "source"])
-    wider = _quartiles(sketch, ["lang"]).select(
-        F.col("lang").alias("_lang"), F.col("measure").alias("_measure"), F.col("low").alias("_low"), F.col("high").alias("_high")
+    own = _lower_half(sketch, ["lang", "source"])
+    wider = _lower_half(sketch, ["lang"]).select(
+        F.col("lang").alias("_lang"), F.col("measure").alias("_measure"), F.col("low").alias("_low"), F.col("middle").alias("_middle")
     )
     both = own.join(wider, own["lang"].eqNullSafe(wider["_lang"]) & (own["measure"] == wider["_measure"]))
     small = F.col("size") < MIN_GROUP
-    low, high = F.when(small, F.col("_low")).otherwise(F.col("low")), F.when(small, F.col("_high")).otherwise(F.col("high"))
+    low, middle = (F.when(small, F.col(f"_{name}")).otherwise(F.col(name)) for name in ("low", "middle"))
     margin = F.create_map(*(F.lit(x) for pair in MARGINS.items() for x in pair))[F.col("measure")]
-    limit = (high + F.greatest(F.lit(RANGES) * (high - low), margin)).alias("limit")
+    limit = (middle + F.greatest(F.lit(RANGES) * (middle - low), margin)).alias("limit")
     wide = both.select("lang", "source", "measure", limit).groupBy("lang", "source")
     return wide.agg(*(F.max(F.when(F.col("measure") == name, F.col("limit"))).alias(f"max_{name}") for name in MARGINS))
 

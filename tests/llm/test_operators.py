@@ -121,6 +121,15 @@ def test_quality_counts_and_adaptive_limit(spark):
     assert {r["doc_id"] for r in rows if not r["kept"]} == {300, 301, 302}
 
 
+@pytest.mark.parametrize("bad", [120, 12])
+def test_many_bad_documents_do_not_raise_the_limit(spark, bad):
+    # Made-up documents: in the first ones every word carries symbols.
+    texts = [" ".join(w + "#|" * (i < bad) for w in words(i, 80)) for i in range(300)]
+    counts = stored(quality.measured(table(spark, texts)), "test")
+    rows = quality.apply_rules(counts, quality.thresholds(quality.sketches(counts))).collect()
+    assert {r["doc_id"] for r in rows if not r["kept"]} == set(range(bad))
+
+
 def test_language_is_learned(spark):
     def text(letters, seed):
         draw = random.Random(seed)
