@@ -4,7 +4,9 @@ Two documents are linked when their sets of five-word shingles have a Jaccard
 similarity of 0.75 or more.  Candidates come from a forest of sorted orders:
 each tree orders the documents by eight of their MinHash values, so documents
 that share many shingles tend to share a long beginning and stand side by
-side.  Every candidate is confirmed on the full shingle sets.
+side.  Documents in crowded regions, where the orders may miss a partner, are
+also joined exactly.  Every candidate is confirmed
+on the full shingle sets.
 
 Documents with equal sets are joined first and enter the forest once.
 """
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from spendlens.llm.components import components
+from spendlens.llm.prefixes import pairs_between_groups
 from spendlens.llm.storage import join_measured, ship_package, stored
 from spendlens.llm.words import mixed, shingles
 
@@ -28,8 +31,8 @@ TREES = 32
 LEVELS = 8
 # Documents with fewer shared levels are not compared.
 MIN_LEVELS = 3
-# Neighbours looked at on each side.  Where a region of the order is crowded
-# the nearest neighbours share more levels, so the depth adapts by itself.
+# Neighbours looked at on each side.  A document with more that share enough
+# levels is crowded, and its remaining partners are found by an exact join.
 NEIGHBOURS = 4
 
 _BINS = TREES * LEVELS
@@ -84,35 +87,60 @@ def _similar_outlines(a: np.ndarray, b: np.ndarray, sizes: np.ndarray) -> np.nda
     return agree >= expected - 5 * np.sqrt(expected * (1 - expected) / np.maximum(independent, 1))
 
 
+def _together(table: pa.Table | pa.RecordBatch, near: slice, far: slice) -> np.ndarray:
+    """Whether rows share a tree and enough levels of it."""
+    tree, high = table["tree"].to_numpy(), table["high"].to_numpy()
+    return ((high[near] ^ high[far]).view(np.uint64) >> np.uint64(64 - 16 * MIN_LEVELS) == 0) & (tree[near] == tree[far])
+
+
+def _crowded(docs: np.ndarray) -> pa.RecordBatch:
+    own = pa.array(np.unique(docs), pa.int64())
+    return pa.RecordBatch.from_arrays([own, own, pa.array(np.zeros(len(own), np.int64))], ["a", "b", "differ"])
+
+
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs among rows sorted by (tree, high, low)."""
+    """Candidate pairs among rows sorted by (tree, high, low), and a pair of
+    each crowded document with itself.
+
+    What lies beyond the first and the last row is not known, so those rows
+    and the ones beside them that share their levels count as crowded.
+    """
     last = None
     for batch in batches:
         table = pa.Table.from_batches([last, batch] if last is not None else [batch]).combine_chunks()
-        last = table.slice(max(0, len(table) - NEIGHBOURS)).to_batches()[0] if len(table) else None
-        tree, high, doc, size = (table[c].to_numpy() for c in ("tree", "high", "rep", "n_shingles"))
-        lines = np.frombuffer(b"".join(table["outline"].to_pylist()), np.uint8).reshape(len(table), -1) if len(table) else None
+        if not len(table):
+            continue
+        if last is None:
+            yield _crowded(table["rep"].to_numpy()[: NEIGHBOURS + 1][_together(table, slice(NEIGHBOURS + 1), slice(1))])
+        last = table.slice(max(0, len(table) - NEIGHBOURS - 1)).combine_chunks().to_batches()[0]
+        doc, size = (table[c].to_numpy() for c in ("rep", "n_shingles"))
+        lines = np.frombuffer(b"".join(table["outline"].to_pylist()), np.uint8).reshape(len(table), -1)
+        if len(table) > NEIGHBOURS + 1:
+            beyond = np.flatnonzero(_together(table, slice(NEIGHBOURS + 1, None), slice(None, -NEIGHBOURS - 1)))
+            yield _crowded(np.concatenate([doc[beyond], doc[beyond + NEIGHBOURS + 1]]))
         found = []
         for apart in range(1, min(NEIGHBOURS, len(table) - 1) + 1):
             near, far = slice(apart, None), slice(None, -apart)
-            shared = (high[near] ^ high[far]).view(np.uint64) >> np.uint64(64 - 16 * MIN_LEVELS) == 0
             small, large = np.minimum(size[near], size[far]), np.maximum(size[near], size[far])
-            at = np.flatnonzero(shared & (tree[near] == tree[far]) & (100 * small >= MIN_PERCENT * large))
+            at = np.flatnonzero(_together(table, near, far) & (100 * small >= MIN_PERCENT * large))
             at = at[_similar_outlines(lines[at], lines[at + apart], small[at])]
             agree = np.bitwise_count(lines[at] ^ lines[at + apart]).sum(axis=1, dtype=np.int64)
             found.append((np.minimum(doc[at], doc[at + apart]), np.maximum(doc[at], doc[at + apart]), agree))
         if found:
             columns = [pa.array(np.concatenate(c), pa.int64()) for c in zip(*found, strict=True)]
             yield pa.RecordBatch.from_arrays(columns, ["a", "b", "differ"])
+    if last is not None:
+        yield _crowded(last["rep"].to_numpy()[_together(last, slice(None), slice(-1, None))])
 
 
 def candidates(sets: DataFrame) -> DataFrame:
     """Distinct pairs (a, b, differ) of documents that stand close together
     in some tree; ``differ`` counts the differing bits of their outlines.
+    Crowded documents, which may have more partners, are paired with themselves.
 
     The orders are cut into ranges of rows, whatever their keys, so a large
-    group of copies is shared out.  A cut parts one pair of neighbours in one
-    of the trees; the pair can meet in the others.
+    group of copies is shared out.  Documents that a cut may part from a
+    partner count as crowded.
     """
     trees = F.expr(f"transform(sequence(0, {TREES - 1}), i -> struct(i AS tree, trees[2 * i] AS high, trees[2 * i + 1] AS low))")
     rows = sets.select("rep", F.col("n_shingles"), "outline", F.inline(trees))
@@ -167,7 +195,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     Most links of a large group are needless once the group hangs together.
     So each document is first compared with its most similar earlier
     candidate.  After that only candidates in different groups are compared,
-    and the first documents of their groups.
+    and the first documents of their groups.  Last, crowded documents are
+    joined exactly with those of other groups.
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -177,9 +206,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     members = stored(signed.select("doc_id", "n_shingles", "set_key").join(members, "set_key", "left").drop("set_key"), "members")
     alone = members.where(F.col("doc_id") == F.col("rep")).select("rep").distinct()
     sets = signed.where("n_shingles > 0").withColumnRenamed("doc_id", "rep").dropDuplicates(["rep"])
-    pairs = stored(candidates(stored(join_measured(sets, alone, ["rep"], "left_semi"), "sets")), "candidates")
+    sets = stored(join_measured(sets, alone, ["rep"], "left_semi"), "sets")
+    met = stored(candidates(sets), "candidates")
+    pairs = met.where("a < b")
+    exact = stored(met.where("a = b").select("a").distinct().toDF("node"), "exact")
 
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "wanted")
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).union(exact).distinct(), "wanted")
     chosen = join_measured(texts, wanted, ["doc_id"], "left_semi")
     full = stored(chosen.mapInArrow(_shingle_lists, "node bigint, shingles array<bigint>").dropDuplicates(["node"]), "shingles")
 
@@ -188,6 +220,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     apart = _named("b", groups, _named("a", groups, pairs)).where(F.col("a_name") != F.col("b_name"))
     more = stored(confirmed(_with_first_members(apart), full), "links")
     groups = components(links.union(more))
+    rest = pairs_between_groups(join_measured(full, exact, ["node"], "left_semi"), groups, MIN_PERCENT)
+    rest = stored(confirmed(rest.join(pairs, ["a", "b"], "left_anti"), full), "links")
+    groups = components(links.union(more).union(rest))
 
     named = members.join(groups.toDF("rep", "component"), "rep", "left")
     component = F.coalesce("component", "rep", "doc_id").alias("component_id")

@@ -82,6 +82,19 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.near_duplicate_groups(table(spark, ["x"]).limit(0)).count() == 0
 
 
+def partners(spark, texts):
+    """Texts whose group is not that of their pair (0 and 1, 2 and 3, ...)."""
+    rows = near_duplicates.near_duplicate_groups(table(spark, texts)).collect()
+    return [r["doc_id"] for r in rows if r["component_id"] != r["doc_id"] // 2 * 2]
+
+
+def test_near_duplicates_among_many_texts_of_one_template(spark):
+    # 222 of 264 shingles are common to all (0.725), six more to each pair (0.76).
+    template = words(1, 226)
+    texts = [" ".join(template + words(1000 + i // 2, 6) + words(5000 + i, 36)) for i in range(300)]
+    assert partners(spark, texts) == []
+
+
 def test_components_of_a_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r["node"]: r["component"] for r in components.components(links).collect()}
