@@ -4,8 +4,8 @@ Two documents are linked when their sets of five-word shingles have a Jaccard
 similarity of 0.75 or more.  Candidates come from a forest of sorted orders:
 each tree orders the documents by eight of their MinHash values, so documents
 that share many shingles tend to share a long beginning and stand side by
-side.  Documents in crowded regions, where the orders may miss a partner, are
-also joined exactly.  Every candidate is confirmed
+side.  Documents for which the orders may miss a partner, in crowded regions
+and with few shingles, are also joined exactly.  Every candidate is confirmed
 on the full shingle sets.
 
 Documents with equal sets are joined first and enter the forest once.
@@ -34,6 +34,9 @@ MIN_LEVELS = 3
 # Neighbours looked at on each side.  A document with more that share enough
 # levels is crowded, and its remaining partners are found by an exact join.
 NEIGHBOURS = 4
+# Smaller sets fill too few bins for the trees to be independent, so all trees
+# can miss a pair together.  They are joined exactly as well.
+SMALL_SET = 64
 
 _BINS = TREES * LEVELS
 _EDGES = np.arange(_BINS, dtype=np.uint64) << np.uint64(56)
@@ -195,8 +198,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     Most links of a large group are needless once the group hangs together.
     So each document is first compared with its most similar earlier
     candidate.  After that only candidates in different groups are compared,
-    and the first documents of their groups.  Last, crowded documents are
-    joined exactly with those of other groups.
+    and the first documents of their groups.  Last, crowded documents and small
+    sets are joined exactly with those of other groups.
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -209,7 +212,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sets = stored(join_measured(sets, alone, ["rep"], "left_semi"), "sets")
     met = stored(candidates(sets), "candidates")
     pairs = met.where("a < b")
-    exact = stored(met.where("a = b").select("a").distinct().toDF("node"), "exact")
+    small = sets.where(F.col("n_shingles") < SMALL_SET).select("rep")
+    exact = stored(met.where("a = b").select("a").union(small).distinct().toDF("node"), "exact")
 
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).union(exact).distinct(), "wanted")
     chosen = join_measured(texts, wanted, ["doc_id"], "left_semi")

@@ -95,6 +95,11 @@ def test_near_duplicates_among_many_texts_of_one_template(spark):
     assert partners(spark, texts) == []
 
 
+def test_near_duplicates_of_few_words(spark):
+    texts = [" ".join(words(i // 2, 7) + ["more"] * (i % 2)) for i in range(600)]
+    assert partners(spark, texts) == []
+
+
 def test_components_of_a_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r["node"]: r["component"] for r in components.components(links).collect()}
