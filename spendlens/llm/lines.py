@@ -191,6 +191,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, line) of every line that is similar to an earlier one.
 
     Lines are numbered from 0 within their text.  A null text has no lines.
+    Lines of one or two words are never listed, even when they repeat exactly:
+    most are ends of wrapped sentences.
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -227,6 +229,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated lines cut from ``text`` and listed, ascending, in
     ``removed_lines`` (empty where none are).
 
+    Lines of one or two words always stay, even when they repeat exactly.
     Other columns and the order of lines stay.  A text that loses all its
     lines becomes empty; a null text stays null.
     """
