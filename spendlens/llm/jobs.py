@@ -5,15 +5,17 @@ from __future__ import annotations
 import os
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm import language, lines, near_duplicates, packing, quality, sharding, token_files, tokens
+from spendlens.llm import language, lines, near_duplicates, packing, quality, quality_model, sharding, token_files, tokens
 from spendlens.llm.storage import ship_package, stored
 from spendlens.session import sub_dir
 from spendlens.sources.tables import table_path
 
 SHARDS = 16
+# Texts that score at least this much count as good.
+GOOD_SCORE = 0.7
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,13 +39,25 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(documents(spark, data_dir))
 
 
+def held_out() -> Column:
+    """A quarter of the documents, chosen by a checksum of doc_id, whose labels
+    are kept from training to measure accuracy."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the ``labels`` table."""
+    described = stored(quality_model.features(documents(spark, data_dir)), "features")
+    labels = spark.read.parquet(table_path(data_dir, "labels")).where(~held_out())
+    scores = quality_model.scored(described, quality_model.fit(described, labels))
+    return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted language of every document; a quarter of the labels, chosen
-    by a checksum of doc_id, is held out from training to measure accuracy."""
+    """Predicted language of every document."""
     docs = documents(spark, data_dir)
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
-    found = language.identify(docs, language.fit(docs.where(~held_out)))
-    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    found = language.identify(docs, language.fit(docs.where(~held_out())))
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
