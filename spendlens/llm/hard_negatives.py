@@ -23,8 +23,9 @@ from spendlens.llm.storage import stored
 # One code leaves about 60 % of a vector's length over, six about 5 %.
 CODES = 6
 PLANES = 8
-# Largest number of rows that a task searches, about 600 bytes each.
-ROWS_PER_PART = 200_000
+# A task searches at least so many rows, as every part lists its own best ones,
+# and at most so many, about 600 bytes each.
+LEAST_ROWS, MOST_ROWS = 4_000, 200_000
 # Anchors, and rows of a part, that are compared at a time.
 ANCHORS_AT_ONCE = 32
 ROWS_AT_ONCE = 8_192
@@ -101,11 +102,11 @@ def _search(table: DataFrame, anchors: DataFrame, size: int, schema: str, pick:
     """
     turns = rotations(size)
     spark = table.sparkSession
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), count // ROWS_PER_PART + 1)
+    parts = max(min(int(spark.conf.get("spark.sql.shuffle.partitions")), count // LEAST_ROWS + 1), count // MOST_ROWS + 1)
     extra = [c for c in anchors.columns if c not in table.columns]
     rows = table.withColumns({"part": F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int"), "anchor": F.lit(False)})
     every = anchors.withColumns({"part": F.explode(F.sequence(F.lit(0), F.lit(parts - 1))), "anchor": F.lit(True)})
-    both = rows.unionByName(every, allowMissingColumns=True).repartition(parts, "part").sortWithinPartitions("part", "anchor", "id")
+    both = rows.unionByName(every, allowMissingColumns=True).repartitionByRange(parts, "part").sortWithinPartitions("part", "anchor", "id")
 
     def matrix(batch: pa.RecordBatch) -> np.ndarray:
         return batch["vector"].flatten().to_numpy().reshape(-1, size)
