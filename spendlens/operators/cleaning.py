@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.functions.parsing import MONTH_FIRST, YEAR_FIRST, parse_amount, parse_date, parse_marked_amount
 from spendlens.functions.text import NULL_TOKENS, null_if_token, strip_ws, title_case
+from spendlens.sources.versions import new_version, record_version
 
 # Columns that arrive as text and may hold null tokens.
 TEXT_COLUMNS = ("date", "description", "amount", "category", "spend_type", "account")
@@ -174,28 +175,36 @@ def null_counts(df: DataFrame, columns=None) -> DataFrame:
     return counts.unpivot([], columns, "column_name", "null_count")
 
 
-def run_cleaning(raw: DataFrame, output_dir: str) -> dict[str, DataFrame]:
+def run_cleaning(raw: DataFrame, output_dir: str, state: str = "") -> dict[str, DataFrame]:
     """The cleaning job: write the clean ledger table, the quarantine table
-    of rejected rows and the per-ledger audit under ``output_dir``
-    (``clean``, ``quarantine``, ``audit``), replacing earlier output, and
-    return the three tables read back.
+    of rejected rows and the per-ledger audit (``clean``, ``quarantine``,
+    ``audit``) as a new version under ``output_dir`` and return the three
+    tables read back.  Tables of earlier runs stay readable.
 
     Only the clean table needs a line-level shuffle; the audit counts the
     ledger column of the input and of the two written tables.
     """
     spark = raw.sparkSession
-    paths = {name: f"{output_dir.rstrip('/')}/{name}" for name in ("clean", "quarantine", "audit")}
-    load_and_clean(raw).write.mode("overwrite").parquet(paths["clean"])
-    invalid_rows(raw).write.mode("overwrite").parquet(paths["quarantine"])
-    clean = spark.read.parquet(paths["clean"])
+    version = new_version(output_dir)
+    load_and_clean(raw).write.parquet(f"{version}/clean")
+    invalid_rows(raw).write.parquet(f"{version}/quarantine")
     counted = [
         rows.select("ledger_id", *[F.lit(int(name == n)).alias(n) for n in ("raw_rows", "invalid_rows", "clean_rows")])
-        for name, rows in (("raw_rows", raw), ("invalid_rows", spark.read.parquet(paths["quarantine"])), ("clean_rows", clean))
+        for name, rows in (
+            ("raw_rows", raw),
+            ("invalid_rows", spark.read.parquet(f"{version}/quarantine")),
+            ("clean_rows", spark.read.parquet(f"{version}/clean")),
+        )
     ]
     sums = reduce(DataFrame.unionByName, counted).groupBy("ledger_id").agg(
         F.sum("raw_rows").alias("raw_rows"), F.sum("invalid_rows").alias("invalid_rows"), F.sum("clean_rows").alias("clean_rows")
     )
     duplicates = (F.col("raw_rows") - F.col("invalid_rows") - F.col("clean_rows")).alias("duplicate_rows")
-    audit = sums.select("ledger_id", "raw_rows", "invalid_rows", duplicates, "clean_rows")
-    audit.write.mode("overwrite").parquet(paths["audit"])
-    return {name: spark.read.parquet(path) for name, path in paths.items()}
+    sums.select("ledger_id", "raw_rows", "invalid_rows", duplicates, "clean_rows").write.parquet(f"{version}/audit")
+    record_version(spark, version, state)
+    return cleaned_tables(spark, version)
+
+
+def cleaned_tables(spark: SparkSession, version: str) -> dict[str, DataFrame]:
+    """The tables that one cleaning run wrote."""
+    return {name: spark.read.parquet(f"{version}/{name}") for name in ("clean", "quarantine", "audit")}

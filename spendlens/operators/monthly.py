@@ -7,6 +7,8 @@ dozen per ledger, so no window ever sees raw transactions.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,33 +57,48 @@ def _wm(by) -> Window:
     return Window.partitionBy(*by).orderBy("year_month")
 
 
-def monthly_features(df: DataFrame, by=("ledger_id",)) -> DataFrame:
-    """One row per ledger and calendar month with rows (January 2025 and
-    January 2026 differ): totals, mean, count and the avoidable, necessary
-    and weekend sums (0 when empty).  No month is dropped here."""
-    by = _by(by)
-    zero = F.lit(0).cast("decimal(28,2)")
+MONEY_SUMS = ("total", "avoidable", "necessary", "weekend")
+
+
+def month_sums(df: DataFrame, by=("ledger_id",)) -> DataFrame:
+    """Exact sums of each ledger and calendar month, which add up over parts
+    of its lines: ``n`` and the :data:`MONEY_SUMS` (0 when empty)."""
+
+    def sum_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("amount"))), F.lit(0)).cast("decimal(28,2)")
+
     st = F.col("spend_type")
-    g = df.groupBy(*by, F.trunc("date", "month").alias("year_month")).agg(
-        F.sum("amount").alias("_total"),
-        F.count(F.lit(1)).alias("num_transactions"),
-        F.coalesce(F.sum(F.when(st == AVOIDABLE, F.col("amount"))), zero).alias("_avd"),
-        F.coalesce(F.sum(F.when(st == NECESSARY, F.col("amount"))), zero).alias("_nec"),
-        F.coalesce(F.sum(F.when(F.col("is_weekend"), F.col("amount"))), zero).alias("_wkd"),
+    return df.groupBy(*_by(by), F.trunc("date", "month").alias("year_month")).agg(
+        F.sum("amount").cast("decimal(28,2)").alias("total"),
+        F.count(F.lit(1)).alias("n"),
+        sum_where(st == AVOIDABLE).alias("avoidable"),
+        sum_where(st == NECESSARY).alias("necessary"),
+        sum_where(F.col("is_weekend")).alias("weekend"),
     )
-    return g.select(
-        *by,
+
+
+def features_of_sums(sums: DataFrame, by=("ledger_id",)) -> DataFrame:
+    """:func:`month_sums` in the layout of :func:`monthly_features`."""
+    return sums.select(
+        *_by(by),
         "year_month",
-        money("_total").alias("total_spend"),
-        (money("_total") / F.col("num_transactions")).alias("avg_transaction"),
-        "num_transactions",
-        money("_avd").alias("avoidable_spend"),
-        money("_nec").alias("necessary_spend"),
-        money("_wkd").alias("weekend_spend"),
+        money("total").alias("total_spend"),
+        (money("total") / F.col("n")).alias("avg_transaction"),
+        F.col("n").alias("num_transactions"),
+        money("avoidable").alias("avoidable_spend"),
+        money("necessary").alias("necessary_spend"),
+        money("weekend").alias("weekend_spend"),
         F.month("year_month").alias("month"),
     )
 
 
+def monthly_features(df: DataFrame, by=("ledger_id",)) -> DataFrame:
+    """One row per ledger and calendar month with rows (January 2025 and
+    January 2026 differ): totals, mean, count and the avoidable, necessary
+    and weekend sums (0 when empty).  No month is dropped here."""
+    return features_of_sums(month_sums(df, by), by)
+
+
 def drop_partial_month(monthly: DataFrame, by=("ledger_id",), ratio: float = 0.5) -> DataFrame:
     """Drop each ledger's latest month when its count is strictly below
     ``ratio`` times the median count of its other months.  A lone month is
@@ -112,9 +129,20 @@ def outlier_months_std(monthly: DataFrame, by=("ledger_id",), k: float = 2.0) ->
 
 
 def outlier_months_median(monthly: DataFrame, by=("ledger_id",), factor: float = 1.5) -> Column:
-    """Expression: total above ``factor`` times the ledger's median month."""
-    wl = _wl(_by(by))
-    return F.col("total_spend") > F.lit(factor) * F.median("total_spend").over(wl)
+    """Expression: total above ``factor`` times the ledger's median month.
+
+    Cents are compared as decimals, so a month at exactly that limit is not
+    above it.  The median is half the sum of the middle two months.
+    """
+    months = F.sort_array(F.collect_list(cents("total_spend")).over(_wl(_by(by))))
+    n = F.size(months)
+    middle = F.get(months, F.floor((n - 1) / 2).cast("int")) + F.get(months, F.floor(n / 2).cast("int"))
+    return 2 * cents("total_spend") > _exact(factor) * middle
+
+
+def _exact(factor: float) -> Column:
+    """A factor as it is written in decimals."""
+    return F.lit(Decimal(str(factor)))
 
 
 def flag_outlier_months(retained: DataFrame, by=("ledger_id",)) -> DataFrame:
@@ -188,12 +216,13 @@ def _last_rows(history: DataFrame, by) -> DataFrame:
 
 def spending_trend(history: DataFrame, by=("ledger_id",), up: float = 1.10, down: float = 0.90) -> DataFrame:
     """INCREASING / DECREASING / STABLE from the first and last of the last
-    three retained months (two or one when fewer); the middle is ignored."""
+    three retained months (two or one when fewer); the middle is ignored.
+    Cents are compared as decimals: exactly ``up`` or ``down`` is stable."""
     by = _by(by)
     rows = _last_rows(history, by)
-    first = F.coalesce(F.col("_prev2"), F.col("_prev1"), F.col("total_spend"))
-    last = F.col("total_spend")
-    trend = F.when(last > F.lit(up) * first, "INCREASING").when(last < F.lit(down) * first, "DECREASING").otherwise("STABLE")
+    first = cents(F.coalesce(F.col("_prev2"), F.col("_prev1"), F.col("total_spend")))
+    last = cents("total_spend")
+    trend = F.when(last > _exact(up) * first, "INCREASING").when(last < _exact(down) * first, "DECREASING").otherwise("STABLE")
     return rows.select(*by, trend.alias("recent_trend"))
 
 

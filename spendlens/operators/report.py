@@ -10,6 +10,11 @@ def _money(c) -> F.Column:
     return F.format_string("$%,.2f", c)
 
 
+def _share(c) -> F.Column:
+    """A percentage; a ledger whose total is 0 has none."""
+    return F.when(c.isNull(), "n/a").otherwise(F.format_string("%.2f%%", c))
+
+
 def largest_category(category_summary: DataFrame) -> DataFrame:
     """Each ledger's category with the highest spend over all spend types."""
     totals = category_summary.groupBy("ledger_id", "category").agg(F.sum("total_spend").alias("_total"))
@@ -34,7 +39,7 @@ def insight_brief(category_summary: DataFrame, score: DataFrame, forecast: DataF
     tops = all_categories(category_summary)
     line = F.transform(
         F.col("top"),
-        lambda r: F.format_string("%s (%s) %s, %.2f%%", r["category"], r["spend_type"], _money(r["total_spend"]), r["pct_of_total"]),
+        lambda r: F.format_string("%s (%s) %s, %s", r["category"], r["spend_type"], _money(r["total_spend"]), _share(r["pct_of_total"])),
     )
     joined = score.join(tops, "ledger_id", "left").join(forecast, "ledger_id", "left")
     head = F.format_string(

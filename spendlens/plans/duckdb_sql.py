@@ -111,7 +111,8 @@ retained AS (
 history AS (
   SELECT *,
     coalesce(total_spend > avg(total_spend) OVER w + 2 * stddev_samp(total_spend) OVER w, false) AS is_outlier_month_std,
-    total_spend > 1.5 * median(total_spend) OVER w AS is_outlier_month,
+    total_spend::DECIMAL(28,2) * 4 > 3 * (list_sort(list(total_spend::DECIMAL(28,2)) OVER w)[(count(*) OVER w + 1) // 2]
+      + list_sort(list(total_spend::DECIMAL(28,2)) OVER w)[count(*) OVER w // 2 + 1]) AS is_outlier_month,
     lag(total_spend) OVER wm AS lag_total_spend,
     lag(avg_transaction) OVER wm AS lag_avg_transaction,
     lag(num_transactions) OVER wm AS lag_num_transactions,
@@ -297,6 +298,21 @@ NEXT_MONTH_TARGET_SQL = _with(
     "SELECT ledger_id, year_month, lead(total_spend) OVER (PARTITION BY ledger_id ORDER BY year_month) AS next_month_spend FROM history",
     monthly=True,
 )
+MERGE_STATEMENT_BATCHES_SQL = LOAD_AND_CLEAN_SQL
+MERGED_MONTHLY_FEATURES_SQL = _with("SELECT * FROM monthly", monthly=True)
+MONTHLY_RESTATEMENTS_SQL = _with("""
+SELECT ledger_id, year_month, load_month, new_lines,
+       (sum(added) OVER earlier)::DOUBLE AS total_before,
+       (coalesce(sum(added) OVER earlier, 0) + added)::DOUBLE AS total_after
+FROM (
+  SELECT ledger_id, date_trunc('month', date)::DATE AS year_month, load_month, count(*) AS new_lines, sum(amount) AS added
+  FROM (
+    SELECT ledger_id, date, description, amount, category, spend_type, account,
+           min(date_trunc('month', loaded_at)::DATE) AS load_month
+    FROM valid GROUP BY ALL
+  ) GROUP BY ALL
+)
+WINDOW earlier AS (PARTITION BY ledger_id, year_month ORDER BY load_month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)""")
 MONTHLY_HISTORY_SQL = _with("SELECT * FROM history", monthly=True)
 _EXTREMES = f"""
 SELECT ledger_id,
@@ -311,8 +327,8 @@ FROM history GROUP BY ledger_id"""
 MONTHLY_EXTREMES_SQL = _with(_EXTREMES, monthly=True)
 _TREND = """
 SELECT ledger_id,
-  CASE WHEN total_spend > 1.10 * coalesce(prev2, prev1, total_spend) THEN 'INCREASING'
-       WHEN total_spend < 0.90 * coalesce(prev2, prev1, total_spend) THEN 'DECREASING'
+  CASE WHEN total_spend::DECIMAL(28,2) > 1.10 * coalesce(prev2, prev1, total_spend)::DECIMAL(28,2) THEN 'INCREASING'
+       WHEN total_spend::DECIMAL(28,2) < 0.90 * coalesce(prev2, prev1, total_spend)::DECIMAL(28,2) THEN 'DECREASING'
        ELSE 'STABLE' END AS recent_trend
 FROM last_rows"""
 SPENDING_TREND_SQL = _with(_TREND, monthly=True)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-import os
 from uuid import uuid4
 
 from pyspark import StorageLevel
@@ -13,8 +11,9 @@ from pyspark.sql import functions as F
 from spendlens.operators import features as feats
 from spendlens.operators import forecast, monthly
 from spendlens.plans.ledger import enriched_transactions, history
-from spendlens.session import sub_dir
+from spendlens.session import store_dir, sub_dir
 from spendlens.sources.tables import input_state, table_path
+from spendlens.sources.versions import address_tag
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,8 +144,8 @@ def forecast_backtest(spark: SparkSession, data_dir: str, k: int = 3, output_dir
 
 
 def default_model_path(spark: SparkSession, data_dir: str) -> str:
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return sub_dir(spark, "models", tag, "forest")
+    """Where the forest for ``data_dir`` is kept from one run to the next."""
+    return store_dir(spark, "models", address_tag(spark, data_dir), "forest")
 
 
 def load_or_train(

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import datetime
-import hashlib
-import os
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlens import __version__
 from spendlens.operators import anomalies, cleaning, coverage, enrich, features, monthly, summaries
-from spendlens.session import sub_dir
+from spendlens.session import store_dir, sub_dir
 from spendlens.sources.tables import input_state, read_table, table_path
+from spendlens.sources.versions import address_tag, current_version, new_version, record_version
 from spendlens.streaming import merge
 
 
@@ -25,9 +25,19 @@ def raw_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean ledger table: the one that the cleaning job wrote for the
+    export files as they are now, or else cleaned on the way."""
+    written = current_version(spark, store_dir(spark, "cleaning", address_tag(spark, data_dir)), _state(spark, data_dir))
+    if written:
+        return cleaning.cleaned_tables(spark, written)["clean"]
     return cleaning.load_and_clean(raw_transactions(spark, data_dir))
 
 
+def _state(spark: SparkSession, data_dir: str) -> str:
+    """The state of the export files and of the code that reads them."""
+    return f"{__version__} {input_state(spark, table_path(data_dir, 'ledger_txns'))}"
+
+
 # Folders of enriched tables, by application and state of their input.
 _ENRICHED: dict[tuple[str, str], str] = {}
 
@@ -35,14 +45,19 @@ _ENRICHED: dict[tuple[str, str], str] = {}
 def enriched_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows with date features and spend types.
 
-    They are written as a table once for each application and state of the
-    export files, and read by every job after that.
+    They are written as a table once for each state of the export files, and
+    read by every job after that, also in later applications.
     """
-    key = (spark.sparkContext.applicationId, input_state(spark, table_path(data_dir, "ledger_txns")))
+    state = _state(spark, data_dir)
+    key = (spark.sparkContext.applicationId, state)
     if key not in _ENRICHED:
-        path = sub_dir(spark, "tables", f"enriched-{uuid4().hex}")
-        enrich.enrich_transactions(clean_transactions(spark, data_dir), persist=False).write.parquet(path)
-        _ENRICHED[key] = path
+        base = store_dir(spark, "enriched", address_tag(spark, data_dir))
+        path = current_version(spark, base, state)
+        if path is None:
+            path = new_version(base)
+            enrich.enrich_transactions(clean_transactions(spark, data_dir), persist=False).write.parquet(f"{path}/lines")
+            record_version(spark, path, state)
+        _ENRICHED[key] = f"{path}/lines"
     return spark.read.parquet(_ENRICHED[key])
 
 
@@ -86,11 +101,10 @@ def drop_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_and_clean(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the cleaning job (clean table, quarantine table and audit written
-    under the working folder) and return the clean ledger table."""
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    out = output_dir or sub_dir(spark, "cleaning", tag)
-    return cleaning.run_cleaning(raw_transactions(spark, data_dir), out)["clean"]
+    """Run the cleaning job (a new version of the clean table, the quarantine
+    table and the audit) and return the clean ledger table."""
+    out = output_dir or store_dir(spark, "cleaning", address_tag(spark, data_dir))
+    return cleaning.run_cleaning(raw_transactions(spark, data_dir), out, _state(spark, data_dir))["clean"]
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -321,11 +335,26 @@ def merge_statement_batches(spark: SparkSession, data_dir: str, target_dir: str
     """Merge the new and changed load months of ledger_txns into a persistent
     clean ledger table, inserting only unseen lines; returns the table
     afterwards."""
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    base = target_dir or sub_dir(spark, "ledger_table", tag)
-    return merge.merge_statement_batches(
-        raw_transactions(spark, data_dir), os.path.join(base, "table"), os.path.join(base, "quarantine")
-    )
+    base = _merged(spark, data_dir, target_dir)
+    return merge.read_ledger_table(spark, f"{base}/table")
+
+
+def _merged(spark: SparkSession, data_dir: str, target_dir: str | None) -> str:
+    """The folder of the merged table, after a merge of what is new."""
+    base = target_dir or store_dir(spark, "merged", __version__, address_tag(spark, data_dir))
+    merge.merge_statement_batches(raw_transactions(spark, data_dir), f"{base}/table", f"{base}/quarantine")
+    return base
+
+
+def monthly_restatements(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """How each load of exports changed the months reported before it."""
+    return merge.monthly_restatements(spark, f"{_merged(spark, data_dir, target_dir)}/table")
+
+
+def merged_monthly_features(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Monthly features from the totals that merges keep; a new load reads and
+    adds to the months it touches only."""
+    return merge.merged_monthly_features(spark, f"{_merged(spark, data_dir, target_dir)}/table")
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:

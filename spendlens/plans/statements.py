@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark import StorageLevel
@@ -12,10 +11,7 @@ from spendlens.operators import classify
 from spendlens.session import sub_dir
 from spendlens.sources.csv import read_csv_text, write_csv
 from spendlens.sources.tables import read_table
-
-
-def _tag(data_dir: str) -> str:
-    return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+from spendlens.sources.versions import address_tag
 
 
 def union_statements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +52,7 @@ def write_categorized_csv(categorized: DataFrame, path: str) -> DataFrame:
 
 def csv_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the categorised statement lines as CSV and read them back."""
-    path = output_dir or sub_dir(spark, "statements", _tag(data_dir), "categorized_csv")
+    path = output_dir or sub_dir(spark, "statements", address_tag(spark, data_dir), "categorized_csv")
     return write_categorized_csv(categorize_merchants(spark, data_dir), path)
 
 
@@ -90,7 +86,7 @@ def run_statement_job(
 
 def statement_categorization(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the statement job and return the categorised lines."""
-    output_dir = output_dir or sub_dir(spark, "statements", _tag(data_dir), "job")
+    output_dir = output_dir or sub_dir(spark, "statements", address_tag(spark, data_dir), "job")
     result = run_statement_job(
         read_table(spark, data_dir, "card_stmt_north"),
         read_table(spark, data_dir, "card_stmt_coast"),

@@ -51,17 +51,29 @@ def work_dir(spark: SparkSession) -> str:
         current = spark.conf.get("spark.checkpoint.dir", None)
         if current:
             sc.setCheckpointDir(current)
+            current = sc.getCheckpointDir()
     if not current:
         if not sc.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at shared storage "
                 "(HDFS, S3, ...) reachable from every executor"
             )
-        current = tempfile.mkdtemp(prefix="spendlens-")
-        sc.setCheckpointDir(current)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="spendlens-"))
+        current = sc.getCheckpointDir()
     return current.rstrip("/")
 
 
+def store_dir(spark: SparkSession, *parts: str) -> str:
+    """A path in the folder for models and tables that later applications use.
+
+    This is the folder that ``spark.spendlens.store.dir`` names, or else
+    ``spark.checkpoint.dir``.  :func:`work_dir` lies below the latter and has
+    a new name in each application.
+    """
+    named = spark.conf.get("spark.spendlens.store.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    return os.path.join((named or os.path.dirname(work_dir(spark))).rstrip("/"), "spendlens", *parts)
+
+
 def sub_dir(spark: SparkSession, *parts: str) -> str:
     """A path under :func:`work_dir`."""
     return os.path.join(work_dir(spark), *parts)

@@ -26,12 +26,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from spendlens.functions.numeric import money
-from spendlens.operators import anomalies
+from spendlens.operators import anomalies, monthly
 from spendlens.operators.cleaning import LINE_COLUMNS, invalid_rows, prepare_lines, validity
 from spendlens.operators.enrich import backfill_spend_type, date_features
-from spendlens.operators.summaries import AVOIDABLE, NECESSARY
 from spendlens.sources.tables import LEDGER_TXNS_SCHEMA
+from spendlens.sources.versions import new_version, newest_version, record_version
 
 
 def read_export_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -123,6 +122,9 @@ def _clean_schema() -> T.StructType:
 
 # ----------------------------------------------------------- change logs
 
+# A log is folded into one version of all keys after so many batches.
+BATCHES_PER_SNAPSHOT = 20
+
 
 def _ensure_log(spark: SparkSession, table_dir: str, schema: T.StructType) -> None:
     """Create an empty ``batch_id=-1`` version so the log always reads."""
@@ -130,15 +132,23 @@ def _ensure_log(spark: SparkSession, table_dir: str, schema: T.StructType) -> No
     spark.createDataFrame([], schema).write.mode("ignore").parquet(marker)
 
 
-def _read_log(spark: SparkSession, table_dir: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+def _read_log(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
     full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
-    df = spark.read.schema(full).parquet(table_dir)
-    return df if before is None else df.where(F.col("batch_id") < before)
-
-
-def _latest(log: DataFrame, keys: list[str]) -> DataFrame:
-    """Newest version of each key in a change log (map-side combined)."""
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
+    return spark.read.schema(full).parquet(table_dir)
+
+
+def _latest(spark: SparkSession, table_dir: str, schema: T.StructType, keys: list[str], before: int | None = None) -> DataFrame:
+    """Newest version of each key in a change log (map-side combined), from
+    the last snapshot and the batches after it; only of batches ``before`` one
+    if that is given, as a batch that runs again must not count itself."""
+    log = _read_log(spark, table_dir, schema)
+    snapshot = newest_version(spark, f"{table_dir}_snapshots")
+    if before is not None:
+        log = log.where(F.col("batch_id") < before)
+    if snapshot and (before is None or int(snapshot[1]) < before):
+        path, upto = snapshot
+        log = log.where(F.col("batch_id") > int(upto)).unionByName(spark.read.schema(log.schema).parquet(path))
+    values = [c for c in schema.fieldNames() if c not in keys]
     newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return newest.select(*keys, "_v.*")
 
@@ -147,6 +157,15 @@ def _write_version(batch: DataFrame, table_dir: str, batch_id: int) -> None:
     batch.write.mode("overwrite").parquet(os.path.join(table_dir, f"batch_id={batch_id}"))
 
 
+def _fold(spark: SparkSession, table_dir: str, schema: T.StructType, keys: list[str], batch_id: int) -> None:
+    """After every :data:`BATCHES_PER_SNAPSHOT` batches write a snapshot, so
+    that readers never go through the whole log."""
+    if batch_id and batch_id % BATCHES_PER_SNAPSHOT == 0:
+        path = new_version(f"{table_dir}_snapshots")
+        _latest(spark, table_dir, schema, keys).withColumn("batch_id", F.lit(batch_id).cast("long")).write.parquet(path)
+        record_version(spark, path, str(batch_id))
+
+
 # --------------------------------------------------------- monthly totals
 
 MONTH_KEYS = ["ledger_id", "year_month"]
@@ -163,18 +182,6 @@ _TOTALS_SCHEMA = T.StructType(
 )
 
 
-def _month_sums(lines: DataFrame) -> DataFrame:
-    zero = F.lit(0).cast("decimal(28,2)")
-    st = F.col("spend_type")
-    return lines.groupBy("ledger_id", F.trunc("date", "month").alias("year_month")).agg(
-        F.sum("amount").cast("decimal(28,2)").alias("total"),
-        F.count(F.lit(1)).alias("n"),
-        F.coalesce(F.sum(F.when(st == AVOIDABLE, F.col("amount"))), zero).cast("decimal(28,2)").alias("avoidable"),
-        F.coalesce(F.sum(F.when(st == NECESSARY, F.col("amount"))), zero).cast("decimal(28,2)").alias("necessary"),
-        F.coalesce(F.sum(F.when(F.col("is_weekend"), F.col("amount"))), zero).cast("decimal(28,2)").alias("weekend"),
-    )
-
-
 def write_changed_months(table_dir: str):
     """``foreachBatch`` function writing the months a batch changed (their
     new running totals, from the aggregation state) as version
@@ -183,24 +190,14 @@ def write_changed_months(table_dir: str):
 
     def write(changed: DataFrame, batch_id: int) -> None:
         _write_version(changed.select(*_TOTALS_SCHEMA.fieldNames()), table_dir, batch_id)
+        _fold(changed.sparkSession, table_dir, _TOTALS_SCHEMA, MONTH_KEYS, batch_id)
 
     return write
 
 
 def monthly_totals_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current monthly totals, in the monthly_features layout."""
-    t = _latest(_read_log(spark, table_dir, _TOTALS_SCHEMA), MONTH_KEYS)
-    return t.select(
-        "ledger_id",
-        "year_month",
-        money("total").alias("total_spend"),
-        (money("total") / F.col("n")).alias("avg_transaction"),
-        F.col("n").alias("num_transactions"),
-        money("avoidable").alias("avoidable_spend"),
-        money("necessary").alias("necessary_spend"),
-        money("weekend").alias("weekend_spend"),
-        F.month("year_month").alias("month"),
-    )
+    return monthly.features_of_sums(_latest(spark, table_dir, _TOTALS_SCHEMA, MONTH_KEYS))
 
 
 def monthly_totals(spark: SparkSession, landing_dir: str, work_dir: str, files_per_trigger: int = 1) -> DataFrame:
@@ -213,7 +210,7 @@ def monthly_totals(spark: SparkSession, landing_dir: str, work_dir: str, files_p
     """
     table_dir = os.path.join(work_dir, "monthly_totals")
     _ensure_log(spark, table_dir, _TOTALS_SCHEMA)
-    totals = _month_sums(enriched_line_stream(read_export_stream(spark, landing_dir, files_per_trigger)))
+    totals = monthly.month_sums(enriched_line_stream(read_export_stream(spark, landing_dir, files_per_trigger)))
     q = (
         totals.writeStream.queryName("monthly_totals")
         .outputMode("update")
@@ -229,61 +226,65 @@ def monthly_totals(spark: SparkSession, landing_dir: str, work_dir: str, files_p
 # -------------------------------------------------------- anomaly alerts
 
 GROUP_KEYS = ["ledger_id", "category"]
-_LINE_SCHEMA = T.StructType(
-    [
-        T.StructField("ledger_id", T.LongType()),
-        T.StructField("date", T.DateType()),
-        T.StructField("description", T.StringType()),
-        T.StructField("amount", T.DecimalType(18, 2)),
-        T.StructField("category", T.StringType()),
-        T.StructField("spend_type", T.StringType()),
-        T.StructField("account", T.StringType()),
-    ]
-)
+_LINE_SCHEMA = _clean_schema()
+_ALERT_COLUMNS = ["ledger_id", "date", "description", "amount", "category", "spend_type", "z_score"]
 _ALERT_SCHEMA = T.StructType(
+    [*(_LINE_SCHEMA[c] for c in _ALERT_COLUMNS if c != "z_score"), T.StructField("z_score", T.DoubleType())]
+)
+_GROUP_SCHEMA = T.StructType(
     [
         T.StructField("ledger_id", T.LongType()),
-        T.StructField("date", T.DateType()),
-        T.StructField("description", T.StringType()),
-        T.StructField("amount", T.DecimalType(18, 2)),
         T.StructField("category", T.StringType()),
-        T.StructField("spend_type", T.StringType()),
-        T.StructField("z_score", T.DoubleType()),
+        T.StructField("n", T.LongType()),
+        T.StructField("total", T.DecimalType(28, 2)),
+        T.StructField("squares", T.DecimalType(38, 4)),
     ]
 )
-_GROUP_SCHEMA = T.StructType([T.StructField("ledger_id", T.LongType()), T.StructField("category", T.StringType())])
+
+
+def _folders(state_dir: str) -> tuple[str, str, str]:
+    return tuple(os.path.join(state_dir, name) for name in ("lines", "groups", "alerts"))
 
 
 def anomaly_alerts_batch(state_dir: str, threshold: float = 2.0):
-    """``foreachBatch`` function: store the batch's new lines, then re-score
-    every (ledger, category) group the batch touched against its statistics
-    over all lines seen so far.  Alerts of a touched group are replaced as a
-    whole, so an alert can be withdrawn when later lines raise the mean."""
-    lines_dir = os.path.join(state_dir, "lines")
-    alerts_dir = os.path.join(state_dir, "alerts")
-    groups_dir = os.path.join(state_dir, "groups")
+    """``foreachBatch`` function: store the batch's new lines, add them to the
+    stored statistics of their (ledger, category) groups and raise alerts for
+    those among them that stand out.
+
+    No batch reads lines of earlier ones.  A replayed batch starts from the
+    statistics before it and overwrites its own folders.
+    """
+    lines_dir, groups_dir, alerts_dir = _folders(state_dir)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         _write_version(batch.select(*LINE_COLUMNS), lines_dir, batch_id)
-        stored = spark.read.schema(_LINE_SCHEMA).parquet(os.path.join(lines_dir, f"batch_id={batch_id}"))
-        _write_version(stored.select(*GROUP_KEYS).distinct(), groups_dir, batch_id)
-        seen = _read_log(spark, lines_dir, _LINE_SCHEMA).where(F.col("batch_id") <= batch_id).drop("batch_id")
-        group_lines = seen.join(spark.read.schema(_GROUP_SCHEMA).parquet(os.path.join(groups_dir, f"batch_id={batch_id}")), GROUP_KEYS, "left_semi")
-        alerts = anomalies.z_scores(group_lines).where(F.col("z_score") > F.lit(threshold))
-        _write_version(alerts.select(*_ALERT_SCHEMA.fieldNames()), alerts_dir, batch_id)
+        lines = spark.read.schema(_LINE_SCHEMA).parquet(os.path.join(lines_dir, f"batch_id={batch_id}"))
+        added = anomalies.amount_sums(lines)
+        before = _latest(spark, groups_dir, _GROUP_SCHEMA, GROUP_KEYS, before=batch_id)
+        touched = added.join(before.withColumnsRenamed({c: f"_{c}" for c in ("n", "total", "squares")}), GROUP_KEYS, "left")
+        sums = {c: (F.col(c) + F.coalesce(f"_{c}", F.lit(0))).cast(_GROUP_SCHEMA[c].dataType) for c in ("n", "total", "squares")}
+        _write_version(touched.withColumns(sums).select(*_GROUP_SCHEMA.fieldNames()), groups_dir, batch_id)
+        now = spark.read.schema(_GROUP_SCHEMA).parquet(os.path.join(groups_dir, f"batch_id={batch_id}"))
+        alerts = anomalies.scored_by(lines, anomalies.stats_of_sums(now)).where(F.col("z_score") > F.lit(threshold))
+        _write_version(alerts.select(*_ALERT_COLUMNS), alerts_dir, batch_id)
+        _fold(spark, groups_dir, _GROUP_SCHEMA, GROUP_KEYS, batch_id)
 
     return update
 
 
-def current_alerts(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Alerts as of the last batch: for each group, those written by the
-    newest batch that touched it."""
-    groups = _read_log(spark, os.path.join(state_dir, "groups"), _GROUP_SCHEMA)
-    newest = groups.groupBy(*GROUP_KEYS).agg(F.max("batch_id").alias("batch_id"))
-    alerts = _read_log(spark, os.path.join(state_dir, "alerts"), _ALERT_SCHEMA)
-    current = alerts.join(newest, [*GROUP_KEYS, "batch_id"], "left_semi")
-    return current.select(*_ALERT_SCHEMA.fieldNames())
+def raised_alerts(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Every alert as it was raised, with its ``batch_id``."""
+    return _read_log(spark, _folders(state_dir)[2], _ALERT_SCHEMA).where("batch_id >= 0")
+
+
+def current_alerts(spark: SparkSession, state_dir: str, threshold: float = 2.0) -> DataFrame:
+    """Alerts by the statistics of all lines seen so far.  Later lines can
+    withdraw an alert that was raised, or turn an earlier line into one."""
+    lines_dir, groups_dir, _ = _folders(state_dir)
+    lines = _read_log(spark, lines_dir, _LINE_SCHEMA).drop("batch_id")
+    stats = anomalies.stats_of_sums(_latest(spark, groups_dir, _GROUP_SCHEMA, GROUP_KEYS))
+    return anomalies.scored_by(lines, stats).where(F.col("z_score") > F.lit(threshold)).select(*_ALERT_COLUMNS)
 
 
 def anomaly_alerts(
@@ -292,8 +293,8 @@ def anomaly_alerts(
     """Raise anomaly alerts as exports land; once everything has streamed the
     alerts equal the batch anomaly report at the same threshold."""
     state_dir = os.path.join(work_dir, "alerts_state")
-    for sub, schema in (("lines", _LINE_SCHEMA), ("alerts", _ALERT_SCHEMA), ("groups", _GROUP_SCHEMA)):
-        _ensure_log(spark, os.path.join(state_dir, sub), schema)
+    for folder, schema in zip(_folders(state_dir), (_LINE_SCHEMA, _GROUP_SCHEMA, _ALERT_SCHEMA), strict=True):
+        _ensure_log(spark, folder, schema)
     q = (
         enriched_line_stream(read_export_stream(spark, landing_dir, files_per_trigger))
         .writeStream.queryName("anomaly_alerts")
@@ -303,4 +304,4 @@ def anomaly_alerts(
         .start()
     )
     _await([q])
-    return current_alerts(spark, state_dir).orderBy(F.col("z_score").desc(), "ledger_id", "date", "description", "amount")
+    return current_alerts(spark, state_dir, threshold).orderBy(F.col("z_score").desc(), "ledger_id", "date", "description", "amount")

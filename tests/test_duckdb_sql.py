@@ -21,7 +21,8 @@ JOBS = {
         inefficiency_score_pooled describe_amounts largest_transaction top_transactions avoidable_transactions
         top_avoidable transaction_anomalies monthly_features drop_partial_month outlier_months_std
         outlier_months_median lag_features rolling_spend next_month_target monthly_history monthly_extremes
-        spending_trend month_over_month ledger_scorecard""".split()
+        spending_trend month_over_month ledger_scorecard merge_statement_batches monthly_restatements
+        merged_monthly_features""".split()
     },
     **{
         n: getattr(forecasting, n)

@@ -108,3 +108,15 @@ def test_equal_months_are_never_outliers(spark):
     assert df.select(outlier_months_std(df).alias("f")).where("f").count() == 0
     spike = spark.createDataFrame([(1, m, 500.0 if m == 9 else 10.0) for m in range(10)], df.schema)
     assert [r["year_month"] for r in spike.withColumn("f", outlier_months_std(spike)).where("f").collect()] == [9]
+
+
+def test_months_at_exactly_a_limit_are_below_it(spark):
+    # In doubles 1.5 * 0.30 and 0.9 * 4.30 are a little under 0.45 and 3.87.
+    month = datetime.date
+    rows = [(1, month(2025, m, 1), t) for m, t in enumerate((0.30, 0.30, 0.45, 0.46, 0.10), 1)]
+    table = spark.createDataFrame(rows, "ledger_id long, year_month date, total_spend double")
+    flagged = table.withColumn("out", monthly.outlier_months_median(table)).where("out").collect()
+    assert [r["total_spend"] for r in flagged] == [0.46]
+    for last, trend in ((3.87, "STABLE"), (3.86, "DECREASING"), (4.73, "STABLE"), (4.74, "INCREASING")):
+        two = spark.createDataFrame([(1, month(2025, 1, 1), 4.30), (1, month(2025, 2, 1), last)], table.schema)
+        assert monthly.spending_trend(two).first()["recent_trend"] == trend

@@ -37,3 +37,17 @@ def test_one_hot_columns(spark, data_root):
     assert len(dows) == 7 and len(cats) >= 2
     total = df.selectExpr(" + ".join(f"`{c}`" for c in cats) + " AS s").agg({"s": "min"}).first()[0]
     assert total == 1
+
+
+def test_brief_without_a_share(spark):
+    from spendlens.operators.report import insight_brief
+
+    summary = spark.createDataFrame(
+        [(1, "Food", "Necessary", 0.0, None)], "ledger_id long, category string, spend_type string, total_spend double, pct_of_total double"
+    )
+    score = spark.createDataFrame(
+        [(1, 0.0, 0.0, 0.0, None, None)],
+        "ledger_id long, total_spend double, necessary_spend double, avoidable_spend double, inefficiency_pct double, verdict string",
+    )
+    forecast = spark.createDataFrame([], "ledger_id long, forecast_month date, predicted double, low double, high double")
+    assert "Food (Necessary) $0.00, n/a." in insight_brief(summary, score, forecast).first()["brief"]

@@ -118,3 +118,49 @@ def test_merge_takes_lines_added_to_a_merged_batch(spark, scratch):
     result = merge_statement_batches(grown, target, quarantine)
     assert result.count() == merge_statement_batches(raw, os.path.join(scratch, "t2"), quarantine).count() + 2
     assert _same_rows(result, cleaning.load_and_clean(grown))
+
+
+def test_restatements_follow_lines_to_their_earliest_load(spark, scratch):
+    target, quarantine = os.path.join(scratch, "t"), os.path.join(scratch, "q")
+    raw = _all_raw(spark)
+    loads = [raw.where(F.month("loaded_at") == month) for month in (2, 3, 6)]
+    # The loads arrive in another order than they were made.
+    merge_statement_batches(loads[1], target, quarantine)
+    before = {tuple(r) for r in merge.monthly_restatements(spark, target).collect()}
+    merge_statement_batches(loads[1].union(loads[2]), target, quarantine)
+    assert before <= {tuple(r) for r in merge.monthly_restatements(spark, target).collect()}
+    merge_statement_batches(raw, target, quarantine)
+    at_once = os.path.join(scratch, "t2")
+    merge_statement_batches(raw, at_once, quarantine)
+    for read in (merge.monthly_restatements, merge.merged_monthly_features, merge.read_ledger_table):
+        assert _same_rows(read(spark, target), read(spark, at_once))
+    day = datetime.date
+    january = sorted(tuple(r)[2:] for r in merge.monthly_restatements(spark, target).where("year_month = '2025-01-01'").collect())
+    assert january == [(day(2025, 2, 1), 2, None, 30.0), (day(2025, 6, 1), 9, 30.0, 630.0)]
+
+
+def test_a_merge_reads_only_the_months_it_touches(spark, scratch):
+    target, quarantine = os.path.join(scratch, "t"), os.path.join(scratch, "q")
+    raw = _all_raw(spark)
+    merge_statement_batches(raw, target, quarantine)
+    february = raw.where("date LIKE '2025-02%'").withColumn(merge.BATCH_COLUMN, F.lit("2025-07"))
+    plan = merge._new_lines(february, target)._jdf.queryExecution().toString()
+    assert "PartitionFilters: [isnotnull(year_month" in plan and "2025-02-01" in plan and "2025-01-01" not in plan
+
+
+def test_streams_follow_new_files_and_fold_their_logs(spark, scratch, monkeypatch):
+    from spendlens.operators import anomalies, monthly
+    from spendlens.operators.enrich import enrich_transactions
+
+    monkeypatch.setattr(ingest, "BATCHES_PER_SNAPSHOT", 1)
+    landing, work = os.path.join(scratch, "landing"), os.path.join(scratch, "work")
+    seen = []
+    for i, rows in enumerate(_batches()):
+        spark.createDataFrame(rows, LEDGER_TXNS_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, f"load{i}"))
+        seen += rows
+        enriched = enrich_transactions(cleaning.load_and_clean(spark.createDataFrame(seen, LEDGER_TXNS_SCHEMA)), persist=False)
+        assert _same_rows(ingest.monthly_totals(spark, os.path.join(landing, "*"), work), monthly.monthly_features(enriched))
+        alerts = ingest.anomaly_alerts(spark, os.path.join(landing, "*"), work, threshold=1.0)
+        assert _same_rows(alerts, anomalies.transaction_anomalies(enriched, 1.0))
+    raised = ingest.raised_alerts(spark, os.path.join(work, "alerts_state"))
+    assert raised.where("amount = 500").count() == 1
