@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.numeric import rnd
+from spendlens.operators import rule_index
 
 STATEMENT_COLUMNS = ("ledger_id", "date", "description", "amount", "account", "memo")
 UNCLASSIFIED = "Unclassified"
@@ -13,8 +14,9 @@ UNCATEGORIZED = "Uncategorized"
 # Regex flags: case-insensitive with Unicode case folding and Unicode \w, \b,
 # \d and \s, like Python's re on str patterns.
 RULE_FLAGS = "(?iU)"
-# Rules compiled into one CASE WHEN chain; longer rule tables become several.
-RULES_PER_CHAIN = 200
+# Rules that every line may try in turn; longer rule tables are looked up by
+# the fixed text in their patterns (see :mod:`spendlens.operators.rule_index`).
+RULES_IN_TURN = 200
 
 
 def union_statements(*statements: DataFrame) -> DataFrame:
@@ -42,7 +44,7 @@ def rule_match(description: Column, rules: list[tuple[int, str, str, str]]) -> C
     occurs in ``description``; (null, Unclassified, Uncategorized) for no
     match or a null description.  CASE WHEN chains keep rule order and stop
     at the first match; literal patterns are compiled once per task."""
-    chains = [_rule_chain(description, rules[i : i + RULES_PER_CHAIN]) for i in range(0, len(rules), RULES_PER_CHAIN)]
+    chains = [_rule_chain(description, rules[i : i + RULES_IN_TURN]) for i in range(0, len(rules), RULES_IN_TURN)]
     miss = F.struct(
         F.lit(None).cast("int").alias("priority"),
         F.lit(UNCLASSIFIED).alias("category"),
@@ -67,9 +69,25 @@ def _rule_chain(description: Column, rules: list[tuple[int, str, str, str]]) ->
 def with_rule_match(statements: DataFrame, rules: DataFrame | list) -> DataFrame:
     """Statements with a ``_rule`` struct column (see :func:`rule_match`)."""
     rule_list = rules if isinstance(rules, list) else collect_rules(rules)
+    if len(rule_list) > RULES_IN_TURN:
+        return _with_indexed_match(statements, rule_list)
     return statements.withColumn("_rule", rule_match(F.col("description"), rule_list))
 
 
+def _with_indexed_match(statements: DataFrame, rules: list[tuple[int, str, str, str]]) -> DataFrame:
+    """The same for long rule tables.  Each distinct description is held only
+    against the rules whose fixed text it contains; rules without such text
+    are tried in turn as ever."""
+    indexed, others = rule_index.split_rules(rules)
+    described = statements.select("description").where(F.col("description").isNotNull()).distinct()
+    found = rule_index.first_matches(described, indexed, RULE_FLAGS)
+    in_turn = rule_match(F.col("description"), others)
+    joined = statements.join(found.withColumnRenamed("description", "_description"), F.col("description") == F.col("_description"), "left")
+    both = joined.withColumn("_other", in_turn)
+    first = F.col("_found").isNotNull() & (F.col("_other.priority").isNull() | (F.col("_found.priority") < F.col("_other.priority")))
+    return both.withColumn("_rule", F.when(first, F.col("_found")).otherwise(F.col("_other"))).drop("_description", "_found", "_other")
+
+
 def categorize_merchants(statements: DataFrame, rules: DataFrame | list) -> DataFrame:
     """Append ``category`` and ``spend_type`` from the first matching rule.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import OneHotEncoder
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -111,6 +112,46 @@ def collinear_pairs(corr: DataFrame, features=FEATURES, threshold: float = 0.85)
     )
 
 
+def one_hot_vocabulary(df: DataFrame, columns=("category", "day_of_week")) -> DataFrame:
+    """(column, value, index): every observed value with a gapless index from
+    0 within its column.
+
+    Values are numbered inside parts by hash, each starting where the one
+    before it ends, so no task needs the whole vocabulary.
+    """
+    pairs = F.array(*(F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in columns))
+    values = df.select(F.inline(pairs)).where("value IS NOT NULL").distinct()
+    dealt = values.withColumn("_part", F.pmod(F.xxhash64("value"), F.lit(1024)).cast("int"))
+    earlier = Window.partitionBy("column").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = dealt.groupBy("column", "_part").agg(F.count(F.lit(1)).alias("_size"))
+    starts = sizes.select("column", "_part", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_start"))
+    inside = F.row_number().over(Window.partitionBy("column", "_part").orderBy("value")) - 1
+    numbered = dealt.withColumn("_inside", inside).join(starts, ["column", "_part"])
+    return numbered.select("column", "value", (F.col("_start") + F.col("_inside")).alias("index"))
+
+
+def one_hot_vectors(df: DataFrame, vocabulary: DataFrame, columns=("category", "day_of_week")) -> DataFrame:
+    """``df`` with a sparse vector ``<column>_vector`` for each column: 1 at the
+    value's index, all zeros for a null or a value that ``vocabulary`` lacks.
+
+    The vocabulary is joined, not collected, so its size is not bounded; only
+    its length reaches the driver.
+    """
+    sizes = {row["column"]: row["size"] for row in vocabulary.groupBy("column").agg((F.max("index") + 1).alias("size")).collect()}
+    out = df
+    for column in columns:
+        size = int(sizes.get(column, 0))
+        own = vocabulary.where(F.col("column") == column).select(F.col("value").alias("_value"), F.col("index").cast("double").alias("_index"))
+        joined = out.join(own, F.col(column).cast("string") == F.col("_value"), "left").drop("_value")
+        # Values without an index get the one past the end, which is dropped.
+        indexed = joined.withColumn("_index", F.coalesce("_index", F.lit(float(size))))
+        known = F.col("_index").alias("_index", metadata={"ml_attr": {"type": "nominal", "num_vals": size + 1}})
+        encoder = OneHotEncoder(inputCol="_index", outputCol=f"{column}_vector", dropLast=True)
+        indexed = indexed.select(*joined.columns[:-1], known)
+        out = encoder.fit(indexed).transform(indexed).drop("_index")
+    return out
+
+
 def one_hot_encode(df: DataFrame, columns=("category", "day_of_week"), prefixes=("cat", "dow")) -> DataFrame:
     """Append 0/1 columns ``<prefix>_<value>`` for each observed value of each
     column, sorted, none dropped.  The vocabulary is a distinct aggregation."""

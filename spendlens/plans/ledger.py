@@ -357,6 +357,12 @@ def merged_monthly_features(spark: SparkSession, data_dir: str, target_dir: str
     return merge.merged_monthly_features(spark, f"{_merged(spark, data_dir, target_dir)}/table")
 
 
+def one_hot_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched rows with a sparse vector for their category and weekday."""
+    lines = enriched_transactions(spark, data_dir)
+    return features.one_hot_vectors(lines, features.one_hot_vocabulary(lines))
+
+
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched rows with 0/1 columns per observed category and weekday."""
     return features.one_hot_encode(enriched_transactions(spark, data_dir))
