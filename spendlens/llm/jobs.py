@@ -61,15 +61,17 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Checksums of every text's token ids and of the bytes decoded from them."""
+    """Checksums of every text's token ids, of the characters where tokens
+    begin and of the bytes decoded from the ids."""
     definition = tokens.tokenizer_definition(tokenizer_path("byte_bpe_50k.tiktoken"))
-    encoded = tokens.encode_texts(documents(spark, data_dir).select("doc_id", "text"), definition).drop("text")
+    encoded = tokens.encode_texts(documents(spark, data_dir).select("doc_id", "text"), definition, starts=True).drop("text")
     decoded = tokens.decode_ids(encoded, definition)
     return decoded.select(
         "doc_id",
         tokens.n_tokens(F.col("ids")).alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.sha2("starts", 256).alias("starts_sha256"),
     )
 
 

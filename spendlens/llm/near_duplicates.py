@@ -24,7 +24,7 @@ from xxhash import xxh3_128_digest
 from spendlens.llm.components import components
 from spendlens.llm.prefixes import pairs_between_groups
 from spendlens.llm.storage import join_measured, ship_package, stored
-from spendlens.llm.words import mixed, shingles
+from spendlens.llm.words import in_parts, mixed, shingles
 
 MIN_PERCENT = 75
 TREES = 32
@@ -66,7 +66,7 @@ def outline(values: np.ndarray) -> bytes:
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_parts(batches):
         rows = []
         for text in batch["text"].cast(pa.binary()).to_pylist():
             hashes = shingles(text)
@@ -153,7 +153,7 @@ def candidates(sets: DataFrame) -> DataFrame:
 
 
 def _shingle_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_parts(batches):
         lists = [shingles(text).view(np.int64) for text in batch["text"].cast(pa.binary()).to_pylist()]
         yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(lists, pa.list_(pa.int64()))], ["node", "shingles"])
 

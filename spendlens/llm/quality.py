@@ -22,6 +22,7 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 # Buckets of a sketch for each unit of a measure: quantiles are exact to 1/200.
 BUCKETS_PER_UNIT = 200
+TEXTS_AT_ONCE = 256
 # Groups with fewer documents use the merged sketch of their language.
 MIN_GROUP = 200
 # A measure may exceed its median by this many distances from first quartile to
@@ -68,13 +69,13 @@ def measure(text: bytes | None) -> tuple[int, ...]:
 
 
 def _measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines"]
     for batch in batches:
-        rows = [measure(text) for text in batch["text"].cast(pa.binary()).to_pylist()]
-        columns = [pa.array(column, pa.int64()) for column in zip(*rows, strict=True)] or [pa.array([], pa.int64())] * 6
-        names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines"]
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], batch["lang"], batch["source"], *columns], ["doc_id", "lang", "source", *names]
-        )
+        for start in range(0, len(batch), TEXTS_AT_ONCE):
+            part = batch.slice(start, TEXTS_AT_ONCE)
+            rows = [measure(text) for text in part["text"].cast(pa.binary()).to_pylist()]
+            columns = [pa.array(column, pa.int64()) for column in zip(*rows, strict=True)]
+            yield pa.RecordBatch.from_arrays([part["doc_id"], part["lang"], part["source"], *columns], ["doc_id", "lang", "source", *names])
 
 
 def measured(docs: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ four bytes a token, hashed, cut and measured by Spark's own functions.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from array import array
 from collections.abc import Iterator
@@ -14,15 +15,23 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-# Words remembered by one Python worker, about 200 bytes each.
-REMEMBERED_WORDS = 600_000
-# Texts divided into words at a time.
+# Pieces remembered by one Python worker, about 200 bytes each.
+REMEMBERED_PIECES = 300_000
+# Texts held as Python objects at a time.
 TEXTS_AT_ONCE = 256
+# How byte-level vocabularies divide a text before merging bytes.
+SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+# Ranges with characters that the library's Unicode tables, being of another
+# version, may take for a letter or number where this pattern does not.
+_NEWER = regex.compile(
+    "[\u0558\u058b\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\uab6d\U00010000-\U0001e8ff\U0002b73a-\U0010ffff]"
+)
 
 
 def byte_characters() -> list[str]:
@@ -62,51 +71,46 @@ def tokenizer_definition(path: str) -> str:
     return tokenizer.to_str()
 
 
+class Pieces(dict):
+    """Token ids of text pieces, each worked out when it is first asked for."""
+
+    def __init__(self, model: models.BPE) -> None:
+        super().__init__()
+        self.model = model
+        self.letters = dict(enumerate(byte_characters()))
+
+    def __missing__(self, piece: str) -> bytes:
+        spelled = piece.encode().decode("latin-1").translate(self.letters)
+        ids = self[piece] = array("I", [token.id for token in self.model.tokenize(spelled)]).tobytes()
+        return ids
+
+
 class Encoder:
-    """Encodes texts word by word and remembers the ids of words.
+    """Encodes texts piece by piece and remembers the ids of pieces.
 
-    The split pattern always starts a new piece at a single space between two
-    visible characters, so texts may be cut there.  A text in which a space
-    touches other white space is encoded whole.
+    Tokens never reach over the pieces of the split pattern, and most pieces
+    come again and again.  Tokenizers that divide texts in another way, and
+    texts with characters of :data:`_NEWER`, are left to the library as a whole.
     """
 
     def __init__(self, definition: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        # Keys are words without the space before them; a text's first word
-        # has none, and is told apart by a space put before it.  Words with
-        # white space at an end have no value, as texts can't be cut there.
-        self.remembered: dict[str, bytes | None] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in found]
-
-    def _remember(self, words: list[str]) -> None:
-        spelled = [word[1:] if word[:1] == " " else " " + word for word in words]
-        self.remembered.update(zip(words, self._encode(spelled), strict=True))
-        for word in words:
-            inner = word[1:] if word[:1] == " " else word
-            if inner.strip() != inner or not inner:
-                self.remembered[word] = None
+        parts = json.loads(definition)
+        plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+        self.by_piece = parts["normalizer"] is None and plain.items() <= (parts["pre_tokenizer"] or {}).items()
+        self.pieces = Pieces(self.tokenizer.model)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        encoded: list[bytes] = []
-        for start in range(0, len(texts), TEXTS_AT_ONCE):
-            group = texts[start : start + TEXTS_AT_ONCE]
-            divided = [text.split(" ") for text in group]
-            for words in divided:
-                words[0] = " " + words[0]
-            needed = set().union(*divided)
-            missing = needed.difference(self.remembered)
-            if len(self.remembered) + len(missing) > REMEMBERED_WORDS:
-                self.remembered.clear()
-                missing = needed
-            self._remember(list(missing))
-            for text, words in zip(group, divided, strict=True):
-                ids = list(map(self.remembered.__getitem__, words))
-                encoded.append(self._encode([text])[0] if None in ids else b"".join(ids))
+        encoded = []
+        for text in texts:
+            if len(self.pieces) > REMEMBERED_PIECES:
+                self.pieces.clear()
+            if self.by_piece and (text.isascii() or not _NEWER.search(text)):
+                encoded.append(b"".join(map(self.pieces.__getitem__, SPLIT.findall(text))))
+            else:
+                encoded.append(array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes())
         return encoded
 
 
@@ -129,10 +133,10 @@ def token_bytes(definition: str) -> list[bytes]:
     ]
 
 
-def token_starts(text: str, ids: bytes, table: list[bytes]) -> bytes:
-    """The character of ``text`` in which each token begins.  Tokens that
-    share one split character have the same start."""
-    lengths = np.array([len(table[i]) for i in np.frombuffer(ids, "<u4")], np.int64)
+def token_starts(text: str, ids: bytes, table: np.ndarray) -> bytes:
+    """The character of ``text`` in which each token begins, given the bytes in
+    each token id.  Tokens that share one split character have the same start."""
+    lengths = table[np.frombuffer(ids, "<u4")]
     raw = np.frombuffer(text.encode(), np.uint8)
     character = np.cumsum((raw & 0xC0) != 0x80) - 1
     return character[np.cumsum(lengths) - lengths].astype("<u4").tobytes() if len(lengths) else b""
@@ -165,10 +169,13 @@ def starts_of(text: Column, ids: Column, definition: str) -> Column:
 
     @F.arrow_udf(T.BinaryType())
     def locate(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        table = token_bytes(definition)
+        lengths = np.array([len(token) for token in token_bytes(definition)], np.int64)
         for texts, encoded in batches:
-            pairs = zip(texts.to_pylist(), encoded.to_pylist(), strict=True)
-            yield pa.array([token_starts(t or "", i or b"", table) for t, i in pairs], pa.binary())
+            found = []
+            for start in range(0, len(texts), TEXTS_AT_ONCE):
+                pairs = zip(texts.slice(start, TEXTS_AT_ONCE).to_pylist(), encoded.slice(start, TEXTS_AT_ONCE).to_pylist(), strict=True)
+                found += [token_starts(t or "", i or b"", lengths) for t, i in pairs]
+            yield pa.array(found, pa.binary())
 
     return locate(text, ids)
 

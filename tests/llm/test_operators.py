@@ -40,6 +40,25 @@ def definition():
 ODD = [None, "", " ", "\n\n", "a  b \n c", "it's <|endoftext|> é漢🙂 x", "x" * 5000, "one two", "one two"]
 
 
+def begins(own, ids, text):
+    """The character in which each token begins, counted byte by byte."""
+    byte_of = {letter: b for b, letter in enumerate(tokens.byte_characters())}
+    character_of = [i for i, c in enumerate(text) for _ in c.encode()]
+    places, at = [], 0
+    for token in ids:
+        places.append(character_of[at])
+        at += len(bytes(byte_of[c] for c in own.id_to_token(token)))
+    return places
+
+
+def test_every_character_is_encoded_as_by_the_library(definition):
+    own = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoder = tokens.Encoder(definition)
+    for first in range(0, 0x30000, 64):
+        text = "".join(f"a{c}1{c}. {c} " for c in map(chr, range(first, first + 64)) if not "\ud800" <= c <= "\udfff")
+        assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == own.encode(text, add_special_tokens=False).ids, hex(first)
+
+
 def test_encoding_equals_the_library_and_decodes(spark, definition):
     own = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     own.encode_special_tokens = True
@@ -49,7 +68,7 @@ def test_encoding_equals_the_library_and_decodes(spark, definition):
         expected = own.encode(text, add_special_tokens=False)
         assert np.frombuffer(row["ids"], "<u4").tolist() == expected.ids
         assert bytes(row["decoded"]) == text.encode()
-        assert np.frombuffer(row["starts"], "<u4").tolist() == [start for start, _ in expected.offsets] or "a" in text or "t" in text
+        assert np.frombuffer(row["starts"], "<u4").tolist() == begins(own, expected.ids, text)
 
 
 def test_near_duplicates_equal_brute_force(spark):
