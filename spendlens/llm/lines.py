@@ -19,13 +19,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.llm.near_duplicates import MIN_PERCENT, confirmed
-from spendlens.llm.storage import join_measured, ship_package, stored
+from spendlens.llm.storage import free_name, join_measured, ship_package, stored
 from spendlens.llm.words import SHINGLE_WORDS, hashes, mixed
 
 # Shorter lines say too little to call one a copy of another.
 MIN_WORDS = 3
 # Shingles are counted in so many groups, a table of fixed size.
 RARITY_BITS = 18
+COUNTERS_PER_ROW = 1024
 # Lines that share one prefix shingle are split into parts of about this size.
 LINES_PER_PART = 50_000
 TEXTS_AT_ONCE = 256
@@ -35,11 +36,11 @@ _BUCKET_SHIFT = np.uint64(64 - RARITY_BITS)
 _HASH_BITS = np.uint64((1 << 56) - 1)
 
 
-def line_shingles(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+def line_shingles(texts: list[bytes], min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray]:
     """Shingle hashes of many lines, each with the index of its line.
 
     A line with fewer than five words is one shingle; one with fewer than
-    :data:`MIN_WORDS` has none.
+    ``min_words`` has none.
     """
     words = [line.lower().split() for line in texts]
     counts = np.array([len(w) for w in words], np.int64)
@@ -52,7 +53,7 @@ def line_shingles(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
         total[: len(inside)] += np.where(inside, flat[k:], np.uint64(0)) if len(inside) else np.uint64(0)
     place = np.arange(len(flat)) - np.repeat(np.cumsum(counts) - counts, counts)
     size = counts[line]
-    whole = (place <= size - SHINGLE_WORDS) | ((place == 0) & (size >= MIN_WORDS))
+    whole = (place <= size - SHINGLE_WORDS) | ((place == 0) & (size >= min_words))
     return mixed(total[whole]), line[whole]
 
 
@@ -76,29 +77,48 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, texts in _groups(batches):
         found, _ = line_shingles(_lines(texts)[0])
         total += np.bincount((found >> _BUCKET_SHIFT).astype(np.int64), minlength=len(total))
-    used = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used], pa.int64())], ["bucket", "lines"])
+    yield from _packed_counts(total)
+
+
+def _packed_counts(total: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Counts in blocks of many counters, so that few rows are shuffled."""
+    blocks = total.reshape(-1, COUNTERS_PER_ROW)
+    used = np.flatnonzero(blocks.any(axis=1))
+    counts = pa.array([block.tobytes() for block in blocks[used]], pa.binary())
+    yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), counts], ["block", "counts"])
+
+
+def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(1 << RARITY_BITS, np.int64)
+    blocks = total.reshape(-1, COUNTERS_PER_ROW)
+    for batch in batches:
+        for block, counts in zip(batch["block"].to_pylist(), batch["counts"].to_pylist(), strict=True):
+            blocks[block] += np.frombuffer(counts, np.int64)
+    yield from _packed_counts(total)
 
 
 def shingle_counts(texts: DataFrame) -> np.ndarray:
     """Occurrences of shingles by the leading bits of their hash, over the
     whole corpus; the table has 2 ** :data:`RARITY_BITS` entries at any size."""
     counts = np.zeros(1 << RARITY_BITS, np.int64)
-    found = texts.select("text").mapInArrow(_count, "bucket bigint, lines bigint").groupBy("bucket").agg(F.sum("lines"))
-    table = found.toArrow()
-    counts[table[0].to_numpy()] = table[1].to_numpy()
+    schema = "block bigint, counts binary"
+    found = texts.select("text").mapInArrow(_count, schema).repartition("block").mapInArrow(_add_counts, schema)
+    for block, part in found.collect():
+        counts.reshape(-1, COUNTERS_PER_ROW)[block] = np.frombuffer(part, np.int64)
     return counts
 
 
-def ordered_sets(lines: list[bytes], rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def ordered_sets(lines: list[bytes], rarity: np.ndarray, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of each line, rarest first, with their line's index.
 
     ``rarity`` has a class from 0 to 255 for each group of shingles.  It takes
     the place of a hash's leading bits, so sorted values are in rarity order.
     """
-    found, line = line_shingles(lines)
+    found, line = line_shingles(lines, min_words)
     value = (rarity[(found >> _BUCKET_SHIFT).astype(np.int64)].astype(np.uint64) << np.uint64(56)) | (found & _HASH_BITS)
-    order = np.lexsort((value, line))
+    order = np.argsort(value)
+    small = np.uint16 if len(lines) < 1 << 16 else np.int64
+    order = order[np.argsort(line[order].astype(small), kind="stable")]
     value, line = value[order], line[order]
     new = np.ones(len(value), bool)
     new[1:] = (value[1:] != value[:-1]) | (line[1:] != line[:-1])
@@ -110,13 +130,13 @@ def prefix_length(size: np.ndarray) -> np.ndarray:
     return size - -(-size * MIN_PERCENT // 100) + 1
 
 
-def line_sets(texts: DataFrame, rarity: np.ndarray) -> DataFrame:
+def line_sets(texts: DataFrame, rarity: np.ndarray, min_words: int = MIN_WORDS) -> DataFrame:
     """doc_id, line, two halves of a hash of the set, its size and prefix."""
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in _groups(batches):
             lines, text, place = _lines(texts)
-            value, line = ordered_sets(lines, rarity)
+            value, line = ordered_sets(lines, rarity, min_words)
             if not len(value):
                 continue
             starts = np.flatnonzero(np.diff(line, prepend=-1))
@@ -146,7 +166,7 @@ def full_sets(texts: DataFrame) -> DataFrame:
             nodes, sets = [], []
             for doc, text, wanted in rows:
                 lines = text.split(b"\n")
-                found, line = line_shingles([lines[at] for at in wanted])
+                found, line = line_shingles([lines[at] for at in wanted], 1)
                 for i, at in enumerate(wanted):
                     nodes.append({"doc_id": doc, "line": at})
                     sets.append(np.unique(found[line == i]).view(np.int64))
@@ -187,17 +207,17 @@ def rarity_classes(counts: np.ndarray) -> np.ndarray:
     return np.minimum(np.log2(counts + 1) * 4, 255).astype(np.uint8)
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """(doc_id, line) of every line that is similar to an earlier one.
 
     Lines are numbered from 0 within their text.  A null text has no lines.
-    Lines of one or two words are never listed, even when they repeat exactly:
-    most are ends of wrapped sentences.
+    Lines of fewer than ``min_words`` words are never listed, even when they
+    repeat exactly: most are ends of wrapped sentences.  1 lists them too.
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     counts = shingle_counts(texts)
-    sets = stored(line_sets(texts, rarity_classes(counts)), "line-sets")
+    sets = stored(line_sets(texts, rarity_classes(counts), min_words), "line-sets")
     at = F.struct("doc_id", "line").alias("at")
     key = ["key1", "key2", "size"]
     firsts = sets.select(*key, "prefix", at).groupBy(*key).agg(F.min(F.struct("at", "prefix")).alias("_first"))
@@ -225,20 +245,18 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     return copies.union(similar).distinct().select("at.doc_id", "at.line")
 
 
-def without_repeated_lines(docs: DataFrame) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, listed: str = "removed_lines", min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with repeated lines cut from ``text`` and listed, ascending, in
-    ``removed_lines`` (empty where none are).
+    the column ``listed`` (empty where none are), which replaces any such one.
 
-    Lines of one or two words always stay, even when they repeat exactly.
-    Other columns and the order of lines stay.  A text that loses all its
-    lines becomes empty; a null text stays null.
+    Lines of fewer than ``min_words`` words always stay, even when they repeat
+    exactly.  Other columns and the order of lines stay.  A text that loses all
+    its lines becomes empty; a null text stays null.
     """
-    removed = repeated_lines(docs).groupBy("doc_id").agg(F.sort_array(F.collect_list("line")).alias("_removed"))
-    joined = join_measured(docs.drop("removed_lines"), stored(removed, "removed"), ["doc_id"], "left", 32 + 4 * F.size("_removed"))
-    kept = F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("_removed", i))
-    return joined.withColumns(
-        {
-            "text": F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),
-            "removed_lines": F.coalesce("_removed", F.array().cast("array<int>")),
-        }
-    ).drop("_removed")
+    own = docs.drop(listed)
+    name = free_name(own, "_removed")
+    removed = repeated_lines(docs, min_words).groupBy("doc_id").agg(F.sort_array(F.collect_list("line")).alias(name))
+    joined = join_measured(own, stored(removed, "removed"), ["doc_id"], "left", 32 + 4 * F.size(name))
+    kept = F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains(name, i))
+    text = F.when(F.col(name).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    return joined.withColumns({"text": text, listed: F.coalesce(name, F.array().cast("array<int>"))}).drop(name)
