@@ -20,16 +20,15 @@ from pyspark.sql import functions as F
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-# Buckets of a sketch for each unit of a measure: quantiles are exact to 1/200.
-BUCKETS_PER_UNIT = 200
+# A group's usual values of a measure end where so wide a stretch above them is
+# next to empty.  Documents beyond that stretch are rejected.
+STRETCHES = {"symbols_per_word": 0.2, "word_length": 0.8, "dup_line_share": 0.3, "repeat_share": 0.4}
+EMPTY_SHARE = 0.002
+# Buckets of a sketch in each stretch: limits are exact to a hundredth of it.
+BUCKETS = 100
+# The limits of a language count as much as so many documents of a group.
+LANGUAGE_WEIGHT = 100
 TEXTS_AT_ONCE = 256
-# Groups with fewer documents use the merged sketch of their language.
-MIN_GROUP = 200
-# A measure may exceed its median by this many distances from first quartile to
-# median, and by the margin beside its name where that is close to nothing.
-# Both quantiles stay among the good documents while fewer than half are bad.
-RANGES = 13.0
-MARGINS = {"symbols_per_word": 0.3, "word_length": 3.0, "dup_line_share": 0.3, "repeat_share": 0.4}
 
 _SYMBOLS = b"#*$%&|<>"
 _SPACES = b" \t\n\v\f\r"
@@ -105,42 +104,47 @@ def base_failed() -> Column:
 def sketches(counts: DataFrame) -> DataFrame:
     """Sketch rows (lang, source, measure, bucket, rows) of measured documents
     that pass the plain rules.  Merge sketches by summing ``rows``."""
-    values = F.array(*(F.struct(F.lit(name).alias("measure"), ratio.alias("value")) for name, ratio in _ratios().items()))
+    values = F.array(*(F.struct(F.lit(name).alias("measure"), F.floor(ratio / STRETCHES[name] * BUCKETS).alias("bucket")) for name, ratio in _ratios().items()))
     return (
         counts.where(~base_failed())
         .select("lang", "source", F.inline(values))
-        .groupBy("lang", "source", "measure", F.floor(F.col("value") * BUCKETS_PER_UNIT).alias("bucket"))
+        .groupBy("lang", "source", "measure", "bucket")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
 
 
-def _lower_half(sketch: DataFrame, by: list[str]) -> DataFrame:
+def _usual_end(sketch: DataFrame, by: list[str]) -> DataFrame:
+    """Where the usual values of each group end, as the bucket after the first
+    near-empty stretch from the median on.  Bad documents beyond such a stretch
+    don't move it while they are fewer than half."""
     group = Window.partitionBy(*by, "measure")
     merged = sketch.groupBy(*by, "measure", "bucket").agg(F.sum("rows").alias("rows"))
-    ranked = merged.select(
-        *by, "measure", "bucket", F.sum("rows").over(group.orderBy("bucket")).alias("upto"), F.sum("rows").over(group).alias("size")
+    counted = merged.select(
+        *by,
+        "measure",
+        "bucket",
+        F.sum("rows").over(group.orderBy("bucket")).alias("upto"),
+        F.coalesce(F.sum("rows").over(group.orderBy("bucket").rangeBetween(1, BUCKETS)), F.lit(0)).alias("beyond"),
+        F.sum("rows").over(group).alias("size"),
+    )
+    ends = (F.col("upto") >= 0.5 * F.col("size")) & (F.col("beyond") < EMPTY_SHARE * F.col("size"))
+    return counted.groupBy(*by, "measure").agg(
+        (F.min(F.when(ends, F.col("bucket"))) + BUCKETS + 1).alias("end"), F.max("size").alias("size")
     )
-
-    def at(share: float) -> Column:
-        return F.min(F.when(F.col("upto") >= F.col("size") * share, F.col("bucket"))) / BUCKETS_PER_UNIT
-
-    return ranked.groupBy(*by, "measure").agg(at(0.25).alias("low"), at(0.5).alias("middle"), F.max("size").alias("size"))
 
 
 def thresholds(sketch: DataFrame) -> DataFrame:
     """One row per (lang, source) with the highest accepted value of each
-    measure, from the group's own sketch or, for small groups, its language's."""
-    own = _lower_half(sketch, ["lang", "source"])
-    wider = _lower_half(sketch, ["lang"]).select(
-        F.col("lang").alias("_lang"), F.col("measure").alias("_measure"), F.col("low").alias("_low"), F.col("middle").alias("_middle")
-    )
+    measure: the mean of the group's own limit and its language's, which
+    weighs as much as :data:`LANGUAGE_WEIGHT` documents."""
+    own = _usual_end(sketch, ["lang", "source"])
+    wider = _usual_end(sketch, ["lang"]).select(F.col("lang").alias("_lang"), F.col("measure").alias("_measure"), F.col("end").alias("_end"))
     both = own.join(wider, own["lang"].eqNullSafe(wider["_lang"]) & (own["measure"] == wider["_measure"]))
-    small = F.col("size") < MIN_GROUP
-    low, middle = (F.when(small, F.col(f"_{name}")).otherwise(F.col(name)) for name in ("low", "middle"))
-    margin = F.create_map(*(F.lit(x) for pair in MARGINS.items() for x in pair))[F.col("measure")]
-    limit = (middle + F.greatest(F.lit(RANGES) * (middle - low), margin)).alias("limit")
-    wide = both.select("lang", "source", "measure", limit).groupBy("lang", "source")
-    return wide.agg(*(F.max(F.when(F.col("measure") == name, F.col("limit"))).alias(f"max_{name}") for name in MARGINS))
+    mean = (F.col("size") * F.col("end") + LANGUAGE_WEIGHT * F.col("_end")) / (F.col("size") + LANGUAGE_WEIGHT)
+    wide = both.select("lang", "source", "measure", mean.alias("limit")).groupBy("lang", "source")
+    return wide.agg(
+        *(F.max(F.when(F.col("measure") == name, F.col("limit") * width / BUCKETS)).alias(f"max_{name}") for name, width in STRETCHES.items())
+    )
 
 
 def apply_rules(counts: DataFrame, limits: DataFrame) -> DataFrame:
