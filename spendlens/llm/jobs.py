@@ -88,7 +88,7 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    placed = stored(sharding.place(rows, sharding.balanced_tree(SHARDS), new_shard=SHARDS), "shards")
+    placed = stored(sharding.place(rows, SHARDS), "shards")
     return sharding.with_slots(placed, ["doc_id", "size", "text_crc32"])
 
 

@@ -135,7 +135,7 @@ def training_sample(labelled: DataFrame) -> list[tuple[str, str]]:
     Rows with the lowest hash of ``doc_id`` are taken, and of each a stretch of
     :data:`SAMPLE_CHARS` characters that begins anywhere in the text.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).withColumn("_hash", F.xxhash64("doc_id"))
+    usable = labelled.select("doc_id", "text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).withColumn("_hash", F.xxhash64("doc_id"))
     lowest = Window.partitionBy("lang").orderBy("_hash")
     taken = usable.select("lang", "_hash").withColumn("_place", F.row_number().over(lowest)).where(F.col("_place") <= TEXTS_PER_LANGUAGE)
     limits = stored(taken.groupBy("lang").agg(F.max("_hash").alias("_most")), "samples")
@@ -150,16 +150,15 @@ def training_sample(labelled: DataFrame) -> list[tuple[str, str]]:
     return [(row["text"], row["lang"]) for row in rows]
 
 
-def fit(labelled: DataFrame) -> Network:
-    """Train on a bounded sample of ``labelled`` (doc_id, text, lang)."""
+def fit(labelled: DataFrame) -> Network | None:
+    """Train on a bounded sample of ``labelled`` (doc_id, text, lang); None if
+    no labelled text has a letter."""
     pairs = training_sample(labelled)
-    if not pairs:
-        raise ValueError("no labelled text with a letter to learn languages from")
-    return train(*map(list, zip(*pairs, strict=True)))
+    return None if not pairs else train(*map(list, zip(*pairs, strict=True)))
 
 
-def _scores(net: Network, texts: list[bytes | None]) -> tuple[list[str], list[float]]:
-    cut = [windows_of(text) for text in texts if text]
+def _scores(net: Network | None, texts: list[bytes | None]) -> tuple[list[str], list[float]]:
+    cut = [windows_of(text) for text in texts if text and net]
     if not cut:
         return [UNDETERMINED] * len(texts), [0.0] * len(texts)
     windows = np.concatenate(cut)
@@ -173,10 +172,11 @@ def _scores(net: Network, texts: list[bytes | None]) -> tuple[list[str], list[fl
     return [lang for lang, _ in pairs], [score for _, score in pairs]
 
 
-def identify(docs: DataFrame, net: Network) -> DataFrame:
+def identify(docs: DataFrame, net: Network | None) -> DataFrame:
     """doc_id, ``lang_pred`` and ``score`` (0 to 1) of every document.
 
-    Null texts and texts without a letter are ``und`` with score 0.
+    Null texts and texts without a letter are ``und`` with score 0, and so are
+    all texts where no language was learned.
     """
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

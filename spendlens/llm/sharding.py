@@ -39,6 +39,18 @@ def with_new_shard(tree: Tree, shard: int, weight: float = 1.0) -> Tree:
     return {**tree, f"region-of-{shard}": {f"rack-of-{shard}": {shard: weight}}}
 
 
+def tree_for(shards: int, first: int = 16) -> Tree:
+    """The tree for any number of shards in a store that began with ``first``.
+
+    Shards added since then have regions of their own, so that one more shard
+    takes documents only into itself, time after time.
+    """
+    tree = balanced_tree(min(shards, first))
+    for shard in range(first, shards):
+        tree = with_new_shard(tree, shard)
+    return tree
+
+
 def weight_of(branch: Tree | float) -> float:
     return sum(map(weight_of, branch.values())) if isinstance(branch, dict) else branch
 
@@ -59,12 +71,11 @@ def shard_of(key: Column, tree: Tree, path: str = "") -> Column:
     return reduce(lambda rest, i: F.when(winner == i, ends[i]).otherwise(rest), range(len(ends) - 1), ends[-1])
 
 
-def place(docs: DataFrame, tree: Tree, new_shard: int | None = None, key: str = "doc_id") -> DataFrame:
+def place(docs: DataFrame, shards: int, first: int = 16, key: str = "doc_id") -> DataFrame:
     """``docs`` with ``shard``, and ``grown_shard``: where each document would
-    be with one more shard (null if none is named).  A null key is a key."""
+    be with one more shard.  A null key is a key.  See :func:`tree_for`."""
     text = F.coalesce(F.col(key).cast("string"), F.lit(""))
-    grown = shard_of(text, with_new_shard(tree, new_shard)) if new_shard is not None else F.lit(None).cast("int")
-    return docs.withColumns({"shard": shard_of(text, tree), "grown_shard": grown})
+    return docs.withColumns({"shard": shard_of(text, tree_for(shards, first)), "grown_shard": shard_of(text, tree_for(shards + 1, first))})
 
 
 def with_slots(placed: DataFrame, order: list[str]) -> DataFrame:

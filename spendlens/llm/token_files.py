@@ -32,10 +32,10 @@ from spendlens.llm.tokens import encoder, ids_of
 
 MAGIC = b"TOKZ1"
 END_ID = 0
-# The dictionary is trained on at most so many documents of at most so many
-# bytes of text; long documents compress well without one.
+# The dictionary is trained on the first characters of at most so many
+# documents.
 SAMPLE_DOCUMENTS = 1_000
-SAMPLE_BYTES = 8_000
+SAMPLE_CHARS = 4_000
 DICTIONARY_BYTES = 64 * 1024
 FILE_BYTES = 64 * 1024 * 1024
 _ENTRY = 5
@@ -44,8 +44,9 @@ _FILES = "file string, first_doc bigint, documents bigint, ids bigint"
 
 def train_dictionary(docs: DataFrame, definition: str) -> bytes:
     """A zstandard dictionary from the id arrays of a bounded sample, the
-    short documents with the lowest hashes; empty if they are too few."""
-    short = docs.where(F.octet_length("text") <= SAMPLE_BYTES).withColumn("_hash", F.xxhash64("doc_id"))
+    beginnings of the documents with the lowest hashes; empty if they are too
+    few."""
+    short = docs.withColumns({"text": F.substring("text", 1, SAMPLE_CHARS), "_hash": F.xxhash64("doc_id")})
     lowest = short.select("_hash").orderBy("_hash").limit(SAMPLE_DOCUMENTS).agg(F.max("_hash")).first()[0]
     if lowest is None:
         return b""
@@ -61,6 +62,10 @@ def _dictionary_hash(dictionary: bytes) -> bytes:
 
 
 def _folder(path: str) -> tuple[fs.FileSystem, str]:
+    """The store and folder of an address as Spark writes it."""
+    for spark_name, arrow_name in (("s3a://", "s3://"), ("s3n://", "s3://"), ("dbfs:/", "/dbfs/")):
+        if path.startswith(spark_name):
+            path = arrow_name + path.removeprefix(spark_name)
     return fs.FileSystem.from_uri(path)
 
 

@@ -158,6 +158,19 @@ def test_quality_counts_and_adaptive_limit(spark):
     assert {r["doc_id"] for r in rows if not r["kept"]} == {300, 301, 302}
 
 
+def test_limits_follow_each_source(spark):
+    # Made-up documents: symbols are usual in one source and rare in the other.
+    texts = [" ".join(w + "#" * (i % 2) for w in words(i, 80)) for i in range(400)]
+    ship_package(spark)
+    rows = [(i, t, "en", "code" if i % 2 else "prose", len(t)) for i, t in enumerate(texts)]
+    rows += [(900, texts[1], "en", "prose", 1), (901, texts[0].replace(" ", "## "), "en", "code", 1), (902, texts[0].replace(" ", "#### "), "en", "code", 1)]
+    counts = stored(quality.measured(spark.createDataFrame(rows, SCHEMA)), "test")
+    limits = quality.thresholds(quality.sketches(counts))
+    found = {r["source"]: r["max_symbols_per_word"] for r in limits.collect()}
+    assert found["prose"] < found["code"]
+    assert {r["doc_id"] for r in quality.apply_rules(counts, limits).collect() if not r["kept"]} == {900, 901, 902}
+
+
 @pytest.mark.parametrize("bad", [120, 12])
 def test_many_bad_documents_do_not_raise_the_limit(spark, bad):
     # Made-up documents: in the first ones every word carries symbols.
@@ -220,7 +233,11 @@ def test_chat_reads_back_control_strings(spark):
 
 def test_new_shard_takes_documents_only_into_itself(spark):
     docs = spark.range(4000).withColumnRenamed("id", "doc_id")
-    placed = stored(sharding.place(docs, sharding.balanced_tree(16), new_shard=16), "test")
+    steps = [{r["doc_id"]: (r["shard"], r["grown_shard"]) for r in sharding.place(docs, n).collect()} for n in range(16, 21)]
+    for shard, (now, then) in enumerate(zip(steps, steps[1:], strict=False), 16):
+        assert all(now[doc][1] == then[doc][0] for doc in now)
+        assert {after for before, after in now.values() if after != before} == {shard}
+    placed = stored(sharding.place(docs, 16), "test")
     rows = sharding.with_slots(placed, ["doc_id"]).collect()
     assert {r["grown_shard"] for r in rows if r["grown_shard"] != r["shard"]} == {16}
     for shard in range(16):
