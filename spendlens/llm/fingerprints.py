@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -104,6 +105,39 @@ def distinct_of(a: Column) -> Column:
     return _pairwise(lambda x, _: distinct_count(x), a, a)
 
 
+def compared(rows: DataFrame, text: str, others: list[str]) -> DataFrame:
+    """``rows`` with fingerprints in the place of their text columns.
+
+    Adds ``fingerprint`` and ``distinct_shingles`` of the column ``text`` and,
+    for each column ``c`` of ``others``, ``c_fingerprint``, the likeness
+    ``near_c`` and ``kept_in_c``, the part of the text's shingles found in c.
+    Null counts as empty text.
+    """
+    kept = [field for field in rows.schema if field.name not in (text, *others)]
+    names = [("fingerprint", T.StringType()), ("distinct_shingles", T.DoubleType())]
+    for other in others:
+        names += [(f"{other}_fingerprint", T.StringType()), (f"near_{other}", T.DoubleType()), (f"kept_in_{other}", T.DoubleType())]
+    schema = T.StructType([*kept, *(T.StructField(name, kind) for name, kind in names)])
+
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Neighbouring rows often have a text in common.
+        recent = lru_cache(maxsize=4)(sketch)
+        for batch in batches:
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.slice(start, TEXTS_AT_ONCE)
+                found = []
+                for own, *versions in zip(*(part[c].cast(pa.binary()).to_pylist() for c in (text, *others)), strict=True):
+                    first = recent(own)
+                    row = [packed(first), distinct_count(first)]
+                    for version in map(recent, versions):
+                        row += [packed(version), resemblance(first, version), containment(first, version)]
+                    found.append(row)
+                columns = [pa.array(c) for c in zip(*found, strict=True)]
+                yield pa.RecordBatch.from_arrays([*(part[f.name] for f in kept), *columns], schema.names)
+
+    return rows.mapInArrow(of, schema)
+
+
 def merge_all(fingerprints: DataFrame, by: list[str], column: str = "fingerprint") -> DataFrame:
     """One fingerprint for each group of the ``by`` columns.
 

@@ -253,3 +253,33 @@ def test_fingerprints_estimate_and_merge():
     assert abs(fingerprints.distinct_count(half) / 2996 - 1) < 0.25
     assert fingerprints.resemblance(fingerprints.sketch(None), fingerprints.sketch(b" ")) == 1
     assert (fingerprints.merged(half, whole) == whole).all()
+
+
+def test_fingerprint_columns_equal_plain_sketches(spark):
+    texts = [*ODD, " ".join(words(7, 900)), " ".join(words(7, 450) + words(8, 450))]
+    rows = [(i, t, texts[i - 1]) for i, t in enumerate(texts)]
+    ship_package(spark)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, other string")
+    prints = docs.select("doc_id", fingerprints.fingerprint(F.col("text")).alias("a"), fingerprints.fingerprint(F.col("other")).alias("b"))
+    a, b = F.col("a"), F.col("b")
+    measured = stored(prints, "test").select(
+        "doc_id", "a", fingerprints.distinct_of(a), "b", fingerprints.resemblance_of(a, b), fingerprints.containment_of(a, b)
+    )
+    found = {r["doc_id"]: tuple(r) for r in fingerprints.compared(docs, "text", ["other"]).collect()}
+    assert found == {r["doc_id"]: tuple(r) for r in measured.collect()}
+    for i, text, other in rows:
+        own, beside = (fingerprints.sketch((t or "").encode()) for t in (text, other))
+        assert found[i][1:3] == (fingerprints.packed(own), fingerprints.distinct_count(own))
+        assert found[i][4:] == (fingerprints.resemblance(own, beside), fingerprints.containment(own, beside))
+
+
+def test_merged_fingerprints_are_those_of_all_parts(spark):
+    parts = [" ".join(words(i, 200)) for i in range(12)] + [None, ""]
+    ship_package(spark)
+    docs = spark.createDataFrame([(i % 3, t) for i, t in enumerate(parts)] + [(9, None)], "source long, text string")
+    prints = docs.select("source", fingerprints.fingerprint(F.col("text")).alias("fingerprint"))
+    found = {r["source"]: r["fingerprint"] for r in fingerprints.merge_all(stored(prints, "test"), ["source"]).collect()}
+    for source in (0, 1, 2, 9):
+        sketches = [fingerprints.sketch((t or "").encode()) for i, t in enumerate(parts) if i % 3 == source]
+        every = np.unique(np.concatenate([*sketches, np.array([], "<u4")]))[: fingerprints.SKETCH]
+        assert found[source] == fingerprints.packed(every)
