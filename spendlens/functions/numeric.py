@@ -22,3 +22,17 @@ def money(c: Column | str) -> Column:
     """An exact decimal sum reported as a double."""
     c = F.col(c) if isinstance(c, str) else c
     return c.cast("double")
+
+
+def nearest(numerator: Column, denominator: Column) -> Column:
+    """``numerator / denominator`` of whole decimals rounded to the nearest
+    whole number, halves to even, exactly.  The denominator is positive.
+
+    The remainder is compared with half the denominator, as a decimal quotient
+    cut after some places can look like a half that it is not.
+    """
+    whole = "decimal(38,0)"
+    rest = F.pmod(numerator.cast(whole), denominator.cast(whole))
+    floor = ((numerator - rest) / denominator).cast(whole)
+    up = (2 * rest > denominator) | ((2 * rest == denominator) & (floor % 2 != 0))
+    return (floor + F.when(up, 1).otherwise(0)).cast(whole)

@@ -50,3 +50,16 @@ def title_case(c: Column | str) -> Column:
     """
     spaced = F.regexp_replace(_col(c), r"(\P{L})", "$1 ")
     return F.regexp_replace(F.initcap(spaced), r"(\P{L}) ", "$1")
+
+
+def single_spaced(c: Column | str) -> Column:
+    """Stripped text with every run of white space as one space."""
+    return F.regexp_replace(strip_ws(c), f"[{WHITE_SPACE}]+", " ")
+
+
+def merchant_name(c: Column | str) -> Column:
+    """The merchant in a raw descriptor: upper case, up to the first later word
+    that is MEMO or holds ``#`` or a digit.  ``Strmflix 800-555-0199`` gives
+    ``STRMFLIX``; null and blank text give null."""
+    words = F.upper(single_spaced(c))
+    return F.nullif(F.regexp_replace(words, r" (MEMO(?= |$)|[^ #0-9]*+[#0-9]).*$", ""), F.lit(""))

@@ -400,3 +400,73 @@ UNION_STATEMENTS_SQL = """
 SELECT ledger_id, date, description, amount, account, NULL::VARCHAR AS memo FROM card_stmt_north
 UNION ALL
 SELECT ledger_id, date, description, amount, NULL::VARCHAR AS account, memo FROM card_stmt_coast"""
+
+_MERCHANT = (
+    f"nullif(regexp_replace(upper(regexp_replace({_strip('description')}, '{_WS}+', ' ', 'g')), "
+    "' (MEMO( .*)?|[^ #0-9]*[#0-9].*)$', ''), '')"
+)
+RECURRING_CHARGES_SQL = _with(
+    f"""SELECT ledger_id, merchant, min(month) AS first_month, max(month) AS last_month, count(*)::INT AS months,
+       arg_min(amount, month) AS first_amount, arg_max(amount, month) AS last_amount, sum(amount)::DOUBLE AS total_spend,
+       arg_max(category, month) AS category, arg_max(spend_type, month) AS spend_type
+FROM (
+  SELECT *, sum(starts) OVER (PARTITION BY ledger_id, merchant ORDER BY month) AS series FROM (
+    SELECT *, CASE WHEN lag(month) OVER w = month - INTERVAL 1 MONTH
+                    AND abs(amount - lag(amount) OVER w) * 5 <= lag(amount) OVER w THEN 0 ELSE 1 END AS starts
+    FROM (
+      SELECT ledger_id, merchant, date_trunc('month', date)::DATE AS month, min(amount) AS amount,
+             min(category) AS category, min(spend_type) AS spend_type
+      FROM (SELECT *, {_MERCHANT} AS merchant FROM enriched WHERE amount > 0)
+      WHERE merchant IS NOT NULL GROUP BY 1, 2, 3 HAVING count(*) = 1
+    ) WINDOW w AS (PARTITION BY ledger_id, merchant ORDER BY month)
+  )
+) GROUP BY ledger_id, merchant, series HAVING count(*) >= 3"""
+)
+
+
+def _nearest(a: str, b: str) -> str:
+    """a / b of whole numbers to the nearest, halves to even; b is positive."""
+    rest = f"((({a}) % ({b}) + ({b})) % ({b}))"
+    floor = f"((({a}) - {rest}) // ({b}))"
+    return f"({floor} + CASE WHEN 2 * {rest} > ({b}) OR (2 * {rest} = ({b}) AND {floor} % 2 <> 0) THEN 1 ELSE 0 END)"
+
+
+EXPLAIN_MONTH_CHANGE_SQL = _with(
+    f"""SELECT ledger_id, category, s0 / 100.0 AS previous_spend, s1 / 100.0 AS latest_spend, (s1 - s0) / 100.0 AS change,
+       by_count / 100.0 AS count_effect, (s1 - s0 - by_count) / 100.0 AS price_effect
+FROM (
+  SELECT *, CASE WHEN n0 = 0 THEN s1 - s0 ELSE {_nearest('(n1 - n0) * s0', 'greatest(n0, 1)')} END AS by_count
+  FROM (
+    SELECT e.ledger_id, e.category,
+           coalesce(sum((amount * 100)::HUGEINT) FILTER (WHERE e.date < latest), 0)::HUGEINT AS s0,
+           coalesce(sum((amount * 100)::HUGEINT) FILTER (WHERE e.date >= latest), 0)::HUGEINT AS s1,
+           count(*) FILTER (WHERE e.date < latest) AS n0, count(*) FILTER (WHERE e.date >= latest) AS n1
+    FROM enriched e JOIN (
+      SELECT ledger_id, months[1] AS latest, months[2] AS previous
+      FROM (SELECT ledger_id, list(year_month ORDER BY year_month DESC) AS months FROM retained GROUP BY 1) WHERE len(months) > 1
+    ) m ON e.ledger_id = m.ledger_id AND date_trunc('month', e.date)::DATE IN (latest, previous)
+    GROUP BY 1, 2
+  )
+)""",
+    monthly=True,
+)
+PEER_COMPARISON_SQL = _with(
+    f"""SELECT ledger_id, kind, category, share / 100.0 AS pct_of_total, count(*) OVER g AS peers,
+       median(share) OVER g / 100.0 AS peer_median, rank() OVER (PARTITION BY kind, category ORDER BY share) - 1 AS peers_below
+FROM (
+  SELECT m.ledger_id, m.kind, c.category, {_nearest('coalesce(s.cents, 0) * 10000', 'm.total')} AS share
+  FROM members m JOIN (SELECT DISTINCT kind, category FROM sums JOIN members USING (ledger_id)) c USING (kind)
+  LEFT JOIN sums s ON s.ledger_id = m.ledger_id AND s.category = c.category
+)
+WINDOW g AS (PARTITION BY kind, category)"""
+).replace(
+    "\nSELECT ledger_id, kind",
+    """,
+sums AS (SELECT ledger_id, category, sum((amount * 100)::HUGEINT)::HUGEINT AS cents FROM enriched GROUP BY 1, 2),
+members AS (
+  SELECT ledger_id, kind, total
+  FROM (SELECT ledger_id, sum(cents)::HUGEINT AS total FROM sums GROUP BY 1) JOIN ledgers USING (ledger_id) WHERE total > 0
+)
+SELECT ledger_id, kind""",
+    1,
+)

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from spendlens.plans import forecasting, ledger, duckdb_sql, statements
+from spendlens.plans import duckdb_sql, forecasting, insights, ledger, statements
 from tests.conftest import assert_same_rows
 
 TABLES = ("ledger_txns", "card_stmt_north", "card_stmt_coast", "merchant_rules", "ledgers")
@@ -28,6 +28,7 @@ JOBS = {
         n: getattr(forecasting, n)
         for n in "feature_matrix chronological_split chronological_split_shared_cutoff correlation_matrix collinear_pairs".split()
     },
+    **{n: getattr(insights, n) for n in "recurring_charges explain_month_change peer_comparison".split()},
     "union_statements": statements.union_statements,
 }
 FOLDERS = ("sf0.01", "odd")
