@@ -26,12 +26,17 @@ CAPACITY = 1024
 END_ID = 2
 
 
+def piece_ends(length: int, capacity: int = CAPACITY) -> range:
+    """Where the pieces of ``length`` tokens end: all but the first are full."""
+    return range((length - 1) % capacity + 1, length + 1, capacity)
+
+
 def token_pieces(docs: DataFrame, definition: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
     """doc_id, piece, start, length and ids of every document's pieces.
 
     A document is its token ids and ``end_id``; a null text is empty.  One
-    longer than ``capacity`` is cut into pieces of that length and a last,
-    shorter one.  ``ids`` are little-endian unsigned 32-bit integers.
+    longer than ``capacity`` is cut into pieces of that length, of which only
+    the first may be shorter.  ``ids`` are little-endian unsigned 32-bit integers.
     """
     ship_package(docs.sparkSession)
     end = np.array([end_id], "<u4").tobytes()
@@ -42,9 +47,9 @@ def token_pieces(docs: DataFrame, definition: str, capacity: int = CAPACITY, end
                 part = batch.slice(start, 1024)
                 encoded = encoder(definition).encode([text or "" for text in part["text"].to_pylist()])
                 rows = [
-                    (doc, at // capacity, at, ids[4 * at : 4 * (at + capacity)])
+                    (doc, piece, max(stop - capacity, 0), ids[4 * max(stop - capacity, 0) : 4 * stop])
                     for doc, ids in zip(part["doc_id"].to_pylist(), (ids + end for ids in encoded), strict=True)
-                    for at in range(0, len(ids) // 4, capacity)
+                    for piece, stop in enumerate(piece_ends(len(ids) // 4, capacity))
                 ]
                 doc, piece, at, ids = zip(*rows, strict=True)
                 columns = [pa.array(doc, pa.int64()), pa.array(piece, pa.int32()), pa.array(at, pa.int64()), pa.array(ids, pa.binary())]

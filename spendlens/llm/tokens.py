@@ -9,6 +9,7 @@ from __future__ import annotations
 import base64
 import json
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -27,6 +28,10 @@ REMEMBERED_PIECES = 300_000
 TEXTS_AT_ONCE = 256
 # How byte-level vocabularies divide a text before merging bytes.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+# The same for texts of ASCII characters only, which is much faster.
+ASCII_SPLIT = re.compile(
+    r" ?[A-Za-z]+|'(?:s|t|re|ve|m|ll|d)| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"
+)
 # Ranges with characters that the library's Unicode tables, being of another
 # version, may take for a letter or number where this pattern does not.
 _NEWER = regex.compile(
@@ -107,8 +112,10 @@ class Encoder:
         for text in texts:
             if len(self.pieces) > REMEMBERED_PIECES:
                 self.pieces.clear()
-            if self.by_piece and (text.isascii() or not _NEWER.search(text)):
-                encoded.append(b"".join(map(self.pieces.__getitem__, SPLIT.findall(text))))
+            ascii_only = text.isascii()
+            if self.by_piece and (ascii_only or not _NEWER.search(text)):
+                pieces = (ASCII_SPLIT if ascii_only else SPLIT).findall(text)
+                encoded.append(b"".join(map(self.pieces.__getitem__, pieces)))
             else:
                 encoded.append(array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes())
         return encoded

@@ -6,7 +6,7 @@ from __future__ import annotations
 import os
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -206,6 +206,24 @@ def test_packing_places_every_piece_once(spark, definition):
     assert len(bins) <= sum(r["length"] for r in rows) / 1024 * 1.1 + 1
 
 
+def test_only_the_first_piece_of_a_document_may_be_shorter(spark, definition):
+    texts = [" ".join(words(7, 2000)), "one two", ""]
+    own = [np.frombuffer(ids, "<u4").tolist() + [2] for ids in tokens.Encoder(definition).encode(texts)]
+    rows = packing.token_pieces(table(spark, texts), definition).orderBy("doc_id", "piece").collect()
+    for doc, ids in enumerate(own):
+        pieces = [r for r in rows if r["doc_id"] == doc]
+        assert [r["piece"] for r in pieces] == list(range(-(-len(ids) // 1024)))
+        assert all(r["length"] == 1024 for r in pieces[1:])
+        assert [r["start"] for r in pieces] == [sum(r["length"] for r in pieces[:i]) for i in range(len(pieces))]
+        assert [i for r in pieces for i in np.frombuffer(r["ids"], "<u4").tolist()] == ids
+    assert len(own[0]) > 2048 and len(own[0]) % 1024
+
+
+def test_ascii_texts_are_divided_like_all_others():
+    for text in map("".join, product(" \n\x1cas'r1!_", repeat=4)):
+        assert tokens.ASCII_SPLIT.findall(text) == tokens.SPLIT.findall(text)
+
+
 def test_two_pieces_replace_the_smallest():
     planned = packing.plan({6: 1, 3: 1, 2: 2}, capacity=10)
     first = Counter(length for length, low, high, sequence, _ in planned for n in range(low, high) if sequence + n - low == 0)
