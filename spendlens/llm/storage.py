@@ -6,6 +6,7 @@ import os
 import shutil
 import tempfile
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ from spendlens.session import sub_dir
 
 # Largest table, in estimated bytes, that is sent whole to every executor.
 BROADCAST_BYTES = 64 * 1024 * 1024
+# The same where the other side holds whole texts, which take much more disk
+# to shuffle than such a table takes memory.
+BROADCAST_BYTES_TO_TEXTS = 256 * 1024 * 1024
 
 
 # Applications whose executors have been sent this package.
@@ -33,13 +37,27 @@ def ship_package(spark: SparkSession) -> None:
         _shipped.add(application)
 
 
+# Folders that stored() wrote, by the table read from them.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a new folder in the shared working folder and read
     back, so that several later steps use it and a lost executor costs one
     read instead of the whole lineage."""
     path = sub_dir(df.sparkSession, "llm", f"{name}-{uuid4().hex}")
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete the files of a table from :func:`stored`.  All that was made from
+    it must be stored by then."""
+    spark = table.sparkSession
+    folder = spark._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def free_name(df: DataFrame, name: str) -> str:
@@ -51,13 +69,13 @@ def free_name(df: DataFrame, name: str) -> str:
 
 
 def join_measured(
-    left: DataFrame, small: DataFrame, on: list[str], how: str, row_bytes: Column | int = 32
+    left: DataFrame, small: DataFrame, on: list[str], how: str, row_bytes: Column | int = 32, most: int = BROADCAST_BYTES
 ) -> DataFrame:
     """Join the stored table ``small`` to ``left``.
 
-    The bytes of ``small`` are summed first.  Up to :data:`BROADCAST_BYTES`
-    it is broadcast and ``left`` stays where it is; beyond that both sides
+    The bytes of ``small`` are summed first.  Up to ``most`` bytes it is
+    broadcast and ``left`` stays where it is; beyond that both sides
     are shuffled on the join keys.
     """
     size = small.agg(F.sum(row_bytes if isinstance(row_bytes, Column) else F.lit(row_bytes))).first()[0] or 0
-    return left.join(F.broadcast(small) if size <= BROADCAST_BYTES else small, on, how)
+    return left.join(F.broadcast(small) if size <= most else small, on, how)

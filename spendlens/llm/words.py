@@ -7,6 +7,7 @@ feed and carriage return, which is how :meth:`bytes.split` divides them.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -52,3 +53,39 @@ def shingles(text: bytes | None, width: int = SHINGLE_WORDS) -> np.ndarray:
     for k in range(width):
         joined = joined * _FACTOR + word[k : k + count]
     return np.unique(mixed(joined))
+
+
+# Every byte has a value of its own; A-Z have those of a-z.
+_VALUES = np.random.default_rng(5).integers(1, 1 << 63, 256, np.uint64)
+_VALUES[ord("A") : ord("Z") + 1] = _VALUES[ord("a") : ord("z") + 1]
+_SPACES = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+_BASE = 0x9E3779B97F4A7C15
+_WORDS_AT_ONCE = 1 << 14
+
+
+@lru_cache(maxsize=4)
+def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of a fixed odd number and of its inverse, modulo 2 ** 64."""
+    return tuple(np.cumprod(np.r_[np.uint64(1), np.full(length, base, np.uint64)]) for base in (_BASE, pow(_BASE, -1, 1 << 64)))
+
+
+def words_of_lines(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of ``text``, A-Z lower-cased, and the number of words
+    in each of its lines.
+
+    A word's hash is a polynomial of its bytes, taken from running sums, so no
+    word becomes a Python object.
+    """
+    raw = np.frombuffer(text, np.uint8)
+    edges = np.flatnonzero(np.diff(_SPACES[raw], prepend=True, append=True))
+    starts, ends = edges[::2], edges[1::2]
+    found = np.empty(len(starts), np.uint64)
+    for at in range(0, len(starts), _WORDS_AT_ONCE):
+        part = slice(at, at + _WORDS_AT_ONCE)
+        first, last = starts[at], ends[part][-1]
+        up, down = _powers(1 << int(last - first).bit_length())
+        sums = np.zeros(last - first + 1, np.uint64)
+        np.cumsum(_VALUES[raw[first:last]] * up[: last - first], out=sums[1:])
+        found[part] = (sums[ends[part] - first] - sums[starts[part] - first]) * down[starts[part] - first]
+    breaks = np.searchsorted(starts, np.flatnonzero(raw == ord("\n")))
+    return mixed(found), np.diff(breaks, prepend=0, append=len(starts))

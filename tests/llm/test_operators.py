@@ -17,6 +17,7 @@ from spendlens.llm import (
     chat, components, fingerprints, language, lines, near_duplicates, packing, quality, sharding, token_files, tokens,
 )
 from spendlens.llm.storage import ship_package, stored
+from spendlens.session import sub_dir
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -149,6 +150,25 @@ def test_repeated_lines_equal_brute_force(spark, monkeypatch, part):
         assert row["text"] == left
 
 
+def test_line_tables_are_small_and_do_not_stay(spark):
+    texts = ["\n".join(" ".join(words(40 * i + n, 12)) for n in range(20)) for i in range(20)]
+    folder = sub_dir(spark, "llm").removeprefix("file:")
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    assert lines.repeated_lines(table(spark, texts)).count() == 0
+    left = {name.rsplit("-", 1)[0] for name in set(os.listdir(folder)) - before}
+    assert "postings" in left and not left & {"line-sets", "distinct-lines"}
+
+
+def test_word_hashes_of_lines():
+    text = b"One two\n\n\x0b two\ttwo \none " + b"long" * 9000 + b" x\n"
+    found, counts = lines.words_of_lines(text)
+    plain = [line.lower().split() for line in text.split(b"\n")]
+    assert counts.tolist() == [len(line) for line in plain]
+    named = list(zip((word for line in plain for word in line), found.tolist(), strict=True))
+    assert len(set(named)) == len({word for word, _ in named}) == len({value for _, value in named}) == 4
+    assert [part.tolist() for part in lines.words_of_lines(b"")] == [[], [0]]
+
+
 def test_quality_counts_and_adaptive_limit(spark):
     assert quality.measure("a b c x a b c\nx\nx\n#é".encode()) == (10, 11, 1, 1, 8, 4)
     assert quality.measure(None) == quality.measure(b"") == (0,) * 6
