@@ -29,6 +29,9 @@ EXPERIMENT_RUNS = {
     3: tuple(f for f in FEATURES if f != "num_transactions"),
 }
 
+# Training rows that one task goes through, when there are many fits.
+ROWS_PER_PARTITION = 20_000
+
 
 def _by(by) -> list[str]:
     return [by] if isinstance(by, str) else list(by)
@@ -64,11 +67,13 @@ def fit_forest(
     max_depth: int = 8,
     max_bins: int = 32,
     by=("ledger_id",),
+    partitions: int | None = None,
 ) -> PipelineModel:
     """A bootstrapped regression forest that considers every feature at each
     split.  Depth and binning bound the cost on pooled data; on held-out
     months, depth 8 forecasts as well as deeper trees at a third of the
-    fitting time."""
+    fitting time.  Rows are dealt into ``partitions``, or as many as shuffles
+    have."""
     rf = RandomForestRegressor(
         featuresCol="features",
         labelCol=label,
@@ -81,7 +86,7 @@ def fit_forest(
         maxDepth=max_depth,
         maxBins=max_bins,
     )
-    return Pipeline(stages=[_assembler(features), rf]).fit(stable_layout(train, by))
+    return Pipeline(stages=[_assembler(features), rf]).fit(stable_layout(train, by, partitions))
 
 
 def model_features(model: PipelineModel) -> list[str]:
@@ -216,7 +221,8 @@ def _as_of(rows: DataFrame, tests: DataFrame, month, by) -> DataFrame:
     scored = asked.withColumns({"linear_predicted": F.lit(None).cast("double"), "forest_predicted": F.lit(None).cast("double")})
     if count:
         linear = fit_linear(known).transform(asked).withColumnRenamed("prediction", "linear_predicted").drop("features")
-        scored = fit_forest(known, by=by).transform(linear).withColumnRenamed("prediction", "forest_predicted")
+        forest = fit_forest(known, by=by, partitions=count // ROWS_PER_PARTITION + 1)
+        scored = forest.transform(linear).withColumnRenamed("prediction", "forest_predicted")
     return scored.select(
         *by, "year_month", F.col(LABEL).alias("actual"), F.lit(count).cast("long").alias("train_rows"), "linear_predicted", "forest_predicted"
     )
@@ -231,6 +237,8 @@ def forecast_backtest(rows: DataFrame, k: int = 3, by=("ledger_id",), at_once: i
     test rows, ``at_once`` of them at a time; ledgers do not add fits.
     """
     by = _by(by)
+    # Every fit is many jobs over all partitions, so these are few.
+    rows = stable_layout(rows, by, rows.count() // ROWS_PER_PARTITION + 1).persist()
     from_end = F.row_number().over(Window.partitionBy(*by).orderBy(F.col("year_month").desc()))
     tests = rows.withColumn("_from_end", from_end).where(F.col("_from_end") <= k).drop("_from_end").persist()
     months = [r[0] for r in tests.select("year_month").distinct().orderBy("year_month").collect()]

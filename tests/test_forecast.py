@@ -119,3 +119,17 @@ def test_backtest_knows_no_later_labels(rows):
         assert row["linear_predicted"] == pytest.approx(other[key]["linear_predicted"])
         assert row["forest_predicted"] == other[key]["forest_predicted"]
     assert forecast.forecast_backtest(months.limit(0)).count() == 0
+
+
+def test_backtest_of_few_rows_fits_on_few_partitions(spark, monkeypatch):
+    rows = [
+        (ledger, datetime.date(2025, m, 1), datetime.date(2025, m + 1, 1), *(float((ledger * m * k) % 7) for k in range(9)), 10.0 * m)
+        for ledger in range(4)
+        for m in range(1, 9)
+    ]
+    numbers = ", ".join(f"{name} double" for name in (*FEATURES, LABEL))
+    table = spark.createDataFrame(rows, f"ledger_id long, year_month date, label_month date, {numbers}").repartition(8)
+    seen, fit = [], forecast.fit_linear
+    monkeypatch.setattr(forecast, "fit_linear", lambda train: seen.append(train.rdd.getNumPartitions()) or fit(train))
+    assert forecast.forecast_backtest(table, k=1).count() == 4
+    assert seen == [1]
