@@ -96,8 +96,9 @@ def start_clean_ingest(
         .option("checkpointLocation", os.path.join(checkpoint_dir, "clean"))
         .outputMode("append")
         .trigger(**trigger)
-        .start()
     )
+    with state_on_disk(raw_stream.sparkSession):
+        clean = clean.start()
     rejected = (
         invalid_rows(raw_stream)
         .writeStream.queryName("quarantine")
