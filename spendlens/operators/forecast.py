@@ -31,6 +31,9 @@ EXPERIMENT_RUNS = {
 
 # Training rows that one task goes through, when there are many fits.
 ROWS_PER_PARTITION = 20_000
+# The same for a single forest, and the partitions that it may always have.
+FOREST_ROWS_PER_PARTITION = 100_000
+FOREST_PARTITIONS = 24
 
 
 def _by(by) -> list[str]:
@@ -44,10 +47,17 @@ def _assembler(features) -> VectorAssembler:
 def stable_layout(rows: DataFrame, by=("ledger_id",), partitions: int | None = None) -> DataFrame:
     """Hash-partition by ledger (a single series: by month) and sort by
     (ledger, month) so a seeded learner sees the same rows in the same
-    partitions on every run."""
+    partitions on every run.
+
+    Every partition sends a forest's learner the statistics of all tree nodes on
+    each level, however few rows it has.  So rows are dealt into ``partitions``,
+    or else into as many as they fill, and never into more than shuffles have.
+    """
     by = _by(by)
-    n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(n, *(by or ["year_month"])).sortWithinPartitions(*by, "year_month")
+    if partitions is None:
+        filled = max(FOREST_PARTITIONS, rows.count() // FOREST_ROWS_PER_PARTITION + 1)
+        partitions = min(filled, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(partitions, *(by or ["year_month"])).sortWithinPartitions(*by, "year_month")
 
 
 def fit_linear(train: DataFrame, features=FEATURES, label: str = LABEL) -> PipelineModel:
@@ -72,8 +82,8 @@ def fit_forest(
     """A bootstrapped regression forest that considers every feature at each
     split.  Depth and binning bound the cost on pooled data; on held-out
     months, depth 8 forecasts as well as deeper trees at a third of the
-    fitting time.  Rows are dealt into ``partitions``, or as many as shuffles
-    have."""
+    fitting time.  Rows are dealt into ``partitions``, or as :func:`stable_layout`
+    does."""
     rf = RandomForestRegressor(
         featuresCol="features",
         labelCol=label,

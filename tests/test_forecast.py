@@ -133,3 +133,12 @@ def test_backtest_of_few_rows_fits_on_few_partitions(spark, monkeypatch):
     monkeypatch.setattr(forecast, "fit_linear", lambda train: seen.append(train.rdd.getNumPartitions()) or fit(train))
     assert forecast.forecast_backtest(table, k=1).count() == 4
     assert seen == [1]
+
+
+def test_few_rows_are_dealt_into_few_partitions(spark, rows):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        assert forecast.stable_layout(rows).rdd.getNumPartitions() == forecast.FOREST_PARTITIONS
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
