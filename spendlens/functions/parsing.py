@@ -27,7 +27,9 @@ def parse_date(c: Column | str, layouts=(YEAR_FIRST,)) -> Column:
     """DATE from text in one of ``layouts`` after stripping white space; null
     when the text has another layout or names no real calendar day."""
     s = strip_ws(c)
-    return F.coalesce(*[F.when(s.rlike(shape), F.try_to_date(s, pattern)) for shape, pattern in layouts])
+    # The cast reads year-first dates the same way, only much faster.
+    read = lambda pattern: s.try_cast("date") if pattern == YEAR_FIRST[1] else F.try_to_date(s, pattern)
+    return F.coalesce(*[F.when(s.rlike(shape), read(pattern)) for shape, pattern in layouts])
 
 
 def parse_amount(c: Column | str, precision: int = 18, scale: int = 2) -> Column:

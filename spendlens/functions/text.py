@@ -46,10 +46,13 @@ def title_case(c: Column | str) -> Column:
     ``initcap`` only starts words after a space, so a space is inserted after
     every non-letter, ``initcap`` applied, and each inserted space removed
     again (every non-letter is followed by exactly one inserted space, so the
-    pairs line up).  All three steps are code-generated expressions.
+    pairs line up).  Most categories hold only letters and spaces and need
+    ``initcap`` alone.
     """
-    spaced = F.regexp_replace(_col(c), r"(\P{L})", "$1 ")
-    return F.regexp_replace(F.initcap(spaced), r"(\P{L}) ", "$1")
+    c = _col(c)
+    spaced = F.regexp_replace(c, r"(\P{L})", "$1 ")
+    by_letters = F.regexp_replace(F.initcap(spaced), r"(\P{L}) ", "$1")
+    return F.when(c.rlike(r"[^\p{L} ]"), by_letters).otherwise(F.initcap(c))
 
 
 def single_spaced(c: Column | str) -> Column:

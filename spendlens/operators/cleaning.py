@@ -83,6 +83,15 @@ def prepare_lines(raw: DataFrame) -> DataFrame:
     return raw.transform(scan_nulls).transform(parse_dates).transform(parse_amounts).transform(normalize_text)
 
 
+def valid_lines(raw: DataFrame) -> DataFrame:
+    """The rows of :func:`prepare_lines` that are valid.
+
+    Normalising never makes a text null, so invalid rows are dropped before it
+    and the filter does not normalise every row once more.
+    """
+    return raw.transform(scan_nulls).transform(parse_dates).transform(parse_amounts).where(validity()).transform(normalize_text)
+
+
 def load_and_clean(raw: DataFrame) -> DataFrame:
     """The typed, deduplicated ledger table that every later job reads.
 
@@ -92,7 +101,7 @@ def load_and_clean(raw: DataFrame) -> DataFrame:
     padding or category case count once.  The result does not depend on row
     order or load time.
     """
-    return prepare_lines(raw).where(validity()).select(*LINE_COLUMNS).distinct()
+    return valid_lines(raw).select(*LINE_COLUMNS).distinct()
 
 
 def invalid_rows(raw: DataFrame) -> DataFrame:
@@ -123,7 +132,7 @@ def recover_rejected_rows(raw: DataFrame) -> DataFrame:
     lacks, so that appending them to it adds no copies."""
     found = reread_rejected(raw).where(validity("_date", "_amount", "_category"))
     lines = normalize_text(found.transform(scan_nulls)).withColumns({"date": F.col("_date"), "amount": F.col("_amount")})
-    return lines.select(*LINE_COLUMNS).subtract(prepare_lines(raw).where(validity()).select(*LINE_COLUMNS))
+    return lines.select(*LINE_COLUMNS).subtract(valid_lines(raw).select(*LINE_COLUMNS))
 
 
 def still_rejected(raw: DataFrame) -> DataFrame:
@@ -161,7 +170,7 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
 def duplicate_review(raw: DataFrame) -> DataFrame:
     """Clean lines that occur more than once before deduplication, with the
     number of copies, so genuine repeat purchases can be checked by hand."""
-    valid = prepare_lines(raw).transform(drop_invalid_rows).select(*LINE_COLUMNS)
+    valid = valid_lines(raw).select(*LINE_COLUMNS)
     return valid.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.numeric import money
 from spendlens.operators import monthly
-from spendlens.operators.cleaning import LINE_COLUMNS, invalid_rows, prepare_lines, validity
+from spendlens.operators.cleaning import LINE_COLUMNS, invalid_rows, valid_lines
 from spendlens.operators.enrich import backfill_spend_type, date_features
 from spendlens.sources.versions import read_or_empty
 
@@ -77,7 +77,7 @@ def _contents(keyed: DataFrame) -> DataFrame:
 
 def _new_lines(taken: DataFrame, target_dir: str) -> DataFrame:
     """Clean lines of ``taken`` that the table lacks or has from a later batch."""
-    valid = prepare_lines(taken).where(validity())
+    valid = valid_lines(taken)
     lines = valid.groupBy(*LINE_COLUMNS).agg(F.min(BATCH_COLUMN).alias(BATCH_COLUMN)).withColumn("year_month", F.trunc("date", "month"))
     stored = _of_merges(taken.sparkSession, target_dir, "lines", _STORED_SCHEMA)
     if stored.isEmpty():

@@ -126,3 +126,11 @@ def test_cleaning_job_writes_all_tables(spark, data_root, scratch):
     assert out["quarantine"].count() == cleaning.invalid_rows(raw).count()
     audit = cleaning.cleaning_audit(raw)
     assert out["audit"].exceptAll(audit).count() == 0 and audit.exceptAll(out["audit"]).count() == 0
+
+
+def test_the_validity_filter_does_not_normalise_text(spark, scratch):
+    raw_rows(spark, [(1, "2025-01-01", "a", "1", "food")]).write.parquet(f"{scratch}/raw")
+    clean = cleaning.load_and_clean(spark.read.parquet(f"{scratch}/raw"))
+    plan = clean._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert filters and not any("initcap" in line for line in filters)
