@@ -17,6 +17,8 @@ WHITE_SPACE = (
     + "".join(chr(c) for c in range(0x2000, 0x200B))
     + "\u2028\u2029\u202f\u205f\u3000"
 )
+# The same without the space, as ranges of a regular expression.
+_UNUSUAL_SPACE = r"\t-\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
 def _col(c: Column | str) -> Column:
@@ -56,8 +58,11 @@ def title_case(c: Column | str) -> Column:
 
 
 def single_spaced(c: Column | str) -> Column:
-    """Stripped text with every run of white space as one space."""
-    return F.regexp_replace(strip_ws(c), f"[{WHITE_SPACE}]+", " ")
+    """Stripped text with every run of white space as one space.
+
+    Runs that are one space already do not match, as most texts have no others.
+    """
+    return F.regexp_replace(strip_ws(c), f"[{_UNUSUAL_SPACE}][ {_UNUSUAL_SPACE}]*+| [ {_UNUSUAL_SPACE}]++", " ")
 
 
 def merchant_name(c: Column | str) -> Column:
@@ -66,3 +71,9 @@ def merchant_name(c: Column | str) -> Column:
     ``STRMFLIX``; null and blank text give null."""
     words = F.upper(single_spaced(c))
     return F.nullif(F.regexp_replace(words, r" (MEMO(?= |$)|[^ #0-9]*+[#0-9]).*$", ""), F.lit(""))
+
+
+def has_merchant(c: Column | str) -> Column:
+    """Whether :func:`merchant_name` gives a name, without working it out: a
+    filter on the name itself would do that a second time for every row."""
+    return strip_ws(c) != ""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.numeric import money
-from spendlens.functions.text import merchant_name
+from spendlens.functions.text import has_merchant, merchant_name
 
 
 def recurring_charges(enriched: DataFrame, by=("ledger_id",), min_months: int = 3) -> DataFrame:
@@ -19,9 +19,8 @@ def recurring_charges(enriched: DataFrame, by=("ledger_id",), min_months: int =
     """
     key = (*by, "merchant")
     months = (
-        enriched.where(F.col("amount") > 0)
+        enriched.where((F.col("amount") > 0) & has_merchant("description"))
         .select(*by, merchant_name("description").alias("merchant"), F.trunc("date", "month").alias("_month"), "amount", "category", "spend_type")
-        .where(F.col("merchant").isNotNull())
         .groupBy(*key, "_month")
         .agg(F.count(F.lit(1)).alias("_n"), F.min(F.struct("amount", "category", "spend_type")).alias("_charge"))
         .where(F.col("_n") == 1)

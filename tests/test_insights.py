@@ -13,7 +13,7 @@ from decimal import Decimal
 
 import pytest
 
-from spendlens.functions.text import merchant_name
+from spendlens.functions.text import merchant_name, single_spaced
 from spendlens.operators import comparison, enrich, recurring, refunds, suggest
 from spendlens.plans import insights
 
@@ -57,6 +57,17 @@ def test_series_break_at_gaps_double_charges_and_jumps(spark):
     ]
 
 
+def test_merchant_names_are_worked_out_once_for_each_line(spark):
+    found = recurring.recurring_charges(_lines(spark, [(1, D(2025, 1, 3), "SHOP #1", "5", "Fun")]))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("(MEMO(?=") == 1
+
+
+def test_single_spacing_of_any_white_space(spark):
+    texts = ["a b", "a  b", "a\tb", "a \xa0b", "a\u3000 b", "a\u2003\u2003b c", " a\n\n\nb "]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select(single_spaced("text")).collect()
+    assert [r[0] for r in rows] == [" ".join(t.split()) for t in texts]
+
+
 def _refunds_one_by_one(rows):
     """Refunds matched in plain Python, one after the other."""
     bought = [[i, m, d, a, a] for i, d, m, a in rows if a > 0]
