@@ -3,8 +3,8 @@
 The chain is scan -> parse dates -> parse amounts -> normalise text -> drop
 invalid rows -> drop duplicate lines.  Every step is a projection or filter
 that runs inside one whole-stage-codegen span; deduplication is the only
-shuffle, and its partial aggregation collapses copies on the map side, so a
-line repeated millions of times never reaches one reducer in full.
+shuffle.  Most lines have no copy, so they are not compared before it, where
+a task would hold all lines of its files in memory or spill them.
 """
 
 from __future__ import annotations
@@ -24,6 +24,14 @@ TEXT_COLUMNS = ("date", "description", "amount", "category", "spend_type", "acco
 LINE_COLUMNS = ("ledger_id", "date", "description", "amount", "category", "spend_type", "account")
 # Load bookkeeping, dropped before deduplication.
 LOAD_COLUMNS = ("source_file", "loaded_at")
+# Lines that one task compares with each other.
+LINES_PER_TASK = 200_000
+
+
+def dealt_by(df: DataFrame, columns, rows: int) -> DataFrame:
+    """``df``, of at most ``rows`` rows, with rows that are equal in ``columns``
+    in one partition, and as many partitions as keep each of them small."""
+    return df.repartition(rows // LINES_PER_TASK + 1, *columns)
 
 
 def scan_nulls(df: DataFrame, columns=TEXT_COLUMNS, tokens=NULL_TOKENS) -> DataFrame:
@@ -75,7 +83,8 @@ def drop_exact_duplicates(df: DataFrame, subset=None) -> DataFrame:
     """One row per set of rows equal in ``subset`` (all columns by default);
     nulls compare equal.  Copies are identical, so which one survives does
     not matter."""
-    return df.dropDuplicates(list(subset) if subset else None)
+    keys = list(subset) if subset else df.columns
+    return dealt_by(df, keys, df.count()).dropDuplicates(keys)
 
 
 def prepare_lines(raw: DataFrame) -> DataFrame:
@@ -145,7 +154,7 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
     """Per ledger: raw, invalid, duplicate and clean row counts.
 
     ``raw_rows = invalid_rows + duplicate_rows + clean_rows`` always holds.
-    Distinct clean lines are counted with one map-side-combined aggregation
+    Distinct clean lines are counted in one aggregation
     (invalid rows fold into a single group per ledger), then rolled up per
     ledger; a ledger whose rows are all invalid keeps a row with 0 clean rows.
     """
