@@ -110,7 +110,7 @@ def load_and_clean(raw: DataFrame) -> DataFrame:
     padding or category case count once.  The result does not depend on row
     order or load time.
     """
-    return valid_lines(raw).select(*LINE_COLUMNS).distinct()
+    return dealt_by(valid_lines(raw).select(*LINE_COLUMNS), LINE_COLUMNS, raw.count()).distinct()
 
 
 def invalid_rows(raw: DataFrame) -> DataFrame:
@@ -161,7 +161,9 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
     valid = validity()
     prepared = prepare_lines(raw).withColumn("_valid", valid)
     line_keys = [F.when(F.col("_valid"), F.col(c)).alias(c) for c in LINE_COLUMNS[1:]]
-    lines = prepared.groupBy("ledger_id", "_valid", *line_keys).agg(F.count(F.lit(1)).alias("_n"))
+    keys = ["ledger_id", "_valid", *LINE_COLUMNS[1:]]
+    dealt = dealt_by(prepared.select("ledger_id", "_valid", *line_keys), keys, raw.count())
+    lines = dealt.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     audit = lines.groupBy("ledger_id").agg(
         F.sum("_n").alias("raw_rows"),
         F.coalesce(F.sum(F.when(~F.col("_valid"), F.col("_n"))), F.lit(0)).cast("long").alias("invalid_rows"),
