@@ -181,7 +181,7 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
 def duplicate_review(raw: DataFrame) -> DataFrame:
     """Clean lines that occur more than once before deduplication, with the
     number of copies, so genuine repeat purchases can be checked by hand."""
-    valid = valid_lines(raw).select(*LINE_COLUMNS)
+    valid = dealt_by(valid_lines(raw).select(*LINE_COLUMNS), LINE_COLUMNS, raw.count())
     return valid.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 
 

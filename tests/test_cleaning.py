@@ -139,6 +139,6 @@ def test_the_validity_filter_does_not_normalise_text(spark, scratch):
 def test_lines_are_compared_in_small_parts(spark, monkeypatch):
     monkeypatch.setattr(cleaning, "LINES_PER_TASK", 100)
     raw = raw_rows(spark, [(1, "2025-01-01", f"shop {i % 600}", "1", "Cash") for i in range(1200)]).coalesce(1)
-    for without_copies in (cleaning.load_and_clean, cleaning.drop_exact_duplicates):
+    for without_copies in (cleaning.load_and_clean, cleaning.drop_exact_duplicates, cleaning.duplicate_review):
         parts = [row["count"] for row in without_copies(raw).groupBy(F.spark_partition_id()).count().collect()]
         assert sum(parts) == 600 and max(parts) < 120
