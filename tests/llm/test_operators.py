@@ -9,6 +9,7 @@ from collections import Counter
 from itertools import combinations, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -321,3 +322,15 @@ def test_merged_fingerprints_are_those_of_all_parts(spark):
         sketches = [fingerprints.sketch((t or "").encode()) for i, t in enumerate(parts) if i % 3 == source]
         every = np.unique(np.concatenate([*sketches, np.array([], "<u4")]))[: fingerprints.SKETCH]
         assert found[source] == fingerprints.packed(every)
+
+
+def test_python_gets_few_bytes_of_long_texts_at_a_time(spark):
+    ship_package(spark)
+    docs = spark.range(0, 3000, 1, 1).select(F.expr("repeat('long ', 2000)").alias("text"))
+
+    def rows(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([len(batch)])], ["n"])
+
+    sizes = [row["n"] for row in docs.mapInArrow(rows, "n bigint").collect()]
+    assert sum(sizes) == 3000 and max(sizes) < 1000
