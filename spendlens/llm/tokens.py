@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer, models, pre_tokenizers
 
+from spendlens.llm.storage import free_name
+
 # Pieces remembered by one Python worker, about 200 bytes each.
-REMEMBERED_PIECES = 300_000
+REMEMBERED_PIECES = 150_000
 # Texts held as Python objects at a time.
 TEXTS_AT_ONCE = 256
 # How byte-level vocabularies divide a text before merging bytes.
@@ -171,20 +173,20 @@ def ids_of(text: Column, definition: str) -> Column:
     return encode(text)
 
 
-def starts_of(text: Column, ids: Column, definition: str) -> Column:
-    """Character offset of each token of ``ids`` in ``text``, as binary."""
+def ids_and_starts_of(text: Column, definition: str) -> Column:
+    """The ids of :func:`ids_of` and the character offset of each token in
+    ``text``, as a struct of the two binaries ``ids`` and ``starts``."""
+    lengths = np.array([len(token) for token in token_bytes(definition)], np.int64)
 
-    @F.arrow_udf(T.BinaryType())
-    def locate(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        lengths = np.array([len(token) for token in token_bytes(definition)], np.int64)
-        for texts, encoded in batches:
-            found = []
-            for start in range(0, len(texts), TEXTS_AT_ONCE):
-                pairs = zip(texts.slice(start, TEXTS_AT_ONCE).to_pylist(), encoded.slice(start, TEXTS_AT_ONCE).to_pylist(), strict=True)
-                found += [token_starts(t or "", i or b"", lengths) for t, i in pairs]
-            yield pa.array(found, pa.binary())
+    @F.arrow_udf(T.StructType([T.StructField("ids", T.BinaryType()), T.StructField("starts", T.BinaryType())]))
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in few_at_a_time(batches):
+            texts = [text or "" for text in values.to_pylist()]
+            ids = encoder(definition).encode(texts)
+            starts = [token_starts(*pair, lengths) for pair in zip(texts, ids, strict=True)]
+            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(starts, pa.binary())], ["ids", "starts"])
 
-    return locate(text, ids)
+    return encode(text)
 
 
 def bytes_of(ids: Column, definition: str) -> Column:
@@ -194,10 +196,11 @@ def bytes_of(ids: Column, definition: str) -> Column:
     exact all the same; ``make_valid_utf8`` turns them into text with U+FFFD
     for the broken ends.
     """
+    # Sent along, as a tokenizer takes each worker much more memory.
+    table = token_bytes(definition)
 
     @F.arrow_udf(T.BinaryType())
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = token_bytes(definition)
         for encoded in few_at_a_time(batches):
             yield pa.array(
                 [b"".join(map(table.__getitem__, np.frombuffer(ids or b"", "<u4").tolist())) for ids in encoded.to_pylist()],
@@ -213,8 +216,11 @@ def n_tokens(ids: Column) -> Column:
 
 def encode_texts(docs: DataFrame, definition: str, text: str = "text", starts: bool = False) -> DataFrame:
     """``docs`` with ``ids`` (and ``starts``) in place of any such columns."""
-    encoded = docs.withColumn("ids", ids_of(F.col(text), definition))
-    return encoded.withColumn("starts", starts_of(F.col(text), F.col("ids"), definition)) if starts else encoded
+    if not starts:
+        return docs.withColumn("ids", ids_of(F.col(text), definition))
+    found = free_name(docs, "found")
+    encoded = docs.withColumn(found, ids_and_starts_of(F.col(text), definition))
+    return encoded.withColumns({name: F.col(found)[name] for name in ("ids", "starts")}).drop(found)
 
 
 def decode_ids(encoded: DataFrame, definition: str) -> DataFrame:
