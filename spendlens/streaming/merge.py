@@ -75,11 +75,10 @@ def _contents(keyed: DataFrame) -> DataFrame:
     return keyed.groupBy(BATCH_COLUMN).agg(F.count(F.lit(1)).alias("batch_rows"), F.sum(line).alias("checksum"))
 
 
-def _new_lines(taken: DataFrame, rows: int, target_dir: str) -> DataFrame:
-    """Clean lines of the ``rows`` rows of ``taken`` that the table lacks or has
-    from a later batch."""
+def _new_lines(taken: DataFrame, target_dir: str) -> DataFrame:
+    """Clean lines of ``taken`` that the table lacks or has from a later batch."""
     valid = valid_lines(taken)
-    dealt = dealt_by(valid.select(*LINE_COLUMNS, BATCH_COLUMN), LINE_COLUMNS, rows)
+    dealt = dealt_by(valid.select(*LINE_COLUMNS, BATCH_COLUMN), LINE_COLUMNS, taken.count())
     lines = dealt.groupBy(*LINE_COLUMNS).agg(F.min(BATCH_COLUMN).alias(BATCH_COLUMN)).withColumn("year_month", F.trunc("date", "month"))
     stored = _of_merges(taken.sparkSession, target_dir, "lines", _STORED_SCHEMA)
     if stored.isEmpty():
@@ -127,8 +126,7 @@ def merge_statement_batches(
         invalid_rows(taken).write.parquet(os.path.join(quarantine_dir, name))
         folder = os.path.join(target_dir, name)
         # Even parts by month: busy months get several files, quiet ones share a task.
-        lines = _new_lines(taken, sum(row["batch_rows"] for row in pending), target_dir)
-        lines.hint("rebalance", "year_month").write.partitionBy("year_month").parquet(f"{folder}/lines")
+        _new_lines(taken, target_dir).hint("rebalance", "year_month").write.partitionBy("year_month").parquet(f"{folder}/lines")
         lines = spark.read.schema(_STORED_SCHEMA).parquet(f"{folder}/lines")
         _added_sums(lines).write.parquet(f"{folder}/months")
         records = [(name, row[BATCH_COLUMN], row["batch_rows"], row["checksum"]) for row in pending]

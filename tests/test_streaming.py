@@ -94,7 +94,7 @@ def test_merged_lines_are_compared_in_small_parts(spark, scratch, monkeypatch):
     loaded = datetime.datetime(2025, 2, 1)
     rows = [(1, "2025-01-03", f"Shop {i % 600}", "10.00", "Cash", None, "card-1", "a.csv", loaded) for i in range(1200)]
     taken = spark.createDataFrame(rows, LEDGER_TXNS_SCHEMA).coalesce(1).withColumn(merge.BATCH_COLUMN, merge.load_month())
-    lines = merge._new_lines(taken, len(rows), os.path.join(scratch, "t"))
+    lines = merge._new_lines(taken, os.path.join(scratch, "t"))
     parts = [row["count"] for row in lines.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(parts) == 600 and max(parts) < 120
 
