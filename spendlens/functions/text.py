@@ -60,9 +60,12 @@ def title_case(c: Column | str) -> Column:
 def single_spaced(c: Column | str) -> Column:
     """Stripped text with every run of white space as one space.
 
-    Runs that are one space already do not match, as most texts have no others.
+    Most texts are printable ASCII with single spaces.  A short pattern tells
+    them apart, and only the others are searched for every kind of white space.
     """
-    return F.regexp_replace(strip_ws(c), f"[{_UNUSUAL_SPACE}][ {_UNUSUAL_SPACE}]*+| [ {_UNUSUAL_SPACE}]++", " ")
+    s = strip_ws(c)
+    replaced = F.regexp_replace(s, f"[{_UNUSUAL_SPACE}][ {_UNUSUAL_SPACE}]*+| [ {_UNUSUAL_SPACE}]++", " ")
+    return F.when(s.rlike(r"^[!-~]*+(?: [!-~]++)*+$"), s).otherwise(replaced)
 
 
 def merchant_name(c: Column | str) -> Column:

@@ -12,6 +12,8 @@ from spendlens.functions.text import merchant_name
 
 # A merchant's lines in one ledger are matched in blocks of about this many.
 BLOCK_LINES = 200_000
+# Lines of the whole table for each part of it that is matched in one call.
+PART_LINES = 100_000
 _MERCHANT = ["ledger_id", "merchant"]
 _BLOCK = [*_MERCHANT, "block"]
 # Days are counted from 1970 and money is in cents, negative for refunds.
@@ -21,27 +23,33 @@ _LINES = "ledger_id long, merchant string, block long, day long, cents long, lef
 
 
 def _matcher():
-    """The function that matches the refunds of one block to its purchases."""
+    """The function that matches the refunds of some blocks to their purchases."""
 
     # Nested, so that Spark sends its code along and executors need no package.
     def match(lines: pd.DataFrame) -> pd.DataFrame:
-        lines = lines.iloc[np.lexsort((lines["cents"], lines["day"]))]
+        lines = lines.drop(columns="part")
+        block = lines.groupby(_BLOCK, sort=False).ngroup().to_numpy("int64")
+        order = np.lexsort((lines["cents"], lines["day"], block))
+        lines, block = lines.iloc[order], block[order]
         day, cents, left, bought_on, bought_for = (
             lines[name].to_numpy("int64", copy=True) for name in ("day", "cents", "left", "bought_on", "bought_for")
         )
-        bought = np.flatnonzero(cents > 0)
-        days, cost, rest = day[bought], cents[bought], left[bought]
-        for row in np.flatnonzero(cents < 0):
-            end = np.searchsorted(days, day[row], "right")
-            while end and not bought_for[row]:
+        # One ascending number for each day of each block.
+        when = block * (day.max() - day.min() + 1) + day - day.min()
+        bought, refunds = np.flatnonzero(cents > 0), np.flatnonzero(cents < 0)
+        days, cost, rest = when[bought], cents[bought], left[bought]
+        firsts = np.searchsorted(block[bought], block[refunds], "left")
+        ends = np.searchsorted(days, when[refunds], "right")
+        for row, first, end in zip(refunds, firsts, ends):
+            while end > first and not bought_for[row]:
                 # Whole days, latest first.
-                start = np.searchsorted(days, days[max(end - 1000, 0)], "left")
+                start = np.searchsorted(days, days[max(end - 1000, first)], "left")
                 fits = start + np.flatnonzero(rest[start:end] >= -cents[row])
                 if len(fits):
                     fits = fits[days[fits] == days[fits[-1]]]
                     found = fits[np.lexsort((cost[fits], rest[fits]))[0]]
                     rest[found] += cents[row]
-                    bought_on[row], bought_for[row] = days[found], cost[found]
+                    bought_on[row], bought_for[row] = day[bought[found]], cost[found]
                 end = start
         left[bought] = rest
         return lines.assign(left=left, bought_on=bought_on, bought_for=bought_for)
@@ -87,12 +95,15 @@ def match_refunds(enriched: DataFrame, work_path: str, block_lines: int = BLOCK_
     purchases = lines.where(F.col("cents") > 0).join(wanted, _MERCHANT).where(usable).select(lines.columns)
     none = {"bought_on": F.lit(0).cast("long"), "bought_for": F.lit(0).cast("long")}
     state = _in_blocks(purchases.unionByName(named), block_lines).withColumns({"left": F.greatest("cents", F.lit(0)), **none})
-    # A number of its own, as small tables would else be matched in one task.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Most merchants have few lines, so many are matched in one call.  Small
+    # tables are dealt out too, or else one task would match them.
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), lines.count() // PART_LINES + 1)
+    part = F.pmod(F.xxhash64(*_BLOCK), F.lit(parts))
     done = []
     while True:
         path = f"{work_path}/turn-{len(done)}"
-        state.repartition(tasks, *_BLOCK).groupBy(*_BLOCK).applyInPandas(_matcher(), _LINES).write.parquet(path)
+        dealt = state.withColumn("part", part).repartition(parts, "part")
+        dealt.groupBy("part").applyInPandas(_matcher(), _LINES).write.parquet(path)
         turn = spark.read.schema(_LINES).parquet(path)
         bought, unpaid = turn.where(F.col("cents") > 0), turn.where((F.col("cents") < 0) & (F.col("bought_for") == 0))
         # The most that any block before this one can still pay back.

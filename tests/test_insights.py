@@ -11,6 +11,7 @@ import random
 from collections import Counter
 from decimal import Decimal
 
+import pandas as pd
 import pytest
 
 from spendlens.functions.text import merchant_name, single_spaced
@@ -96,6 +97,14 @@ def test_refunds_match_one_by_one_in_blocks_of_any_size(spark, scratch, block_li
     assert sum(r["total_spend"] for r in moved) == float(sum(r[3] for r in rows))
 
 
+def test_many_merchants_are_matched_in_one_call():
+    rows = [(1, "A", 0, 1, 500), (1, "A", 0, 2, -300), (1, "B", 0, 2, -500), (2, "A", 0, 3, -100), (2, "A", 1, 3, 100)]
+    lines = pd.DataFrame(rows, columns=["ledger_id", "merchant", "block", "day", "cents"])
+    lines = lines.assign(left=lines["cents"].clip(lower=0), bought_on=0, bought_for=0, part=0)
+    found = refunds._matcher()(lines)
+    assert found[found["cents"] < 0].sort_index()[["bought_on", "bought_for"]].values.tolist() == [[1, 500], [0, 0], [0, 0]]
+
+
 def test_refunds_of_an_empty_table(spark, scratch):
     lines = spark.createDataFrame([], "ledger_id long, date date, description string, amount decimal(18,2)")
     assert refunds.match_refunds(lines, os.path.join(scratch, "turns")).count() == 0
