@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from spendlens.functions.dates import date_feature_columns
 from spendlens.plans import forecasting, ledger, statements
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -41,3 +42,11 @@ def test_transaction_windows_are_partitioned(spark, data_root):
         for line in plan.split("\n"):
             if "windowspecdefinition(" in line:
                 assert "windowspecdefinition(ledger_id" in line or "windowspecdefinition(_all" in line, line
+
+
+def test_month_and_day_names_are_looked_up_not_formatted(spark):
+    days = spark.sql("SELECT explode(sequence(DATE'2024-12-25', DATE'2026-01-07')) AS date")
+    named = days.select("date", *[c.alias(n) for n, c in date_feature_columns().items()])
+    assert "date_format" not in named._jdf.queryExecution().executedPlan().toString()
+    for row in named.collect():
+        assert (row["month_name"], row["day_name"]) == (f"{row['date']:%B}", f"{row['date']:%A}")
